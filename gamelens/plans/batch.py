@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import decode, enrich, events, metrics, quarantine
-from gamelens.sources.tables import read_country_codes, read_raw_events
+from gamelens.functions.country import map_country
+from gamelens.operators import attribution, contracts, decode, enrich, events, metrics, quarantine
+from gamelens.sources.tables import read_country_codes, read_player_accounts, read_raw_events
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,3 +184,75 @@ def distinct_players_per_minute_all_roles(spark: SparkSession, data_dir: str) ->
 def late_arrivals_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker minute: events, late events and the largest delay."""
     return metrics.late_arrivals_per_window(events.forwarded_events(_raw(spark, data_dir)), 60, 60)
+
+
+# Attribution and player tables --------------------------------------------------
+
+def attribute_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and matches with their own country, else the player's latest earlier launch country."""
+    attributed = attribution.attribute_country(events.all_events(_raw(spark, data_dir)))
+    return attributed.select("msg_offset", "event_type", "player_id", "time", "country")
+
+
+def unattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and matches counted with those whose player had not launched yet."""
+    return attribution.unattributed_events(attribution.attribute_country(events.all_events(_raw(spark, data_dir))))
+
+
+def revenue_by_country_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute revenue by country after filling missing countries from launches."""
+    attributed = attribution.attribute_country(events.forwarded_events(_raw(spark, data_dir)))
+    purchases = attributed.where(F.col("event_type") == metrics.PURCHASE).withColumn(
+        "country", map_country(F.col("country")))
+    return metrics.revenue_by_country(purchases, 60)
+
+
+def matches_by_country_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute match counts by country after filling missing countries from launches."""
+    attributed = attribution.attribute_country(events.forwarded_events(_raw(spark, data_dir)))
+    matches = attributed.where(F.col("event_type") == metrics.MATCH).withColumn(
+        "country", map_country(F.col("country")))
+    return metrics.matches_by_country(matches, 60)
+
+
+def attribute_country_from_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and matches with their own country, else the account version's country."""
+    return attribution.attribute_country_from_accounts(
+        events.all_events(_raw(spark, data_dir)), read_player_accounts(spark, data_dir))
+
+
+def current_player_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current profile per player from the account change export."""
+    return attribution.current_player_accounts(read_player_accounts(spark, data_dir))
+
+
+def players_latest_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's latest raw launch country and platform."""
+    return attribution.players_latest_launch(events.all_events(_raw(spark, data_dir)))
+
+
+# Contract validation ------------------------------------------------------------
+
+def validate_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch events checked against the init contract."""
+    return contracts.validate_init(_raw(spark, data_dir))
+
+
+def validate_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events checked against the in-app purchase contract."""
+    return contracts.validate_purchase(_raw(spark, data_dir))
+
+
+def validate_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match events checked against the match contract, nested objects included."""
+    return contracts.validate_match(_raw(spark, data_dir))
+
+
+def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable raw event checked against its kind's contract."""
+    return contracts.validate_raw_events(_raw(spark, data_dir))
+
+
+def contract_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per event type and violated contract rule."""
+    return contracts.contract_violation_summary(contracts.validate_raw_events(_raw(spark, data_dir)))
