@@ -1,7 +1,225 @@
-"""Reference SQL, for DuckDB, stating what some queries return.
+"""Reference SQL, for DuckDB, stating what the batch queries return.
 
-Each statement runs over the tables registered as views under their names and
-is compared with the Spark query of the same name in the tests.
+Each statement runs over the tables registered as views under their names
+(``raw_events``, ``player_accounts``, ``country_codes``) and is compared with
+the Spark query of the same name in the tests. Times are returned as naive
+UTC timestamps and revenue as ``DECIMAL(18,2)``.
+
+The shared prefix ``DECODED_EVENTS`` states the payload rules once: a payload
+is usable when it is valid UTF-8, one JSON document, an object, and repeats
+no key in the object or in its post-match objects; typed fields take only the
+JSON type they are meant to have.
+"""
+
+# Field decoders over a JSON document ``doc``; {k} is a JSON path.
+_STR = "CASE WHEN json_type(doc, '{k}') = 'VARCHAR' THEN doc->>'{k}' END"
+_INT = "CASE WHEN json_type(doc, '{k}') IN ('BIGINT', 'UBIGINT') THEN CAST(doc->>'{k}' AS BIGINT) END"
+_ID = ("CASE WHEN json_type(doc, '{k}') = 'VARCHAR' THEN doc->>'{k}' "
+       "WHEN json_type(doc, '{k}') IN ('BIGINT', 'UBIGINT') THEN CAST(CAST(doc->>'{k}' AS BIGINT) AS VARCHAR) END")
+_NUM = "json_type(doc, '{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _f(template: str, key: str) -> str:
+    return "(" + template.format(k=f'$."{key}"') + ")"
+
+
+def _keys_distinct(path: str) -> str:
+    return (f"(json_type(doc, '{path}') IS DISTINCT FROM 'OBJECT' OR "
+            f"len(json_keys(doc, '{path}')) = len(list_distinct(json_keys(doc, '{path}'))))")
+
+
+DECODED_EVENTS = f"""
+WITH src AS (
+    SELECT msg_offset, log_partition, broker_ts, try(decode(value)) AS txt FROM raw_events
+), parsed AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt::JSON END AS raw_doc FROM src
+), checked AS (
+    SELECT *, CASE WHEN raw_doc IS NULL THEN NULL
+                   WHEN json_type(raw_doc) = 'OBJECT'
+                        AND len(json_keys(raw_doc)) <> len(list_distinct(json_keys(raw_doc))) THEN NULL
+                   ELSE raw_doc END AS doc0 FROM parsed
+), docs AS (
+    SELECT *, CASE WHEN doc0 IS NOT NULL AND NOT ({_keys_distinct('$."user-a-postmatch-info"').replace('doc', 'doc0')}
+                         AND {_keys_distinct('$."user-b-postmatch-info"').replace('doc', 'doc0')}) THEN NULL
+                   ELSE doc0 END AS any_doc FROM checked
+), objs AS (
+    SELECT *, CASE WHEN json_type(any_doc) = 'OBJECT' THEN any_doc END AS doc FROM docs
+), decoded AS (
+    SELECT msg_offset, log_partition, broker_ts, doc,
+        CASE WHEN any_doc IS NULL THEN 'malformed_json'
+             WHEN doc IS NULL THEN 'not_an_object'
+             WHEN coalesce(json_type(doc, '$."user-a-postmatch-info"') <> 'OBJECT', false)
+               OR coalesce(json_type(doc, '$."user-b-postmatch-info"') <> 'OBJECT', false) THEN 'bad_postmatch_info'
+             WHEN json_type(doc, '$.country') IN ('ARRAY', 'OBJECT') THEN 'bad_country'
+        END AS reject_reason,
+        {_f(_STR, 'event-type')} AS event_type,
+        CASE WHEN {_f(_INT, 'time')} BETWEEN 0 AND 253402300799 THEN {_f(_INT, 'time')} END AS time,
+        {_f(_ID, 'user-id')} AS user_id,
+        {_f(_STR, 'country')} AS country,
+        {_f(_STR, 'platform')} AS platform,
+        CASE WHEN {_f(_NUM, 'purchase_value')} THEN CAST(doc->>'$.purchase_value' AS DOUBLE) END AS purchase_value,
+        CASE WHEN {_f(_NUM, 'purchase_value')}
+             THEN CAST(round(CAST(doc->>'$.purchase_value' AS DECIMAL(38, 18)), 2) AS DECIMAL(18, 2)) END AS amount,
+        {_f(_STR, 'product-id')} AS product_id,
+        {_f(_ID, 'user-a')} AS user_a,
+        {_f(_ID, 'user-b')} AS user_b
+    FROM objs
+), events AS (
+    SELECT *, make_timestamp(time * 1000000) AS event_time,
+           CAST(make_timestamp(time * 1000000) AS DATE) AS event_date,
+           make_timestamp((time - time % 60) * 1000000) AS minute_start
+    FROM decoded
+), forwarded AS (
+    SELECT * FROM events WHERE reject_reason IS NULL
+), country_names(code, name) AS (
+    VALUES ('US', 'United States'), ('PT', 'Portugal'), ('GB', 'United Kingdom'), ('BR', 'Brazil'),
+           ('FR', 'France'), ('DE', 'Germany'), ('IT', 'Italy'), ('ES', 'Spain')
+), cleaned AS (
+    SELECT f.* REPLACE (coalesce(n.name, f.country) AS country)
+    FROM forwarded f LEFT JOIN country_names n ON f.country = n.code
+)
+"""
+
+
+def _windowed_purchases(width: int, by_country: bool, source: str) -> str:
+    key = ", country" if by_country else ""
+    agg = ("CAST(sum(amount) AS DECIMAL(18, 2)) AS country_revenue" if by_country else
+           "count(*) AS total_purchases, CAST(sum(amount) AS DECIMAL(18, 2)) AS total_revenue")
+    return f"""
+SELECT make_timestamp((time - time % {width}) * 1000000) AS window_start,
+       make_timestamp((time - time % {width} + {width}) * 1000000) AS window_end{key}, {agg}
+FROM {source} WHERE event_type = 'in-app-purchase' AND time IS NOT NULL
+GROUP BY ALL"""
+
+
+DAILY_DISTINCT_USERS = DECODED_EVENTS + """
+SELECT event_date, country, platform, count(DISTINCT user_id) AS distinct_users
+FROM events WHERE event_type = 'init' GROUP BY ALL"""
+
+ORDERED_DAILY_REPORT = DAILY_DISTINCT_USERS + """
+ORDER BY event_date ASC NULLS FIRST, country ASC NULLS FIRST, platform ASC NULLS FIRST"""
+
+ATTRIBUTION = DECODED_EVENTS + """
+, targets AS (
+    SELECT msg_offset, event_type, CASE WHEN event_type = 'in-app-purchase' THEN user_id ELSE user_a END AS player_id,
+           time, country AS own_country, amount
+    FROM {source} WHERE event_type IN ('in-app-purchase', 'match') AND time IS NOT NULL
+), launches AS (
+    SELECT user_id, time AS launch_time, country FROM {source}
+    WHERE event_type = 'init' AND time IS NOT NULL AND user_id IS NOT NULL
+), attributed AS (
+    SELECT t.*,
+        coalesce(t.own_country, (SELECT l.country FROM launches l
+                                 WHERE l.user_id = t.player_id AND l.launch_time <= t.time AND l.country IS NOT NULL
+                                 ORDER BY l.launch_time DESC, l.country DESC LIMIT 1)) AS country,
+        EXISTS (SELECT 1 FROM launches l WHERE l.user_id = t.player_id AND l.launch_time <= t.time) AS has_launch
+    FROM targets t
+)
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "parse_all_events": DECODED_EVENTS + """
+SELECT msg_offset, event_type, time, user_id, country, platform, purchase_value, product_id FROM events""",
+    "parse_init_events": DECODED_EVENTS + """
+SELECT msg_offset, event_type, time, user_id, country, platform FROM events""",
+    "filter_event_type": DECODED_EVENTS + """
+SELECT msg_offset, event_type FROM events WHERE event_type IN ('init', 'in-app-purchase', 'match')""",
+    "event_time": DECODED_EVENTS + "SELECT msg_offset, event_time FROM events",
+    "event_date": DECODED_EVENTS + "SELECT msg_offset, event_date FROM events",
+    "tumbling_window": DECODED_EVENTS + """
+SELECT msg_offset, minute_start AS window_start, minute_start + INTERVAL 60 SECOND AS window_end
+FROM events WHERE time IS NOT NULL""",
+    "quarantine_bad_events": DECODED_EVENTS + """
+SELECT msg_offset, reject_reason FROM events WHERE reject_reason IS NOT NULL""",
+    "quarantine_summary": DECODED_EVENTS + """
+SELECT reject_reason, count(*) AS messages FROM events WHERE reject_reason IS NOT NULL GROUP BY ALL""",
+    "map_country_name": DECODED_EVENTS + """
+SELECT e.msg_offset, e.country AS country_code, coalesce(n.name, e.country) AS country
+FROM events e LEFT JOIN country_names n ON e.country = n.code WHERE e.country IS NOT NULL""",
+    "map_country_name_lookup": DECODED_EVENTS + """
+SELECT e.msg_offset, e.country AS country_code, coalesce(c.country_name, e.country) AS country
+FROM events e LEFT JOIN (SELECT code, min(country_name) AS country_name FROM country_codes GROUP BY code) c
+  ON e.country = c.code WHERE e.country IS NOT NULL""",
+    "daily_distinct_users": DAILY_DISTINCT_USERS,
+    "ordered_daily_report": ORDERED_DAILY_REPORT,
+    "daily_report_head": ORDERED_DAILY_REPORT + "\nLIMIT 50",
+    "purchases_per_minute": DECODED_EVENTS + _windowed_purchases(60, False, "forwarded"),
+    "purchases_per_hour": DECODED_EVENTS + _windowed_purchases(3600, False, "forwarded"),
+    "revenue_by_country": DECODED_EVENTS + _windowed_purchases(60, True, "cleaned"),
+    "revenue_by_country_per_day": DECODED_EVENTS + _windowed_purchases(86400, True, "cleaned"),
+    "revenue_by_country_lookup": DECODED_EVENTS + """
+, named AS (
+    SELECT f.* REPLACE (coalesce(c.country_name, f.country) AS country)
+    FROM forwarded f LEFT JOIN (SELECT code, min(country_name) AS country_name FROM country_codes GROUP BY code) c
+      ON f.country = c.code
+)""" + _windowed_purchases(60, True, "named"),
+    "distinct_users_per_minute_exact": DECODED_EVENTS + """
+SELECT minute_start AS window_start, minute_start + INTERVAL 60 SECOND AS window_end,
+       count(DISTINCT user_id) AS distinct_users
+FROM forwarded WHERE time IS NOT NULL GROUP BY ALL""",
+    "matches_by_country": DECODED_EVENTS + """
+SELECT minute_start AS window_start, minute_start + INTERVAL 60 SECOND AS window_end, country,
+       count(*) AS total_matches
+FROM cleaned WHERE event_type = 'match' AND time IS NOT NULL GROUP BY ALL""",
+    "distinct_players_per_minute_all_roles": DECODED_EVENTS + """
+, ids AS (
+    SELECT minute_start, user_id AS player_id FROM forwarded WHERE time IS NOT NULL
+    UNION ALL SELECT minute_start, user_a FROM forwarded WHERE time IS NOT NULL AND event_type = 'match'
+    UNION ALL SELECT minute_start, user_b FROM forwarded WHERE time IS NOT NULL AND event_type = 'match'
+)
+SELECT minute_start AS window_start, minute_start + INTERVAL 60 SECOND AS window_end,
+       count(DISTINCT player_id) AS distinct_players
+FROM ids GROUP BY ALL""",
+    "late_arrivals_per_minute": DECODED_EVENTS + """
+, timed AS (
+    SELECT *, epoch_us(broker_ts) AS broker_us FROM forwarded WHERE time IS NOT NULL
+)
+SELECT make_timestamp(broker_us - broker_us % 60000000) AS window_start,
+       make_timestamp(broker_us - broker_us % 60000000 + 60000000) AS window_end,
+       count(*) AS events,
+       count(*) FILTER (WHERE broker_us > (time + 60) * 1000000) AS late_events,
+       max(broker_us // 1000000 - time) AS max_delay_seconds
+FROM timed GROUP BY ALL""",
+    "current_player_accounts": """
+SELECT player_id, arg_max_null(change_id, (valid_from, updated_at, change_id)) AS change_id,
+       max(valid_from) AS valid_from,
+       arg_max_null(updated_at, (valid_from, updated_at, change_id)) AS updated_at,
+       arg_max_null(country, (valid_from, updated_at, change_id)) AS country,
+       arg_max_null(platform, (valid_from, updated_at, change_id)) AS platform,
+       arg_max_null(device, (valid_from, updated_at, change_id)) AS device,
+       arg_max_null(coin_balance, (valid_from, updated_at, change_id)) AS coin_balance,
+       arg_max_null(player_level, (valid_from, updated_at, change_id)) AS player_level
+FROM player_accounts GROUP BY player_id""",
+    "players_latest_launch": DECODED_EVENTS + """
+SELECT user_id, max(time) AS last_launch,
+       arg_max_null(country, (time, msg_offset)) AS country, arg_max_null(platform, (time, msg_offset)) AS platform
+FROM events WHERE event_type = 'init' AND time IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id""",
+    "attribute_country": ATTRIBUTION.format(source="events") + """
+SELECT msg_offset, event_type, player_id, time, country FROM attributed""",
+    "unattributed_events": ATTRIBUTION.format(source="events") + """
+SELECT event_type, count(*) AS events, count(*) FILTER (WHERE NOT has_launch) AS events_without_init
+FROM attributed GROUP BY event_type""",
+    "revenue_by_country_attributed": ATTRIBUTION.format(source="forwarded") + """
+, named AS (
+    SELECT a.* REPLACE (coalesce(n.name, a.country) AS country)
+    FROM attributed a LEFT JOIN country_names n ON a.country = n.code
+)""" + _windowed_purchases(60, True, "named"),
+    "matches_by_country_attributed": ATTRIBUTION.format(source="forwarded") + """
+SELECT make_timestamp((a.time - a.time % 60) * 1000000) AS window_start,
+       make_timestamp((a.time - a.time % 60 + 60) * 1000000) AS window_end,
+       coalesce(n.name, a.country) AS country, count(*) AS total_matches
+FROM attributed a LEFT JOIN country_names n ON a.country = n.code
+WHERE a.event_type = 'match' GROUP BY ALL""",
+    "attribute_country_from_accounts": DECODED_EVENTS + """
+, targets AS (
+    SELECT msg_offset, event_type, CASE WHEN event_type = 'in-app-purchase' THEN user_id ELSE user_a END AS player_id,
+           time, country AS own_country
+    FROM events WHERE event_type IN ('in-app-purchase', 'match') AND time IS NOT NULL
+)
+SELECT t.msg_offset, t.event_type, t.player_id, t.time,
+    CASE WHEN t.own_country IS NOT NULL THEN t.own_country
+         ELSE (SELECT a.country FROM player_accounts a
+               WHERE a.player_id = t.player_id AND epoch_us(a.valid_from) <= t.time * 1000000
+               ORDER BY a.valid_from DESC, a.updated_at DESC, a.change_id DESC LIMIT 1) END AS country
+FROM targets t""",
+}
