@@ -122,8 +122,9 @@ def decode_event_rows(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     decoded = with_payload(raw)
     is_match = jf.json_string(field("event-type")) == "match"
+    log_cols = [c for c in ("msg_offset", "log_partition", "broker_ts", "value") if c in raw.columns]
     base = decoded.select(
-        "msg_offset", "log_partition", "broker_ts", DOC, FIELDS,
+        *log_cols, DOC, FIELDS,
         *mixed_event_columns(), amount_column(),
         *[F.when(is_match, c).alias(name) for c, name in zip(match_columns()[:5], [
             "user_a", "user_b", "winner", "game_tier", "duration"])],

@@ -1,0 +1,76 @@
+"""Replay of the watermark over the landed log, to measure late drops.
+
+A streaming query sees the log in arrival order, one micro-batch per
+trigger. Its watermark during a batch is the latest event time seen in all
+earlier batches minus the allowed lateness, and a row is dropped when its
+window has already ended at or before that watermark. Running the KPI
+streams again to learn what they dropped is costly and not repeatable, so
+this replays the rule as a batch job over the stored log: batches are
+broker-time slices of the trigger interval, which is what a query triggered
+every interval over a live log sees.
+
+Work is keyed by batch: the per-batch latest event time is a partial
+aggregation, the running maximum runs over one row per batch, and the
+watermark table (one row per batch) is joined back to the events.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gamelens.operators.metrics import MATCH, PURCHASE
+from gamelens.sources.lookup import bounded_broadcast
+
+# Which events drive each KPI stream's watermark and windows.
+KPI_INPUTS = {
+    "purchases_per_minute": PURCHASE,
+    "distinct_users_per_minute": None,
+    "revenue_by_country": PURCHASE,
+    "matches_by_country": MATCH,
+}
+
+
+def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, lateness_seconds: int = 60,
+                            width_seconds: int = 60) -> DataFrame:
+    """Add ``batch``, ``watermark``, ``window_start``, ``window_end`` and ``dropped``.
+
+    ``events`` are one stream's timed input rows with ``broker_ts`` and
+    ``time``. ``watermark`` is in epoch seconds and NULL before the first
+    batch has completed.
+    """
+    trigger_us = int(trigger_seconds) * 1_000_000
+    rows = events.where(F.col("time").isNotNull()).withColumn(
+        "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_us)).cast("bigint"))
+    per_batch = rows.groupBy("batch").agg(F.max("time").alias("_latest"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("batch", (F.max("_latest").over(earlier) - F.lit(lateness_seconds)).alias("watermark"))
+    marks = bounded_broadcast(marks)
+    start = F.col("time") - F.pmod(F.col("time"), F.lit(width_seconds))
+    return (rows.join(marks, "batch", "left")
+            .withColumn("window_start", F.timestamp_seconds(start))
+            .withColumn("window_end", F.timestamp_seconds(start + F.lit(width_seconds)))
+            .withColumn("dropped", F.coalesce(start + F.lit(width_seconds) <= F.col("watermark"), F.lit(False))))
+
+
+def watermark_window_counts(events: DataFrame, **kwargs) -> DataFrame:
+    """Per window: events accepted and events dropped as too late."""
+    replayed = with_replayed_watermark(events, **kwargs)
+    return (replayed.groupBy("window_start", "window_end")
+            .agg(F.count(F.when(~F.col("dropped"), F.lit(1))).alias("accepted_events"),
+                 F.count(F.when(F.col("dropped"), F.lit(1))).alias("dropped_events")))
+
+
+def late_rows_report(events: DataFrame, **kwargs) -> DataFrame:
+    """Per KPI stream and window, the number of rows dropped as too late."""
+    reports = []
+    for kpi, kind in KPI_INPUTS.items():
+        stream_input = events if kind is None else events.where(F.col("event_type") == kind)
+        dropped = with_replayed_watermark(stream_input, **kwargs).where(F.col("dropped"))
+        reports.append(dropped.groupBy("window_start", "window_end")
+                       .agg(F.count(F.lit(1)).alias("dropped_rows"))
+                       .select(F.lit(kpi).alias("kpi"), "window_start", "window_end", "dropped_rows"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

@@ -223,3 +223,16 @@ SELECT t.msg_offset, t.event_type, t.player_id, t.time,
                ORDER BY a.valid_from DESC, a.updated_at DESC, a.change_id DESC LIMIT 1) END AS country
 FROM targets t""",
 }
+
+# Whole jobs whose stored result the same statements describe: the batch job
+# and the streams over a log that arrives in one piece.
+REFERENCE_SQL.update({
+    "daily_users_report": ORDERED_DAILY_REPORT,
+    "daily_users_stream": DAILY_DISTINCT_USERS,
+    "land_raw_log": "SELECT msg_offset, log_partition, broker_ts, value FROM raw_events",
+    "scan_topic_resumable": "SELECT msg_offset, log_partition, broker_ts, value FROM raw_events WHERE false",
+    "purchases_per_minute_stream": REFERENCE_SQL["purchases_per_minute"],
+    "revenue_by_country_stream": REFERENCE_SQL["revenue_by_country"],
+    "matches_by_country_stream": REFERENCE_SQL["matches_by_country"],
+    "distinct_users_per_minute_stream_exact": REFERENCE_SQL["distinct_users_per_minute_exact"],
+})

@@ -6,10 +6,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from gamelens.plans import batch
+from gamelens.plans import batch, jobs
 from gamelens.plans.reference_sql import REFERENCE_SQL
 
-ORDERED = {"ordered_daily_report", "daily_report_head"}
+ORDERED = {"ordered_daily_report", "daily_report_head", "daily_users_report"}
+STREAM_VARIANTS = {"players_latest_launch_stream": "players_latest_launch"}
 TABLES = ("raw_events", "player_accounts", "country_codes")
 
 
@@ -22,8 +23,8 @@ def _duckdb_rows(folder, sql):
 
 
 def _spark_rows(spark, folder, name):
-    df = getattr(batch, name)(spark, folder)
-    return [tuple(r) for r in df.collect()]
+    query = getattr(batch, name, None) or getattr(jobs, name)
+    return [tuple(r) for r in query(spark, folder).collect()]
 
 
 def _normalize(rows):
@@ -50,3 +51,11 @@ def test_query_matches_reference_sql(spark, data_root, folder_name, name):
         missing = Counter(want) - Counter(got)
         extra = Counter(got) - Counter(want)
         assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_VARIANTS))
+def test_stream_variant_matches_reference_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    want = _normalize(_duckdb_rows(folder, REFERENCE_SQL[STREAM_VARIANTS[name]]))
+    got = _normalize(_spark_rows(spark, folder, name))
+    assert Counter(got) == Counter(want)
