@@ -26,8 +26,7 @@ RUN_TIMEOUT_SECONDS = 3600
 
 
 def _raw_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return raw_log.stream_log_files(spark, data_dir, glob="raw_events.parquet",
-                                    max_files_per_trigger=max_files_per_trigger)
+    return raw_log.stream_table(spark, data_dir, "raw_events", max_files_per_trigger=max_files_per_trigger)
 
 
 def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:

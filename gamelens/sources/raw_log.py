@@ -14,12 +14,13 @@ or at saved consumer positions (the last processed offset per partition).
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.sources.tables import RAW_EVENTS_SCHEMA
+from gamelens.sources.tables import RAW_EVENTS_SCHEMA, table_path
 
 LOG_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value"]
 
@@ -74,6 +75,22 @@ def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str = "raw_events",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table of a data folder in the raw-log shape.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is streamed from the data folder, restricted to that
+    file's name.
+    """
+    path = table_path(data_dir, name)
+    local = path.split(":", 1)[1] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        return stream_log_files(spark, data_dir, glob=os.path.basename(local),
+                                max_files_per_trigger=max_files_per_trigger)
+    return stream_log_files(spark, path, max_files_per_trigger=max_files_per_trigger)
+
+
 def after_positions(log: DataFrame, positions: dict[int, int]) -> DataFrame:
     """Messages after saved positions; partitions without one contribute nothing.
 
