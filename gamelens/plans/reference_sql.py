@@ -182,8 +182,8 @@ SELECT make_timestamp(broker_us - broker_us % 60000000) AS window_start,
 FROM timed GROUP BY ALL""",
     "current_player_accounts": """
 SELECT player_id, arg_max_null(change_id, (valid_from, updated_at, change_id)) AS change_id,
-       max(valid_from) AS valid_from,
-       arg_max_null(updated_at, (valid_from, updated_at, change_id)) AS updated_at,
+       timezone('UTC', max(valid_from)) AS valid_from,
+       timezone('UTC', arg_max_null(updated_at, (valid_from, updated_at, change_id))) AS updated_at,
        arg_max_null(country, (valid_from, updated_at, change_id)) AS country,
        arg_max_null(platform, (valid_from, updated_at, change_id)) AS platform,
        arg_max_null(device, (valid_from, updated_at, change_id)) AS device,
@@ -229,8 +229,9 @@ FROM targets t""",
 REFERENCE_SQL.update({
     "daily_users_report": ORDERED_DAILY_REPORT,
     "daily_users_stream": DAILY_DISTINCT_USERS,
-    "land_raw_log": "SELECT msg_offset, log_partition, broker_ts, value FROM raw_events",
-    "scan_topic_resumable": "SELECT msg_offset, log_partition, broker_ts, value FROM raw_events WHERE false",
+    "land_raw_log": "SELECT msg_offset, log_partition, timezone('UTC', broker_ts) AS broker_ts, value FROM raw_events",
+    "scan_topic_resumable": """
+SELECT msg_offset, log_partition, timezone('UTC', broker_ts) AS broker_ts, value FROM raw_events WHERE false""",
     "purchases_per_minute_stream": REFERENCE_SQL["purchases_per_minute"],
     "revenue_by_country_stream": REFERENCE_SQL["revenue_by_country"],
     "matches_by_country_stream": REFERENCE_SQL["matches_by_country"],
