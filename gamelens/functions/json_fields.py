@@ -44,6 +44,7 @@ def _struct_of_variants(keys: list[str]) -> str:
 
 
 EVENT_FIELDS_TYPE = _struct_of_variants(EVENT_KEYS)
+OBJECT_PROBE_TYPE = "struct<`_`:variant>"
 POSTMATCH_FIELDS_TYPE = _struct_of_variants(POSTMATCH_KEYS)
 
 
@@ -72,8 +73,18 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the VARIANT holds a JSON object; NULL when absent."""
-    return json_type(v).startswith("OBJECT")
+    """True when the VARIANT holds a JSON object; NULL when absent.
+
+    Probes a cast to a one-field struct, which looks up a single key in an
+    object and fails for any other type, instead of rendering the type name
+    of the whole (possibly nested) value.
+    """
+    return F.when(v.isNotNull(), F.try_variant_get(v, "$", OBJECT_PROBE_TYPE).isNotNull())
+
+
+def is_array(v: Column) -> Column:
+    """True when the VARIANT holds a JSON array; NULL when absent."""
+    return F.when(v.isNotNull(), F.try_variant_get(v, "$", "array<variant>").isNotNull())
 
 
 def event_fields(doc: Column) -> Column:

@@ -39,7 +39,7 @@ def _clean_top(mapping: dict[str, str] | None):
             F.transform_values(F.variant_get(x, "$", "map<string,variant>"), _clean_nested))
         country = map_country(F.variant_get(x, "$", "string"), mapping).cast("variant")
         return (F.when((k == "platform") & (t == "STRING"), _upper_string_variant(x))
-                 .when(k.isin(*POSTMATCH_KEYS) & t.startswith("OBJECT"), nested)
+                 .when(k.isin(*POSTMATCH_KEYS) & jf.is_object(x), nested)
                  .when((k == "country") & (t == "STRING"), country)
                  .otherwise(x))
     return clean

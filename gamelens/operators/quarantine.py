@@ -30,14 +30,13 @@ def _present_but_not_object(v: Column) -> Column:
 
 def reject_reason() -> Column:
     """The first reject reason that applies to a parsed message, else NULL."""
-    country_type = jf.json_type(field("country"))
+    country = field("country")
     return (F.when(F.col(DOC).isNull(), F.lit("malformed_json"))
              .when(F.col(FIELDS).isNull(), F.lit("not_an_object"))
              .when(_present_but_not_object(field("user-a-postmatch-info"))
                    | _present_but_not_object(field("user-b-postmatch-info")),
                    F.lit("bad_postmatch_info"))
-             .when(country_type.startswith("ARRAY") | country_type.startswith("OBJECT"),
-                   F.lit("bad_country")))
+             .when(jf.is_array(country) | jf.is_object(country), F.lit("bad_country")))
 
 
 def with_reject_reason(raw: DataFrame) -> DataFrame:
