@@ -92,8 +92,8 @@ def _code(rule: str, label: str) -> Column:
     return F.lit(f"{rule}:{label}")
 
 
-def _value_checks(rule: Rule, v: Column, label: str) -> list[Column]:
-    t = jf.json_type(v)
+def _value_checks(rule: Rule, v: Column, t: Column, label: str) -> list[Column]:
+    """Checks of one value ``v`` whose JSON type name is ``t``."""
     checks: list[Column] = []
     if rule.required:
         checks.append(F.when(v.isNull(), _code("required", label)))
@@ -122,50 +122,71 @@ def _value_checks(rule: Rule, v: Column, label: str) -> list[Column]:
         if rule.maximum is not None:
             checks.append(F.when(gate & (number > F.lit(rule.maximum)), _code("maximum", label)))
     if rule.kind == "object":
-        is_obj = jf.is_object(v)
-        checks.append(F.when(v.isNotNull() & ~is_obj, _code("type", label)))
+        checks.append(F.when(v.isNotNull() & ~t.startswith("OBJECT"), _code("type", label)))
     return checks
 
 
-def _additional(entries: Column, allowed: list[str], prefix: str) -> Column:
-    keys = F.map_keys(entries)
+def _struct_type(keys) -> str:
+    return "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+
+
+def _object_parts(obj: Column, keys: list[str]) -> Column:
+    """An object's known values, their JSON type names, and all its keys."""
+    fields = F.try_variant_get(obj, "$", _struct_type(keys))
+    types = F.struct(*[jf.json_type(fields[k]).alias(k) for k in keys])
+    all_keys = F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+    return F.struct(fields.alias("v"), types.alias("t"), all_keys.alias("keys"))
+
+
+def _additional(keys: Column, allowed: list[str], prefix: str) -> Column:
     extra = F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))
     return F.transform(extra, lambda k: F.concat(F.lit(f"additional:{prefix}"), k))
 
 
-def _object_violations(obj: Column, rules: tuple[Rule, ...], tolerated: tuple[str, ...],
-                       prefix: str) -> Column:
-    """Every violation of an object value; ``obj`` must hold an object."""
+NESTED = ("user-a-postmatch-info", "user-b-postmatch-info")
+
+
+def with_contract_parts(raw: DataFrame) -> DataFrame:
+    """Parse usable payloads and materialise, once per row, the values, type
+    names and key lists that every contract reads (top level and both
+    post-match objects)."""
+    top_keys = list(dict.fromkeys(r.key for rules in (init_rules(), purchase_rules(), match_rules())
+                                  for r in rules))
+    nested_keys = [r.key for r in POSTMATCH_RULES]
+    usable = with_payload(raw).where(F.col(FIELDS).isNotNull())
+    top = _object_parts(F.col(DOC), top_keys)
+    parts = usable.select("*", F.explode(F.array(top)).alias("_c"))
+    nested = [F.when(F.col("_c.t")[k].startswith("OBJECT"), _object_parts(F.col("_c.v")[k], nested_keys))
+              .alias(k) for k in NESTED]
+    return parts.select("*", F.explode(F.array(F.struct(*nested))).alias("_n"))
+
+
+def _violations(rules: tuple[Rule, ...], tolerated: tuple[str, ...], parts: str, prefix: str) -> Column:
     allowed = [r.key for r in rules] + list(tolerated)
-    struct_type = "struct<" + ",".join(f"`{r.key}`:variant" for r in rules) + ">"
-    fields = F.try_variant_get(obj, "$", struct_type)
     checks: list[Column] = []
     nested_lists: list[Column] = []
     for rule in rules:
-        v = fields[rule.key]
+        v = F.col(f"{parts}.v")[rule.key]
+        t = F.col(f"{parts}.t")[rule.key]
         label = prefix + rule.key
-        checks.extend(_value_checks(rule, v, label))
+        checks.extend(_value_checks(rule, v, t, label))
         if rule.kind == "object" and rule.nested:
-            inner = _object_violations(v, rule.nested, (), label + ".")
-            nested_lists.append(F.when(jf.is_object(v), inner).otherwise(F.array().cast("array<string>")))
-    entries = F.variant_get(obj, "$", "map<string,variant>")
+            inner = _violations(rule.nested, (), f"_n.`{rule.key}`", label + ".")
+            nested_lists.append(F.coalesce(inner, F.array().cast("array<string>")))
     scalar = F.filter(F.array(*checks), lambda c: c.isNotNull())
-    return F.concat(scalar, _additional(entries, allowed, prefix), *nested_lists)
+    keys = F.col(f"{parts}.keys")
+    return F.when(keys.isNotNull(), F.concat(scalar, _additional(keys, allowed, prefix), *nested_lists))
 
 
 def violations_for(rules: tuple[Rule, ...], tolerated: tuple[str, ...] = ()) -> Column:
-    """Sorted, distinct violation codes of a parsed object payload."""
-    return F.array_sort(F.array_distinct(_object_violations(F.col(DOC), rules, tolerated, "")))
-
-
-def _usable(raw: DataFrame) -> DataFrame:
-    return with_payload(raw).where(F.col(FIELDS).isNotNull())
+    """Sorted, distinct violation codes over :func:`with_contract_parts` rows."""
+    return F.array_sort(F.array_distinct(_violations(rules, tolerated, "_c", "")))
 
 
 def validate_kind(raw: DataFrame, kind: str, rules: tuple[Rule, ...],
                   tolerated: tuple[str, ...] = ()) -> DataFrame:
     """``msg_offset, violations`` for usable payloads whose event type is exactly ``kind``."""
-    return (_usable(raw).where(jf.json_string(field("event-type")) == kind)
+    return (with_contract_parts(raw).where(jf.json_string(field("event-type")) == kind)
             .select("msg_offset", violations_for(rules, tolerated).alias("violations")))
 
 
@@ -198,7 +219,8 @@ def validate_raw_events(raw: DataFrame, tolerated: tuple[str, ...] = (), tier_mi
     for kind, rules in by_kind.items():
         violations = violations.when(event_type == kind, violations_for(rules, tolerated))
     violations = violations.otherwise(F.array(F.lit("enum:event-type")))
-    return _usable(raw).select("msg_offset", event_type.alias("event_type"), violations.alias("violations"))
+    return with_contract_parts(raw).select("msg_offset", event_type.alias("event_type"),
+                                           violations.alias("violations"))
 
 
 def contract_violation_summary(validated: DataFrame) -> DataFrame:
