@@ -31,6 +31,21 @@ from pyspark.sql import functions as F
 UNKEYED_SPREAD = 4096
 
 
+def _bucket(t: Column, bucket_width: int) -> Column:
+    return F.floor(t / F.lit(bucket_width)).cast("bigint")
+
+
+def _left_tags(key: Column, time: Column, row: Column, bucket_width: int) -> list[Column]:
+    # Left rows without a key or time match nothing. They stay in the same
+    # pass, spread over negative buckets by a hash of the row so that they
+    # neither meet real facts nor pile up in one task.
+    unkeyed = key.isNull() | time.isNull()
+    spread = F.lit(-1) - F.pmod(F.xxhash64(row), F.lit(UNKEYED_SPREAD))
+    return [F.when(~unkeyed, key).alias("_k"),
+            F.when(unkeyed, spread).otherwise(_bucket(time, bucket_width)).cast("bigint").alias("_b"),
+            time.cast("bigint").alias("_t"), F.lit(1).alias("_kind")]
+
+
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 values: dict[str, Column], bucket_width: int) -> DataFrame:
     """Add one column per entry of ``values`` to ``left``.
@@ -44,28 +59,43 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     names = list(values)
     left_cols = left.columns
     value_types = {n: right.select(c).schema.fields[0].dataType.simpleString() for n, c in values.items()}
-
-    def bucket(t: str) -> Column:
-        return F.floor(F.col(t) / F.lit(bucket_width)).cast("bigint")
-
-    # Left rows without a key or time match nothing. They stay in the same
-    # pass, spread over negative buckets by a hash of the row so that they
-    # neither meet real facts nor pile up in one task.
     row = F.struct(*[F.col(c) for c in left_cols])
-    unkeyed = F.col(key).isNull() | F.col(left_time).isNull()
-    spread = F.lit(-1) - F.pmod(F.xxhash64(row), F.lit(UNKEYED_SPREAD))
     lrows = left.select(
-        F.when(~unkeyed, F.col(key)).alias("_k"),
-        F.when(unkeyed, spread).otherwise(bucket(left_time)).cast("bigint").alias("_b"),
-        F.col(left_time).cast("bigint").alias("_t"),
-        F.lit(1).alias("_kind"), *[F.lit(None).cast(value_types[n]).alias(f"_v_{n}") for n in names],
-        row.alias("_row"))
+        *_left_tags(F.col(key), F.col(left_time), row, bucket_width),
+        *[F.lit(None).cast(value_types[n]).alias(f"_v_{n}") for n in names], row.alias("_row"))
     rrows = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(key).alias("_k"), bucket(right_time).alias("_b"), F.col(right_time).cast("bigint").alias("_t"),
+        F.col(key).alias("_k"), _bucket(F.col(right_time), bucket_width).alias("_b"),
+        F.col(right_time).cast("bigint").alias("_t"),
         F.lit(0).alias("_kind"), *[values[n].alias(f"_v_{n}") for n in names],
         F.lit(None).cast(lrows.schema["_row"].dataType).alias("_row"))
-    tagged = lrows.unionByName(rrows)
+    return _resolve(lrows.unionByName(rrows), names, left_cols)
+
+
+def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Column, is_row: Column,
+                         values: dict[str, Column], row_cols: list[str], bucket_width: int) -> DataFrame:
+    """As :func:`asof_latest`, when facts and rows come from the same frame.
+
+    Each input row is a fact (``is_fact``), a row to look up (``is_row``) or
+    neither; the two must not overlap. Building both sides from one scan
+    means the input - typically a parse of the raw log - is computed once.
+    Returns ``row_cols`` of the looked-up rows plus one column per value.
+    """
+    names = list(values)
+    row = F.struct(*[F.col(c) for c in row_cols])
+    left_tags = _left_tags(key, time, row, bucket_width)
+    fact_ok = is_fact & key.isNotNull() & time.isNotNull()
+    tagged = df.where(fact_ok | is_row).select(
+        F.when(is_row, left_tags[0]).otherwise(key).alias("_k"),
+        F.when(is_row, left_tags[1]).otherwise(_bucket(time, bucket_width)).alias("_b"),
+        time.cast("bigint").alias("_t"),
+        F.when(is_row, F.lit(1)).otherwise(F.lit(0)).alias("_kind"),
+        *[F.when(~is_row, values[n]).alias(f"_v_{n}") for n in names],
+        F.when(is_row, row).alias("_row"))
+    return _resolve(tagged, names, row_cols)
+
 
+def _resolve(tagged: DataFrame, names: list[str], left_cols: list[str]) -> DataFrame:
+    """The latest fact for each tagged row: within its bucket, else carried in."""
     ordered = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
     within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

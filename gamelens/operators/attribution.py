@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.operators.asof import asof_latest
+from gamelens.operators.asof import asof_latest, asof_latest_one_pass
 from gamelens.operators.metrics import INIT, MATCH, PURCHASE
 
 # Width of the time buckets the as-of lookup is keyed by, in seconds.
@@ -35,27 +35,28 @@ def attributable_events(events: DataFrame) -> DataFrame:
                     F.col("country").alias("own_country"), *extra))
 
 
-def _launches(events: DataFrame) -> DataFrame:
-    return (events.where((F.col("event_type") == INIT) & F.col("time").isNotNull()
-                         & F.col("user_id").isNotNull())
-            .select(F.col("user_id").alias("player_id"), F.col("time").alias("launch_time"), "country"))
-
-
 def attribute_country(events: DataFrame, bucket_seconds: int = ATTRIBUTION_BUCKET_SECONDS) -> DataFrame:
     """Each purchase and match with its own country, else its player's launch country.
 
     Adds ``has_launch``: whether the player had any launch (whatever its
     country) at or before the event. Output columns: ``msg_offset,
-    event_type, player_id, time, country, has_launch``.
+    event_type, player_id, time, country, has_launch`` and ``amount`` when
+    the input carries it. Launches and events are taken from one scan.
     """
-    targets = attributable_events(events)
-    launches = _launches(events)
-    with_country = F.when(F.col("country").isNotNull(), F.struct("launch_time", "country"))
-    looked_up = asof_latest(
-        targets, launches, key="player_id", left_time="time", right_time="launch_time",
-        values={"_launch": with_country, "_any_launch": F.struct("launch_time")},
+    extra = [c for c in ("amount",) if c in events.columns]
+    is_target = F.col("event_type").isin(PURCHASE, MATCH) & F.col("time").isNotNull()
+    is_launch = (F.col("event_type") == INIT) & F.col("time").isNotNull() & F.col("user_id").isNotNull()
+    player = F.when(F.col("event_type") == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
+    prepared = events.select("msg_offset", "event_type", player.alias("player_id"), "time",
+                             F.col("country").alias("own_country"), "country", *extra,
+                             is_target.alias("_is_target"), is_launch.alias("_is_launch"))
+    with_country = F.when(F.col("country").isNotNull(), F.struct(F.col("time").alias("launch_time"), "country"))
+    looked_up = asof_latest_one_pass(
+        prepared, key=F.col("player_id"), time=F.col("time"), is_fact=F.col("_is_launch"),
+        is_row=F.col("_is_target"),
+        values={"_launch": with_country, "_any_launch": F.struct(F.col("time").alias("launch_time"))},
+        row_cols=["msg_offset", "event_type", "player_id", "time", "own_country", *extra],
         bucket_width=bucket_seconds)
-    extra = [c for c in ("amount",) if c in targets.columns]
     return looked_up.select(
         "msg_offset", "event_type", "player_id", "time",
         F.coalesce(F.col("own_country"), F.col("_launch.country")).alias("country"),

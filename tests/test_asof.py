@@ -37,3 +37,19 @@ def test_asof_matches_brute_force(spark, bucket, seed):
     assert len(rows) == len(left)
     have = {r["id"]: (tuple(r["best"]) if r["best"] is not None else None) for r in rows}
     assert have == brute(left, right)
+
+
+@pytest.mark.parametrize("bucket", [1, 60])
+def test_one_pass_asof_matches_brute_force(spark, bucket):
+    from gamelens.operators.asof import asof_latest_one_pass
+    rnd = random.Random(bucket)
+    keys = ["hot"] * 6 + ["a", "b", None]
+    left = [(i, rnd.choice(keys), rnd.choice([None] + list(range(0, 100)))) for i in range(300)]
+    right = [(rnd.choice(keys), rnd.choice([None] + list(range(0, 100))), rnd.choice(["x", "y"])) for _ in range(100)]
+    rows = [(i, k, t, None, False) for i, k, t in left] + [(None, k, t, v, True) for k, t, v in right]
+    df = spark.createDataFrame(rows, "id long, key string, t long, val string, fact boolean")
+    got = asof_latest_one_pass(df, F.col("key"), F.col("t"), F.col("fact"), ~F.col("fact"),
+                               {"best": F.struct("t", "val")}, ["id"], bucket).collect()
+    assert len(got) == len(left)
+    have = {r["id"]: (tuple(r["best"]) if r["best"] is not None else None) for r in got}
+    assert have == brute(left, right)
