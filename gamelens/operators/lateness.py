@@ -10,8 +10,9 @@ broker-time slices of the trigger interval, which is what a query triggered
 every interval over a live log sees.
 
 Work is keyed by batch: the per-batch latest event time is a partial
-aggregation, the running maximum runs over one row per batch, and the
-watermark table (one row per batch) is joined back to the events.
+aggregation, the running maximum runs over one row per stream and batch,
+and the watermark table (one row per stream and batch, bounded by the span of
+the log, not its volume) is joined back to the events.
 """
 
 from __future__ import annotations
@@ -32,22 +33,25 @@ KPI_INPUTS = {
 
 
 def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, lateness_seconds: int = 60,
-                            width_seconds: int = 60) -> DataFrame:
+                            width_seconds: int = 60, stream_col: str | None = None) -> DataFrame:
     """Add ``batch``, ``watermark``, ``window_start``, ``window_end`` and ``dropped``.
 
-    ``events`` are one stream's timed input rows with ``broker_ts`` and
-    ``time``. ``watermark`` is in epoch seconds and NULL before the first
-    batch has completed.
+    ``events`` are timed input rows with ``broker_ts`` and ``time``. With
+    ``stream_col`` each value of that column is replayed as its own stream
+    with its own watermark. ``watermark`` is in epoch seconds and NULL before
+    a stream's first batch has completed.
     """
     trigger_us = int(trigger_seconds) * 1_000_000
+    streams = [stream_col] if stream_col else []
     rows = events.where(F.col("time").isNotNull()).withColumn(
         "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_us)).cast("bigint"))
-    per_batch = rows.groupBy("batch").agg(F.max("time").alias("_latest"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("_latest").over(earlier) - F.lit(lateness_seconds)).alias("watermark"))
+    per_batch = rows.groupBy(*streams, "batch").agg(F.max("time").alias("_latest"))
+    earlier = Window.partitionBy(*streams).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(*streams, "batch",
+                             (F.max("_latest").over(earlier) - F.lit(lateness_seconds)).alias("watermark"))
     marks = bounded_broadcast(marks)
     start = F.col("time") - F.pmod(F.col("time"), F.lit(width_seconds))
-    return (rows.join(marks, "batch", "left")
+    return (rows.join(marks, [*streams, "batch"], "left")
             .withColumn("window_start", F.timestamp_seconds(start))
             .withColumn("window_end", F.timestamp_seconds(start + F.lit(width_seconds)))
             .withColumn("dropped", F.coalesce(start + F.lit(width_seconds) <= F.col("watermark"), F.lit(False))))
@@ -62,15 +66,14 @@ def watermark_window_counts(events: DataFrame, **kwargs) -> DataFrame:
 
 
 def late_rows_report(events: DataFrame, **kwargs) -> DataFrame:
-    """Per KPI stream and window, the number of rows dropped as too late."""
-    reports = []
-    for kpi, kind in KPI_INPUTS.items():
-        stream_input = events if kind is None else events.where(F.col("event_type") == kind)
-        dropped = with_replayed_watermark(stream_input, **kwargs).where(F.col("dropped"))
-        reports.append(dropped.groupBy("window_start", "window_end")
-                       .agg(F.count(F.lit(1)).alias("dropped_rows"))
-                       .select(F.lit(kpi).alias("kpi"), "window_start", "window_end", "dropped_rows"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    """Per KPI stream and window, the number of rows dropped as too late.
+
+    Each event is fanned out to the KPI streams that read it, so one scan
+    of the log replays all four streams.
+    """
+    streams = F.array(*[F.lit(kpi) if kind is None else F.when(F.col("event_type") == kind, F.lit(kpi))
+                        for kpi, kind in KPI_INPUTS.items()])
+    fanned = events.select("*", F.explode(F.filter(streams, lambda s: s.isNotNull())).alias("kpi"))
+    dropped = with_replayed_watermark(fanned, stream_col="kpi", **kwargs).where(F.col("dropped"))
+    return (dropped.groupBy("kpi", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("dropped_rows")))
