@@ -12,7 +12,10 @@ every interval over a live log sees.
 Work is keyed by batch: the per-batch latest event time is a partial
 aggregation, the running maximum runs over one row per stream and batch,
 and the watermark table (one row per stream and batch, bounded by the span of
-the log, not its volume) is joined back to the events.
+the log, not its volume) is joined back to the events. The marks are
+aggregated from the same rows they are joined to, so the input is read twice;
+run this over the decoded event table rather than the raw log when the log
+is large.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.operators.metrics import MATCH, PURCHASE
-from gamelens.sources.lookup import bounded_broadcast
 
 # Which events drive each KPI stream's watermark and windows.
 KPI_INPUTS = {
@@ -49,7 +51,9 @@ def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, latene
     earlier = Window.partitionBy(*streams).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(*streams, "batch",
                              (F.max("_latest").over(earlier) - F.lit(lateness_seconds)).alias("watermark"))
-    marks = bounded_broadcast(marks)
+    # The marks table has one row per stream and trigger interval. Adaptive
+    # execution measures it after its shuffle and broadcasts it only when it
+    # is under the broadcast threshold; otherwise the join stays a shuffle join.
     start = F.col("time") - F.pmod(F.col("time"), F.lit(width_seconds))
     return (rows.join(marks, [*streams, "batch"], "left")
             .withColumn("window_start", F.timestamp_seconds(start))

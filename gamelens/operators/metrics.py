@@ -106,6 +106,18 @@ def matches_by_country(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     return _flatten_window(agg, "country", "total_matches")
 
 
+def _player_ids(events: DataFrame, *keep: str) -> DataFrame:
+    is_match = F.col("event_type") == MATCH
+    ids = F.array(F.col("user_id"), F.when(is_match, F.col("user_a")), F.when(is_match, F.col("user_b")))
+    return events.select(*keep, F.explode(ids).alias("player_id"))
+
+
+def daily_players_all_roles(events: DataFrame) -> DataFrame:
+    """Exact distinct players per UTC day, counting launchers, buyers and both match players."""
+    players = _player_ids(events.where(F.col("time").isNotNull()), "event_date")
+    return players.groupBy("event_date").agg(F.count_distinct("player_id").alias("distinct_players"))
+
+
 def distinct_players_all_roles(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Exact distinct players per window, counting launchers, buyers and both match players.
 
@@ -113,10 +125,7 @@ def distinct_players_all_roles(events: DataFrame, width_seconds: int = 60) -> Da
     ``user_b``; the ids are unpivoted into one column before the distinct
     count, so no per-window id list is ever built.
     """
-    timed = _timed(events)
-    is_match = F.col("event_type") == MATCH
-    ids = F.array(F.col("user_id"), F.when(is_match, F.col("user_a")), F.when(is_match, F.col("user_b")))
-    players = timed.select("event_time", F.explode(ids).alias("player_id"))
+    players = _player_ids(_timed(events), "event_time")
     agg = players.groupBy(_window(width_seconds)).agg(F.count_distinct("player_id").alias("distinct_players"))
     return _flatten_window(agg, "distinct_players")
 
@@ -142,3 +151,11 @@ def late_arrivals_per_window(events: DataFrame, width_seconds: int = 60,
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(F.col("late"), F.lit(1))).alias("late_events"),
                  F.max("delay").alias("max_delay_seconds")))
+
+
+def revenue_by_product(events: DataFrame, width_seconds: int = 86400) -> DataFrame:
+    """Purchase count and revenue per window and product id (refunds subtract)."""
+    agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds), "product_id")
+           .agg(F.count(F.lit(1)).alias("purchases"),
+                F.sum("amount").cast("decimal(18,2)").alias("revenue")))
+    return _flatten_window(agg, "product_id", "purchases", "revenue")

@@ -256,3 +256,15 @@ def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per event type and violated contract rule."""
     return contracts.contract_violation_summary(contracts.validate_raw_events(_raw(spark, data_dir)))
+
+
+# Further reports ----------------------------------------------------------------
+
+def revenue_by_product_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per UTC day and product over forwarded purchases."""
+    return metrics.revenue_by_product(events.forwarded_events(_raw(spark, data_dir)), 86400)
+
+
+def daily_active_players_all_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct players per UTC day, counting launchers, buyers and both match players."""
+    return metrics.daily_players_all_roles(events.forwarded_events(_raw(spark, data_dir)))

@@ -237,3 +237,18 @@ SELECT msg_offset, log_partition, timezone('UTC', broker_ts) AS broker_ts, value
     "matches_by_country_stream": REFERENCE_SQL["matches_by_country"],
     "distinct_users_per_minute_stream_exact": REFERENCE_SQL["distinct_users_per_minute_exact"],
 })
+
+REFERENCE_SQL.update({
+    "revenue_by_product_per_day": DECODED_EVENTS + """
+SELECT make_timestamp((time - time % 86400) * 1000000) AS window_start,
+       make_timestamp((time - time % 86400 + 86400) * 1000000) AS window_end, product_id,
+       count(*) AS purchases, CAST(sum(amount) AS DECIMAL(18, 2)) AS revenue
+FROM forwarded WHERE event_type = 'in-app-purchase' AND time IS NOT NULL GROUP BY ALL""",
+    "daily_active_players_all_roles": DECODED_EVENTS + """
+, ids AS (
+    SELECT event_date, user_id AS player_id FROM forwarded WHERE time IS NOT NULL
+    UNION ALL SELECT event_date, user_a FROM forwarded WHERE time IS NOT NULL AND event_type = 'match'
+    UNION ALL SELECT event_date, user_b FROM forwarded WHERE time IS NOT NULL AND event_type = 'match'
+)
+SELECT event_date, count(DISTINCT player_id) AS distinct_players FROM ids GROUP BY ALL""",
+})
