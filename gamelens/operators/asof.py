@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.sources.workspace import shared_root
+
 # Number of buckets that rows without a key or time are spread over.
 UNKEYED_SPREAD = 4096
 
@@ -95,7 +97,16 @@ def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Colu
 
 
 def _resolve(tagged: DataFrame, names: list[str], left_cols: list[str]) -> DataFrame:
-    """The latest fact for each tagged row: within its bucket, else carried in."""
+    """The latest fact for each tagged row: within its bucket, else carried in.
+
+    The tagged rows feed two branches (the rows and the per-bucket summary),
+    so they are checkpointed to the session's reliable checkpoint folder
+    first; otherwise each branch would recompute them, parsing the raw log
+    twice.
+    """
+    if not tagged.isStreaming:
+        shared_root(tagged.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     ordered = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
     within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
