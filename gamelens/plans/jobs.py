@@ -14,9 +14,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import decode, events, lateness, metrics, quarantine
+from gamelens.operators import attribution, decode, events, lateness, metrics, quarantine
 from gamelens.sources import raw_log
-from gamelens.sources.tables import read_raw_events
+from gamelens.sources.tables import read_player_accounts, read_raw_events
 from gamelens.sources.workspace import run_folder
 from gamelens.streaming import cleaner, kpis
 from gamelens.streaming.sinks import KeyedUpdateLog, read_batch_folders, write_batch_folder
@@ -274,3 +274,23 @@ def players_latest_launch_stream(spark: SparkSession, data_dir: str) -> DataFram
     kpis.await_all([query], RUN_TIMEOUT_SECONDS)
     return sink.latest(spark).select("user_id", "last_launch", "country", "platform")
 
+
+
+def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-based country attribution run as a stream joined to the account table.
+
+    Each micro-batch of decoded events is looked up, as of each event's time,
+    in the account export as it stands when the batch runs; results go to
+    one folder per batch id, so a retried batch replaces its own output.
+    """
+    run = run_folder(spark, "attribute_country_from_accounts_stream")
+    accounts = read_player_accounts(spark, data_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        looked_up = attribution.attribute_country_from_accounts(events.all_events(batch), accounts)
+        write_batch_folder(looked_up, f"{run}/out", batch_id)
+
+    query = (_raw_stream(spark, data_dir).writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
+    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+    return read_batch_folders(spark, f"{run}/out")

@@ -145,3 +145,15 @@ def encode_log(events: DataFrame, json_col: str = "event") -> DataFrame:
 def kafka_messages(events: DataFrame, json_col: str = "event") -> DataFrame:
     """The ``value`` column the Kafka sink writes: one unkeyed JSON message per event."""
     return events.select(F.encode(F.col(json_col), "UTF-8").alias("value"))
+
+
+def kafka_sink_options(bootstrap_servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
+    """Options for writing unkeyed messages to a Kafka topic."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+    options.update(extra or {})
+    return options
+
+
+def write_kafka(messages: DataFrame, options: dict[str, str]) -> None:
+    """Write a ``value`` column (batch frame) to Kafka, one message per row."""
+    messages.write.format("kafka").options(**options).save()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamelens.operators import quarantine
 from gamelens.operators.decode import DOC, decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns, cleaned_event_json
-from gamelens.sources.raw_log import after_positions
+from gamelens.sources.raw_log import after_positions, write_kafka
 
 ENRICHED_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value", "reject_reason",
                     "event_type", "time", "user_id", "country", "platform", "purchase_value",
@@ -76,3 +76,29 @@ def stream_enriched_events(spark: SparkSession, enriched_path: str) -> DataFrame
     """The forwarded, decoded rows of the enriched log as a stream."""
     log = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
     return log.where(F.col("reject_reason").isNull())
+
+
+def start_cleaner_kafka(raw_stream: DataFrame, enriched: dict[str, str], quarantine_options: dict[str, str],
+                        checkpoint: str, trigger: dict | None = None,
+                        mapping: dict[str, str] | None = None) -> StreamingQuery:
+    """The cleaner over the Kafka transport: cleaned events as unkeyed UTF-8 JSON
+    messages to the enriched topic, quarantined payloads (with the reason in
+    a header-free JSON envelope) to the quarantine topic.
+
+    ``enriched`` and ``quarantine_options`` are sink options from
+    :func:`gamelens.sources.raw_log.kafka_sink_options`. Kafka writes are
+    at-least-once: a retried micro-batch may send its messages again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = clean_log(batch, mapping).persist()
+        try:
+            write_kafka(log.where(F.col("reject_reason").isNull()).select("value"), enriched)
+            envelope = F.to_json(F.struct("msg_offset", "log_partition", "reject_reason",
+                                          F.base64("value").alias("payload_base64")))
+            write_kafka(log.where(F.col("reject_reason").isNotNull()).select(
+                F.encode(envelope, "UTF-8").alias("value")), quarantine_options)
+        finally:
+            log.unpersist()
+
+    return (raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"})).start())

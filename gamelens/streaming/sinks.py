@@ -50,3 +50,24 @@ def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet", sch
     if schema:
         reader = reader.schema(schema)
     return reader.load(f"{path}/batch=*").drop("batch")
+
+
+def start_console(df: DataFrame, query_name: str, trigger: dict | None = None, output_mode: str = "update",
+                  checkpoint: str | None = None):
+    """Print each micro-batch of ``df`` to the console with untruncated cells.
+
+    Refreshed every minute by default; ``checkpoint`` makes a restart resume.
+    """
+    writer = (df.writeStream.format("console").option("truncate", "false").outputMode(output_mode)
+              .queryName(query_name).trigger(**(trigger or {"processingTime": "1 minute"})))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
+def await_any(spark: SparkSession, timeout_seconds: float | None = None) -> None:
+    """Block until any active query of the session stops (or the timeout passes)."""
+    if timeout_seconds is None:
+        spark.streams.awaitAnyTermination()
+    else:
+        spark.streams.awaitAnyTermination(timeout_seconds)

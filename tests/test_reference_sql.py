@@ -10,7 +10,8 @@ from gamelens.plans import batch, jobs
 from gamelens.plans.reference_sql import REFERENCE_SQL
 
 ORDERED = {"ordered_daily_report", "daily_report_head", "daily_users_report"}
-STREAM_VARIANTS = {"players_latest_launch_stream": "players_latest_launch"}
+STREAM_VARIANTS = {"players_latest_launch_stream": "players_latest_launch",
+                   "attribute_country_from_accounts_stream": "attribute_country_from_accounts"}
 TABLES = ("raw_events", "player_accounts", "country_codes")
 
 

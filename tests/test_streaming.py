@@ -100,3 +100,19 @@ def test_table_stream_reads_a_single_file_table(spark, data_root):
     kpis.await_all([q], 600)
     assert spark.table(q.name).count() == spark.read.parquet(
         os.path.join(data_root, "sf0.001", "raw_events.parquet")).count()
+
+
+def test_back_to_back_batches_apply_the_watermark_one_batch_late(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    offset = 0
+    for times in STEPS:
+        raw_log(spark, [_match(t) for t in times], start_offset=offset).coalesce(1) \
+            .write.mode("append").parquet(inbox)
+        offset += len(times)
+    source = events.cleaned_events(stream_log_files(spark, inbox, max_files_per_trigger=1))
+    query = kpis.start_kpi(source, "matches_by_country", f"{scratch}/out", f"{scratch}/ckpt",
+                           trigger={"availableNow": True}, query_name=f"back_to_back_{os.path.basename(scratch)}")
+    kpis.await_all([query], 600)
+    final = {(r["window_start"], r["total_matches"]) for r in kpis.kpi_result(spark, f"{scratch}/out",
+                                                                                "matches_by_country").collect()}
+    assert (_window(0), 4) in final
