@@ -19,8 +19,9 @@ PURCHASE = "in-app-purchase"
 MATCH = "match"
 INIT = "init"
 
-# Relative standard error targeted by the approximate distinct counts.
-DISTINCT_RSD = 0.05
+# Size of the distinct-count sketch: 2**9 buckets, a relative standard error
+# of about 1.04 / sqrt(512) = 4.6%, close to the 5% the KPI targets.
+SKETCH_LG_K = 9
 
 
 def _window(width_seconds: int) -> Column:
@@ -79,15 +80,20 @@ def purchases_per_window(events: DataFrame, width_seconds: int = 60) -> DataFram
 
 
 def distinct_users_per_window(events: DataFrame, width_seconds: int = 60, exact: bool = False,
-                              rsd: float = DISTINCT_RSD) -> DataFrame:
+                              lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Distinct ``user_id`` per window over timed events of any type.
 
     Matches carry no ``user_id``, so a window with only matches gives 0. By
-    default the count is a HyperLogLog++ sketch with ``rsd`` relative
-    standard error, whose state per window stays bounded; ``exact=True``
-    counts exactly.
+    default the count is a HyperLogLog sketch of ``2**lg_k`` buckets, whose
+    state per window stays bounded and which merges across partitions. The
+    sketch keeps small windows as exact coupon lists before it switches to
+    buckets, so windows of a handful of players are counted without the
+    collisions a bucket-only sketch makes. ``exact=True`` counts exactly.
     """
-    count = F.count_distinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
+    # The sketch skips empty strings, so ids are prefixed to keep "" a player.
+    tagged_id = F.concat(F.lit("u:"), F.col("user_id"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(tagged_id, lg_k))
+    count = F.count_distinct("user_id") if exact else sketch
     agg = _timed(events).groupBy(_window(width_seconds)).agg(count.alias("distinct_users"))
     return _flatten_window(agg, "distinct_users")
 
