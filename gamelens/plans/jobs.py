@@ -47,7 +47,7 @@ def daily_users_report(spark: SparkSession, data_dir: str, output: str | None =
     output = output or run_folder(spark, "daily_users_report")
     report = metrics.ordered_daily_report(metrics.daily_distinct_users(
         decode.parse_init_events(read_raw_events(spark, data_dir))))
-    report.coalesce(1).write.mode("overwrite").parquet(output)
+    report.coalesce(1).write.parquet(output)
     stored = metrics.ordered_daily_report(spark.read.parquet(output))
     stored.show(show_rows, truncate=False)
     return stored
@@ -75,10 +75,10 @@ def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None
     log = cleaner.clean_log(raw)
     enriched = log.where(F.col("reject_reason").isNull()).select(
         "msg_offset", "log_partition", "broker_ts", F.col("value").cast("string").alias("event"))
-    enriched.write.mode("overwrite").json(f"{output}/enriched")
+    enriched.write.json(f"{output}/enriched")
     log.where(F.col("reject_reason").isNotNull()).select(
         "msg_offset", "log_partition", "broker_ts", "value", "reject_reason"
-    ).write.mode("overwrite").parquet(f"{output}/quarantine")
+    ).write.parquet(f"{output}/quarantine")
     raw_log.save_positions(raw, f"{output}/positions")
     return spark.read.schema("msg_offset bigint, log_partition int, broker_ts timestamp, event string") \
         .json(f"{output}/enriched").select("msg_offset", "event")

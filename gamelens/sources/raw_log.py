@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -111,28 +113,26 @@ def last_positions(log: DataFrame) -> DataFrame:
     return log.groupBy("log_partition").agg(F.max("msg_offset").alias("msg_offset"))
 
 
-def save_positions(log: DataFrame, folder: str, previous: dict[int, int] | None = None) -> dict[int, int]:
-    """Record the last processed offset per partition, merged with earlier ones.
+def save_positions(log: DataFrame, folder: str) -> dict[int, int]:
+    """Record the last processed offset per partition, merged with earlier saves.
 
-    The table has one row per log partition, so it is small enough to read
-    back on the driver.
+    Each save adds a new version under ``folder``; positions only move
+    forward, so the saved map is the maximum over all versions. The table has
+    one row per log partition, small enough to read back on the driver.
     """
     spark = log.sparkSession
-    latest = last_positions(log)
-    if previous:
-        prior = spark.createDataFrame([(int(p), int(o)) for p, o in previous.items()],
-                                      "log_partition int, msg_offset bigint")
-        latest = latest.unionByName(prior).groupBy("log_partition").agg(F.max("msg_offset").alias("msg_offset"))
-    latest.coalesce(1).write.mode("overwrite").parquet(folder)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    last_positions(log).coalesce(1).write.parquet(f"{folder}/version={version}")
     return load_positions(spark, folder)
 
 
 def load_positions(spark: SparkSession, folder: str) -> dict[int, int]:
     """Saved positions, or an empty map when none were saved."""
     try:
-        rows = spark.read.parquet(folder).collect()
+        saved = spark.read.option("basePath", folder).parquet(f"{folder}/version=*")
     except AnalysisException:
         return {}
+    rows = saved.groupBy("log_partition").agg(F.max("msg_offset").alias("msg_offset")).collect()
     return {int(r["log_partition"]): int(r["msg_offset"]) for r in rows}
 
 

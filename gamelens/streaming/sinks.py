@@ -2,13 +2,17 @@
 
 Update-mode aggregations emit each changed key's running total, not a delta,
 so their output must never be summed. :class:`KeyedUpdateLog` stores each
-micro-batch's rows under its batch id - a retried batch overwrites its own
-folder, so a retry writes nothing twice - and reads back the latest version
-of every key.
+micro-batch's rows under its batch id, each attempt in a new folder, and reads
+back one version per key: the one from the latest batch (and, when a batch
+was retried, its latest attempt, which holds the same rows). Nothing is ever
+deleted or overwritten, so a retry cannot lose a committed batch.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,34 +26,61 @@ class KeyedUpdateLog:
     keys: tuple[str, ...]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: store this batch's rows under its id."""
+        """``foreachBatch`` handler: store this attempt of the batch under its id."""
+        attempt = attempt_id()
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}"))
+              .withColumn("attempt", F.lit(attempt))
+              .write.parquet(f"{self.path}/batch={int(batch_id)}/attempt={attempt}"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """One row per key: its version from the latest batch that changed it."""
-        updates = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        values = [c for c in updates.columns if c not in self.keys and c not in ("batch_id", "batch")]
+        updates = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*/attempt=*")
+        hidden = ("batch_id", "batch", "attempt")
+        values = [c for c in updates.columns if c not in self.keys and c not in hidden]
         newest = updates.groupBy(*self.keys).agg(
-            F.max(F.struct("batch_id", *values)).alias("_v"))
+            F.max(F.struct("batch_id", F.col("attempt").cast("string").alias("attempt"), *values)).alias("_v"))
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def attempt_id() -> str:
+    """A new, time-ordered id for one write attempt."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_batch_folder(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
                        fmt: str = "parquet") -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    writer = batch.write.mode("overwrite").format(fmt)
+    """Write one attempt of a micro-batch to a new folder under its batch id.
+
+    Only stateless, per-row outputs should use this: :func:`read_batch_folders`
+    keeps the latest attempt of each batch, which a retry writes in full.
+    """
+    writer = batch.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/batch={int(batch_id)}")
+    writer.save(f"{path}/batch={int(batch_id)}/attempt={attempt_id()}")
 
 
 def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
-    """All micro-batch folders written by :func:`write_batch_folder`."""
+    """The rows of the latest attempt of every batch written by :func:`write_batch_folder`.
+
+    The attempt of each batch is chosen from the table's file list on the
+    driver (one entry per file, never per row); files of attempts that did
+    not commit stay hidden in the writer's temporary folders.
+    """
     reader = spark.read.format(fmt).option("basePath", path)
     if schema:
         reader = reader.schema(schema)
-    return reader.load(f"{path}/batch=*").drop("batch")
+    everything = reader.load(f"{path}/batch=*/attempt=*")
+    latest: dict[str, str] = {}
+    for file in everything.inputFiles():
+        match = re.search(r"/(batch=[^/]+)/(attempt=[^/]+)/", file)
+        if match:
+            batch, attempt = match.groups()
+            latest[batch] = max(latest.get(batch, attempt), attempt)
+    if not latest:
+        return everything.drop("batch", "attempt")
+    chosen = [f"{path}/{b}/{a}" for b, a in sorted(latest.items())]
+    return reader.load(chosen).drop("batch", "attempt")
 
 
 def start_console(df: DataFrame, query_name: str, trigger: dict | None = None, output_mode: str = "update",
