@@ -28,16 +28,18 @@ LOG_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value"]
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting: str | dict[int, int] = "earliest",
-                  extra: dict[str, str] | None = None) -> dict[str, str]:
+                  extra: dict[str, str] | None = None, partitions: list[int] | None = None) -> dict[str, str]:
     """Options for the Kafka source.
 
     ``starting`` is ``"earliest"``, ``"latest"`` or saved positions
     ``{partition: last processed offset}``; with saved positions reading
-    resumes after each saved offset, and partitions without one start at the
-    end of the log (offset ``-1``).
+    resumes after each saved offset, and the other ``partitions`` of the
+    topic start at the end of the log (offset ``-1``).
     """
     if isinstance(starting, dict):
-        start = {topic: {str(p): int(o) + 1 for p, o in starting.items()}}
+        offsets = {str(p): -1 for p in (partitions or [])}
+        offsets.update({str(p): int(o) + 1 for p, o in starting.items()})
+        start = {topic: offsets}
         starting_value = json.dumps(start)
     else:
         starting_value = starting

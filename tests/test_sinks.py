@@ -39,3 +39,5 @@ def test_kafka_options_resume_after_saved_offsets():
     options = log.kafka_options("broker:9092", "events-raw", {0: 5, 3: 9})
     assert options["startingOffsets"] == '{"events-raw": {"0": 6, "3": 10}}'
     assert log.kafka_options("broker:9092", "events-raw", "latest")["startingOffsets"] == "latest"
+    unsaved = log.kafka_options("broker:9092", "events-raw", {1: 4}, partitions=[0, 1])
+    assert unsaved["startingOffsets"] == '{"events-raw": {"0": -1, "1": 5}}'
