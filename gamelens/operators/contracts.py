@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 from gamelens.functions import json_fields as jf
 from gamelens.operators.decode import DOC, FIELDS, field, with_payload
 
-KINDS = ("init", "in-app-purchase", "match")
-
-
 @dataclass(frozen=True)
 class Rule:
     """One key of a contract: its JSON type and bounds."""

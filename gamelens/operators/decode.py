@@ -45,10 +45,6 @@ def field(key: str) -> Column:
     return F.col(FIELDS)[key]
 
 
-def event_type_col() -> Column:
-    return jf.json_string(field("event-type")).alias("event_type")
-
-
 def mixed_event_columns() -> list[Column]:
     """The seven mixed-event fields the per-minute KPIs read."""
     return [

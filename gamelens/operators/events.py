@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.operators import quarantine
-from gamelens.operators.decode import DOC, FIELDS, decode_event_rows
+from gamelens.operators.decode import decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns
 
 EVENT_COLUMNS = [
@@ -43,5 +43,3 @@ def cleaned_events(raw: DataFrame, mapping: dict[str, str] | None = None, zone:
     """Forwarded rows with upper-cased ``platform`` and mapped ``country``."""
     return clean_typed_columns(forwarded_events(raw, zone), mapping)
 
-
-__all__ = ["EVENT_COLUMNS", "all_events", "forwarded_events", "cleaned_events", "DOC", "FIELDS"]

@@ -20,9 +20,6 @@ from gamelens.operators.decode import DOC, decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns, cleaned_event_json
 from gamelens.sources.raw_log import after_positions, write_kafka
 
-ENRICHED_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value", "reject_reason",
-                    "event_type", "time", "user_id", "country", "platform", "purchase_value",
-                    "product_id", "amount", "user_a", "user_b"]
 ENRICHED_SCHEMA = (
     "msg_offset bigint, log_partition int, broker_ts timestamp, value binary, reject_reason string, "
     "event_type string, time bigint, user_id string, country string, platform string, "
