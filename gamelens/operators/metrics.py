@@ -165,3 +165,38 @@ def revenue_by_product(events: DataFrame, width_seconds: int = 86400) -> DataFra
            .agg(F.count(F.lit(1)).alias("purchases"),
                 F.sum("amount").cast("decimal(18,2)").alias("revenue")))
     return _flatten_window(agg, "product_id", "purchases", "revenue")
+
+
+def match_outcomes_per_tier(events: DataFrame) -> DataFrame:
+    """Per UTC day and game tier: matches, self-matches, matches without a winner,
+    and the mean and longest duration (all partial aggregations)."""
+    matches = _timed(events, MATCH)
+    return (matches.groupBy("event_date", "game_tier")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count(F.when(F.col("user_a") == F.col("user_b"), F.lit(1))).alias("self_matches"),
+                 F.count(F.when(F.col("winner").isNull(), F.lit(1))).alias("matches_without_winner"),
+                 F.avg("duration").alias("mean_duration"),
+                 F.max("duration").alias("max_duration")))
+
+
+def repeated_payloads_per_window(raw: DataFrame, width_seconds: int = 60) -> DataFrame:
+    """Per broker-time window: messages, and messages whose payload bytes repeat
+    an earlier message of the log (client retries; they are reported, never
+    dropped, since two identical purchases may both be real).
+
+    The first offset of each distinct payload is a partial aggregation keyed
+    by the payload; joining it back is an equi-join on the payload, which
+    adaptive execution splits when one payload is repeated very often.
+    """
+    present = raw.where(F.col("value").isNotNull())
+    first = present.groupBy("value").agg(F.min("msg_offset").alias("_first_offset"))
+    marked = present.join(first, "value", "inner").withColumn(
+        "_repeat", F.col("msg_offset") > F.col("_first_offset"))
+    step = int(width_seconds) * 1_000_000
+    micros = F.unix_micros("broker_ts")
+    start = micros - F.pmod(micros, F.lit(step))
+    return (marked.select(F.timestamp_micros(start).alias("window_start"),
+                          F.timestamp_micros(start + F.lit(step)).alias("window_end"), "_repeat")
+            .groupBy("window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeated_messages")))

@@ -268,3 +268,13 @@ def revenue_by_product_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_players_all_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct players per UTC day, counting launchers, buyers and both match players."""
     return metrics.daily_players_all_roles(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def match_outcomes_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and game tier: matches, self-matches, missing winners, durations."""
+    return metrics.match_outcomes_per_tier(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def repeated_payloads_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker minute: messages, and those repeating an earlier payload byte for byte."""
+    return metrics.repeated_payloads_per_window(_raw(spark, data_dir), 60)

@@ -252,3 +252,30 @@ FROM forwarded WHERE event_type = 'in-app-purchase' AND time IS NOT NULL GROUP B
 )
 SELECT event_date, count(DISTINCT player_id) AS distinct_players FROM ids GROUP BY ALL""",
 })
+
+REFERENCE_SQL.update({
+    "match_outcomes_per_tier": DECODED_EVENTS + """
+, matches AS (
+    SELECT f.*, CASE WHEN json_type(doc, '$.winner') = 'VARCHAR' THEN doc->>'$.winner'
+                     WHEN json_type(doc, '$.winner') IN ('BIGINT', 'UBIGINT') THEN CAST(CAST(doc->>'$.winner' AS BIGINT) AS VARCHAR)
+                END AS winner,
+           CASE WHEN json_type(doc, '$."game-tier"') IN ('BIGINT', 'UBIGINT') THEN CAST(doc->>'$."game-tier"' AS BIGINT) END AS game_tier,
+           CASE WHEN json_type(doc, '$.duration') IN ('BIGINT', 'UBIGINT') THEN CAST(doc->>'$.duration' AS BIGINT) END AS duration
+    FROM forwarded f WHERE event_type = 'match' AND time IS NOT NULL
+)
+SELECT event_date, game_tier, count(*) AS matches,
+       count(*) FILTER (WHERE user_a = user_b) AS self_matches,
+       count(*) FILTER (WHERE winner IS NULL) AS matches_without_winner,
+       avg(duration) AS mean_duration, max(duration) AS max_duration
+FROM matches GROUP BY ALL""",
+    "repeated_payloads_per_minute": """
+WITH marked AS (
+    SELECT msg_offset, epoch_us(broker_ts) AS broker_us,
+           msg_offset > min(msg_offset) OVER (PARTITION BY value) AS repeat
+    FROM raw_events WHERE value IS NOT NULL
+)
+SELECT make_timestamp(broker_us - broker_us % 60000000) AS window_start,
+       make_timestamp(broker_us - broker_us % 60000000 + 60000000) AS window_end,
+       count(*) AS messages, count(*) FILTER (WHERE repeat) AS repeated_messages
+FROM marked GROUP BY ALL""",
+})

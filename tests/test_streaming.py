@@ -1,4 +1,7 @@
-"""Streaming behaviour: late data, restart from checkpoints, and equality with batch."""
+"""Streaming behaviour: late data, restart from checkpoints, and equality with batch.
+
+The match and cleaning messages below are made up for the test.
+"""
 
 import datetime as dt
 import json
