@@ -129,11 +129,13 @@ def decode_events_table(spark: SparkSession, data_dir: str, output: str | None =
                   "country", "platform", "purchase_value", "product_id", "user_a", "user_b", "winner",
                   "game_tier", "duration"]
 
+    stored_cols = typed_cols + ["log_partition", "amount"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode.decode_event_rows(batch).withColumn("reject_reason", quarantine.reject_reason())
-        decoded = decoded.select(*typed_cols, "log_partition", "value", "reject_reason").persist()
+        decoded = decoded.select(*stored_cols, "value", "reject_reason").persist()
         try:
-            write_batch_folder(decoded.where(F.col("reject_reason").isNull()).select(*typed_cols),
+            write_batch_folder(decoded.where(F.col("reject_reason").isNull()).select(*stored_cols),
                                f"{run}/events", batch_id, partition_by=["event_date"])
             write_batch_folder(decoded.where(F.col("reject_reason").isNotNull()).select(
                 "msg_offset", "log_partition", "broker_ts", "value", "reject_reason"),
@@ -147,6 +149,14 @@ def decode_events_table(spark: SparkSession, data_dir: str, output: str | None =
     return read_batch_folders(spark, f"{run}/events").select(*typed_cols)
 
 
+def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed event table written by :func:`decode_events_table`, as the
+    forwarded-event frame the metric operators take (see
+    :mod:`gamelens.operators.events`). Filters on ``event_date`` prune
+    partitions."""
+    return read_batch_folders(spark, f"{folder}/events").select(*events.EVENT_COLUMNS)
+
+
 def clean_event_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        positions: dict[int, int] | None = None) -> DataFrame:
     """The continuous cleaner over the raw log; returns the enriched log it wrote."""

@@ -119,3 +119,14 @@ def test_back_to_back_batches_apply_the_watermark_one_batch_late(spark, scratch)
     final = {(r["window_start"], r["total_matches"]) for r in kpis.kpi_result(spark, f"{scratch}/out",
                                                                                 "matches_by_country").collect()}
     assert (_window(0), 4) in final
+
+
+def test_metrics_over_the_decoded_table_equal_metrics_over_the_raw_log(spark, data_root, scratch):
+    from gamelens.operators import metrics
+    from gamelens.plans import batch, jobs
+    folder = os.path.join(data_root, "odd")
+    jobs.decode_events_table(spark, folder, output=f"{scratch}/decoded")
+    decoded = jobs.read_decoded_events(spark, f"{scratch}/decoded")
+    got = {tuple(r) for r in metrics.purchases_per_window(decoded).collect()}
+    want = {tuple(r) for r in batch.purchases_per_minute(spark, folder).collect()}
+    assert got == want
