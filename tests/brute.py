@@ -122,3 +122,80 @@ def clean(doc: dict) -> dict:
     if type(out.get("country")) is str:
         out["country"] = COUNTRY_NAMES.get(out["country"], out["country"])
     return out
+
+
+def _check(rules, obj, prefix, tolerated=()):
+    """The violation codes of one object against ``rules``."""
+    out = set()
+    for key, kind, required, lo, hi, minimum, maximum, nested in rules:
+        label = prefix + key
+        if key not in obj:
+            if required:
+                out.add(f"required:{label}")
+            continue
+        v = obj[key]
+        if kind in ("string", "id"):
+            ok = type(v) is str or (kind == "id" and is_int(v))
+            if not ok:
+                out.add(f"type:{label}")
+            if type(v) is str:
+                if lo is not None and len(v) < lo:
+                    out.add(f"minLength:{label}")
+                if hi is not None and len(v) > hi:
+                    out.add(f"maxLength:{label}")
+        if kind == "integer" and not is_int(v):
+            out.add(f"type:{label}")
+        if kind == "number" and not is_number(v):
+            out.add(f"type:{label}")
+        numeric = is_int(v) if kind in ("integer", "id") else is_number(v) if kind == "number" else False
+        if numeric:
+            if minimum is not None and v < minimum:
+                out.add(f"minimum:{label}")
+            if maximum is not None and v > maximum:
+                out.add(f"maximum:{label}")
+        if kind == "object":
+            if not isinstance(v, dict):
+                out.add(f"type:{label}")
+            else:
+                out |= _check(nested, v, label + ".")
+    allowed = {r[0] for r in rules} | set(tolerated)
+    out |= {f"additional:{prefix}{k}" for k in obj if k not in allowed}
+    return out
+
+
+POSTMATCH_RULES = [("coin-balance-after-match", "integer", True, None, None, 0, None, []),
+                   ("level-after-match", "integer", True, None, None, 0, None, []),
+                   ("device", "string", True, 1, 200, None, None, []),
+                   ("platform", "string", True, 1, 10, None, None, [])]
+CONTRACTS = {
+    "init": [("event-type", "string", True, None, None, None, None, []),
+             ("time", "integer", True, None, None, 0, None, []),
+             ("user-id", "id", True, 1, 50, 0, None, []),
+             ("country", "string", True, 1, 100, None, None, []),
+             ("platform", "string", True, 1, 100, None, None, [])],
+    "in-app-purchase": [("event-type", "string", True, None, None, None, None, []),
+                        ("time", "integer", True, None, None, 0, None, []),
+                        ("purchase_value", "number", True, None, None, 0, None, []),
+                        ("user-id", "id", True, 1, 50, 0, None, []),
+                        ("product-id", "string", True, 1, 100, None, None, [])],
+    "match": [("event-type", "string", True, None, None, None, None, []),
+              ("time", "integer", True, None, None, 0, None, []),
+              ("user-a", "string", True, 1, 50, None, None, []),
+              ("user-b", "string", True, 1, 50, None, None, []),
+              ("user-a-postmatch-info", "object", True, None, None, None, None, POSTMATCH_RULES),
+              ("user-b-postmatch-info", "object", False, None, None, None, None, POSTMATCH_RULES),
+              ("winner", "string", True, 1, 50, None, None, []),
+              ("game-tier", "integer", True, None, None, 5, None, []),
+              ("duration", "integer", True, None, None, 0, None, [])],
+}
+
+
+def violations(doc: dict) -> list[str]:
+    if "event-type" not in doc:
+        return ["required:event-type"]
+    kind = doc["event-type"]
+    if type(kind) is not str:
+        return ["type:event-type"]
+    if kind not in CONTRACTS:
+        return ["enum:event-type"]
+    return sorted(_check(CONTRACTS[kind], doc, ""))
