@@ -130,3 +130,20 @@ def test_metrics_over_the_decoded_table_equal_metrics_over_the_raw_log(spark, da
     got = {tuple(r) for r in metrics.purchases_per_window(decoded).collect()}
     want = {tuple(r) for r in batch.purchases_per_minute(spark, folder).collect()}
     assert got == want
+
+
+def test_backfill_then_stream_from_saved_positions_covers_each_message_once(spark, scratch):
+    from gamelens.plans import jobs
+    from gamelens.sources.raw_log import load_positions
+    from helpers import write_raw_log
+    history = ['{"platform":"ios"}', '{bad', '{"country":"FR"}']
+    write_raw_log(spark, f"{scratch}/history", history, partition=0)
+    backfilled = {r["msg_offset"] for r in jobs.clean_events_backfill(spark, f"{scratch}/history",
+                                                                      output=f"{scratch}/backfill").collect()}
+    positions = load_positions(spark, f"{scratch}/backfill/positions")
+    assert positions == {0: 2}
+    newer = history + ['{"platform":"web"}', '{"country":"DE"}']
+    write_raw_log(spark, f"{scratch}/live", newer, partition=0)
+    streamed = {r["msg_offset"] for r in jobs.clean_event_stream(spark, f"{scratch}/live", output=f"{scratch}/stream",
+                                                                 positions=positions).collect()}
+    assert backfilled == {0, 2} and streamed == {3, 4}
