@@ -15,14 +15,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, set to a new local folder if unset.
+
+    The same folder backs ``DataFrame.checkpoint``, so it is also registered
+    as the context's checkpoint folder when only the setting names it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="gamelens-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

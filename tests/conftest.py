@@ -15,10 +15,9 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="gamelens-tests-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
