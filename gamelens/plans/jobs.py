@@ -237,9 +237,11 @@ def minute_kpi_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaner and KPI streams running together, chained through the enriched log.
 
-    The KPI queries poll the enriched log while the cleaner fills it; once
-    the cleaner has drained the raw log, each KPI query processes what is
-    left and the chain stops.
+    Both stages run with processing-time triggers, so the KPIs see country
+    names and upper-case platforms. The KPI queries start once the cleaner
+    has committed the enriched log (their file source needs the folder); they
+    then run alongside the cleaner, each draining what is available before
+    the chain is stopped.
     """
     run = run_folder(spark, "end_to_end_kpis")
     suffix = "_" + run.rsplit("-", 1)[-1]
