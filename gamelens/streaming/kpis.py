@@ -5,7 +5,8 @@ stream of decoded, cleaned events with a watermark on event time:
 
 * ``purchases_per_minute`` - purchase count and revenue;
 * ``distinct_users_per_minute`` - approximate distinct users (a bounded
-  HyperLogLog++ sketch per window), or exact with ``exact=True``;
+  HyperLogLog sketch per window); ``distinct_users_per_minute_exact`` counts
+  exactly;
 * ``revenue_by_country`` - revenue per window and country;
 * ``matches_by_country`` - matches per window and country.
 
@@ -19,6 +20,7 @@ stored result keeps the latest running total per key.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,3 +134,25 @@ def players_latest_launch_frame(events: DataFrame) -> DataFrame:
     return latest.select("user_id", F.col("_l.time").alias("last_launch"),
                          F.col("_l.country").alias("country"), F.col("_l.platform").alias("platform"),
                          F.col("_l.msg_offset").alias("launch_offset"))
+
+
+def run_until_any_stops(queries: list[StreamingQuery], timeout_seconds: float | None = None,
+                        poll_seconds: float = 1.0) -> None:
+    """Serve concurrent queries until one of them ends, then stop the rest.
+
+    A failure of any query is raised after the others are stopped, so a
+    supervisor restarts the whole set from their checkpoints.
+    """
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    try:
+        while all(q.isActive for q in queries):
+            if deadline is not None and time.monotonic() >= deadline:
+                break
+            queries[0].awaitTermination(poll_seconds)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    failed = [q for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")

@@ -147,3 +147,15 @@ def test_backfill_then_stream_from_saved_positions_covers_each_message_once(spar
     streamed = {r["msg_offset"] for r in jobs.clean_event_stream(spark, f"{scratch}/live", output=f"{scratch}/stream",
                                                                  positions=positions).collect()}
     assert backfilled == {0, 2} and streamed == {3, 4}
+
+
+def test_serving_stops_every_query_when_one_ends(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    raw_log(spark, [_match(60), _match(61)]).write.mode("append").parquet(inbox)
+    source = events.cleaned_events(stream_log_files(spark, inbox))
+    bounded = kpis.start_kpi(source, "matches_by_country", f"{scratch}/out", f"{scratch}/ckpt",
+                             trigger={"availableNow": True}, query_name=f"bounded_{os.path.basename(scratch)}")
+    endless = kpis.start_kpi(source, "purchases_per_minute", f"{scratch}/out", f"{scratch}/ckpt",
+                             trigger={"processingTime": "1 second"}, query_name=f"endless_{os.path.basename(scratch)}")
+    kpis.run_until_any_stops([bounded, endless], timeout_seconds=300)
+    assert not bounded.isActive and not endless.isActive
