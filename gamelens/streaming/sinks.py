@@ -94,11 +94,3 @@ def start_console(df: DataFrame, query_name: str, trigger: dict | None = None, o
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
-
-
-def await_any(spark: SparkSession, timeout_seconds: float | None = None) -> None:
-    """Block until any active query of the session stops (or the timeout passes)."""
-    if timeout_seconds is None:
-        spark.streams.awaitAnyTermination()
-    else:
-        spark.streams.awaitAnyTermination(timeout_seconds)
