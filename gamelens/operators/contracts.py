@@ -170,7 +170,7 @@ def _violations(rules: tuple[Rule, ...], tolerated: tuple[str, ...], parts: str,
         if rule.kind == "object" and rule.nested:
             inner = _violations(rule.nested, (), f"_n.`{rule.key}`", label + ".")
             nested_lists.append(F.coalesce(inner, F.array().cast("array<string>")))
-    scalar = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    scalar = F.array_compact(F.array(*checks))
     keys = F.col(f"{parts}.keys")
     return F.when(keys.isNotNull(), F.concat(scalar, _additional(keys, allowed, prefix), *nested_lists))
 

@@ -77,7 +77,7 @@ def late_rows_report(events: DataFrame, **kwargs) -> DataFrame:
     """
     streams = F.array(*[F.lit(kpi) if kind is None else F.when(F.col("event_type") == kind, F.lit(kpi))
                         for kpi, kind in KPI_INPUTS.items()])
-    fanned = events.select("*", F.explode(F.filter(streams, lambda s: s.isNotNull())).alias("kpi"))
+    fanned = events.select("*", F.explode(F.array_compact(streams)).alias("kpi"))
     dropped = with_replayed_watermark(fanned, stream_col="kpi", **kwargs).where(F.col("dropped"))
     return (dropped.groupBy("kpi", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("dropped_rows")))
