@@ -11,10 +11,9 @@ takes only the JSON type it is meant to have:
 * a number field takes any JSON number.
 
 The payload is parsed once into a ``VARIANT`` with ``try_parse_json``, which
-rejects duplicate keys at every level. The text is wrapped in ``[`` ``]``
-before parsing so that trailing content after the first value makes the parse
-fail or yields a second array element, either of which marks the payload as
-not exactly one JSON value. The JSON type of a field is read with
+rejects duplicate keys at every level. The text is wrapped in an array after
+which an end mark follows, so that trailing content after the first value is
+detected (see :func:`payload_document`). The JSON type of a field is read with
 ``schema_of_variant``, which reports ``BIGINT`` for integers, ``DECIMAL`` or
 ``DOUBLE`` for other numbers, ``STRING``, ``BOOLEAN``, ``VOID`` for JSON null,
 and ``OBJECT<...>`` / ``ARRAY<...>`` for containers.
@@ -54,17 +53,28 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNotNull() & F.is_valid_utf8(text), text)
 
 
+# A JSON string appended after the payload inside a wrapping array; no real
+# payload ends with it (it starts and ends with a NUL character).
+END_MARK = "\u0000end of payload\u0000"
+END_MARK_JSON = '"\\u0000end of payload\\u0000"'
+
+
 def payload_document(value: Column) -> Column:
     """The payload as a VARIANT, NULL unless it is exactly one JSON value.
 
-    The value may be any JSON type; use :func:`is_object` to require an
-    object.
+    The text is parsed as ``[payload, END_MARK]``. The parser stops after
+    the first complete value and ignores what follows, so the payload is
+    exactly one value only when the second element is the mark itself and
+    there is no third: trailing text, a second value or a stray ``]`` in the
+    payload all move or break the mark. The value may be any JSON type; use
+    :func:`is_object` to require an object.
     """
     text = payload_text(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + END_MARK_JSON + "]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    mark = F.try_variant_get(wrapped, "$[1]", "string")
+    third = F.variant_get(wrapped, "$[2]", "variant")
+    return F.when((mark == F.lit(END_MARK)) & third.isNull(), first)
 
 
 def json_type(v: Column) -> Column:
@@ -131,10 +141,11 @@ def json_amount_cents(v: Column) -> Column:
     """A JSON number rounded half-up to cents from its written decimal value.
 
     Decimal literals keep their written digits in the VARIANT, so ``2.675``
-    rounds to ``2.68``; the result is ``decimal(18,2)``.
+    rounds to ``2.68``; the result is ``decimal(18,2)``, NULL for amounts too
+    large for it (16 or more integer digits) instead of failing the job.
     """
     exact = F.try_variant_get(v, "$", "decimal(38,18)")
-    return F.when(is_json_number(v), F.round(exact, 2).cast("decimal(18,2)"))
+    return F.when(is_json_number(v), F.round(exact, 2).try_cast("decimal(18,2)"))
 
 
 def epoch_seconds(v: Column) -> Column:

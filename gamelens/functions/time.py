@@ -36,3 +36,12 @@ def window_bounds(seconds: Column, width: int = 60) -> tuple[Column, Column]:
     start = window_start_seconds(seconds, width)
     return (F.timestamp_seconds(start).alias("window_start"),
             F.timestamp_seconds(start + F.lit(width)).alias("window_end"))
+
+
+def micros_window_bounds(ts: Column, width: int = 60) -> tuple[Column, Column]:
+    """``window_start`` and ``window_end`` of a timestamp's window, to the microsecond."""
+    micros = F.unix_micros(ts)
+    step = int(width) * 1_000_000
+    start = micros - F.pmod(micros, F.lit(step))
+    return (F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + F.lit(step)).alias("window_end"))

@@ -112,7 +112,7 @@ def _value_checks(rule: Rule, v: Column, t: Column, label: str) -> list[Column]:
         number, gate = F.try_variant_get(v, "$", "bigint"), is_integer
     elif rule.kind == "number":
         checks.append(F.when(v.isNotNull() & ~is_number, _code("type", label)))
-        number, gate = F.try_variant_get(v, "$", "decimal(38,18)"), is_number
+        number, gate = F.try_variant_get(v, "$", "double"), is_number
     if number is not None:
         if rule.minimum is not None:
             checks.append(F.when(gate & (number < F.lit(rule.minimum)), _code("minimum", label)))

@@ -1,9 +1,13 @@
 """Replay of the watermark over the landed log, to measure late drops.
 
 A streaming query sees the log in arrival order, one micro-batch per
-trigger. Its watermark during a batch is the latest event time seen in all
-earlier batches minus the allowed lateness, and a row is dropped when its
-window has already ended at or before that watermark. Running the KPI
+trigger. A row is dropped when its window has already ended at or before the
+watermark used for late rows. That watermark is the one of the previous
+batch: the latest event time seen before that batch, minus the allowed
+lateness. When batches run back to back it therefore trails by one more
+batch; after an idle trigger a batch without data advances it. Either way,
+the cutoff for the batch of trigger interval ``m`` is the latest event time
+of the intervals up to ``m - 2``, minus the lateness. Running the KPI
 streams again to learn what they dropped is costly and not repeatable, so
 this replays the rule as a batch job over the stored log: batches are
 broker-time slices of the trigger interval, which is what a query triggered
@@ -40,15 +44,15 @@ def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, latene
 
     ``events`` are timed input rows with ``broker_ts`` and ``time``. With
     ``stream_col`` each value of that column is replayed as its own stream
-    with its own watermark. ``watermark`` is in epoch seconds and NULL before
-    a stream's first batch has completed.
+    with its own watermark. ``watermark`` is the late-row cutoff in epoch
+    seconds, NULL while no batch two intervals back exists.
     """
     trigger_us = int(trigger_seconds) * 1_000_000
     streams = [stream_col] if stream_col else []
     rows = events.where(F.col("time").isNotNull()).withColumn(
         "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_us)).cast("bigint"))
     per_batch = rows.groupBy(*streams, "batch").agg(F.max("time").alias("_latest"))
-    earlier = Window.partitionBy(*streams).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*streams).orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(*streams, "batch",
                              (F.max("_latest").over(earlier) - F.lit(lateness_seconds)).alias("watermark"))
     # The marks table has one row per stream and trigger interval. Adaptive

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamelens.functions.time import micros_window_bounds
+
 PURCHASE = "in-app-purchase"
 MATCH = "match"
 INIT = "init"
@@ -75,7 +77,7 @@ def purchases_per_window(events: DataFrame, width_seconds: int = 60) -> DataFram
     """
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds))
            .agg(F.count(F.lit(1)).alias("total_purchases"),
-                F.sum("amount").cast("decimal(18,2)").alias("total_revenue")))
+                F.sum("amount").try_cast("decimal(18,2)").alias("total_revenue")))
     return _flatten_window(agg, "total_purchases", "total_revenue")
 
 
@@ -101,7 +103,7 @@ def distinct_users_per_window(events: DataFrame, width_seconds: int = 60, exact:
 def revenue_by_country(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Purchase revenue per window and ``country`` (as given in the rows)."""
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds), "country")
-           .agg(F.sum("amount").cast("decimal(18,2)").alias("country_revenue")))
+           .agg(F.sum("amount").try_cast("decimal(18,2)").alias("country_revenue")))
     return _flatten_window(agg, "country", "country_revenue")
 
 
@@ -146,12 +148,8 @@ def late_arrivals_per_window(events: DataFrame, width_seconds: int = 60,
     """
     timed = events.where(F.col("time").isNotNull())
     broker_seconds = F.floor(F.unix_micros("broker_ts") / F.lit(1_000_000)).cast("bigint")
-    step = int(width_seconds) * 1_000_000
-    micros = F.unix_micros("broker_ts")
-    start = micros - F.pmod(micros, F.lit(step))
     late = F.unix_micros("broker_ts") > (F.col("time") + F.lit(late_after_seconds)) * F.lit(1_000_000)
-    return (timed.select(F.timestamp_micros(start).alias("window_start"),
-                         F.timestamp_micros(start + F.lit(step)).alias("window_end"),
+    return (timed.select(*micros_window_bounds(F.col("broker_ts"), width_seconds),
                          late.alias("late"), (broker_seconds - F.col("time")).alias("delay"))
             .groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -163,7 +161,7 @@ def revenue_by_product(events: DataFrame, width_seconds: int = 86400) -> DataFra
     """Purchase count and revenue per window and product id (refunds subtract)."""
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds), "product_id")
            .agg(F.count(F.lit(1)).alias("purchases"),
-                F.sum("amount").cast("decimal(18,2)").alias("revenue")))
+                F.sum("amount").try_cast("decimal(18,2)").alias("revenue")))
     return _flatten_window(agg, "product_id", "purchases", "revenue")
 
 
@@ -184,19 +182,17 @@ def repeated_payloads_per_window(raw: DataFrame, width_seconds: int = 60) -> Dat
     an earlier message of the log (client retries; they are reported, never
     dropped, since two identical purchases may both be real).
 
-    The first offset of each distinct payload is a partial aggregation keyed
-    by the payload; joining it back is an equi-join on the payload, which
-    adaptive execution splits when one payload is repeated very often.
+    Messages are ordered by (broker time, log partition, offset), which holds
+    across partitions. The first position of each distinct payload is a
+    partial aggregation keyed by the payload; joining it back is an equi-join
+    on the payload, which adaptive execution splits when one payload is
+    repeated very often.
     """
     present = raw.where(F.col("value").isNotNull())
-    first = present.groupBy("value").agg(F.min("msg_offset").alias("_first_offset"))
-    marked = present.join(first, "value", "inner").withColumn(
-        "_repeat", F.col("msg_offset") > F.col("_first_offset"))
-    step = int(width_seconds) * 1_000_000
-    micros = F.unix_micros("broker_ts")
-    start = micros - F.pmod(micros, F.lit(step))
-    return (marked.select(F.timestamp_micros(start).alias("window_start"),
-                          F.timestamp_micros(start + F.lit(step)).alias("window_end"), "_repeat")
+    position = F.struct("broker_ts", "log_partition", "msg_offset")
+    first = present.groupBy("value").agg(F.min(position).alias("_first"))
+    marked = present.join(first, "value", "inner").withColumn("_repeat", position > F.col("_first"))
+    return (marked.select(*micros_window_bounds(F.col("broker_ts"), width_seconds), "_repeat")
             .groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeated_messages")))

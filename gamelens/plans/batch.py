@@ -1,7 +1,9 @@
 """Named batch queries over a data folder.
 
 Each function takes a session and the folder that holds the tables, reads
-what it needs and returns the result as a DataFrame without running it.
+what it needs and returns the result as a DataFrame. Most run nothing until
+the caller acts; the as-of attributions first checkpoint their shared input,
+and lookups count their rows before deciding to broadcast.
 """
 
 from __future__ import annotations

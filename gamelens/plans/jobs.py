@@ -107,6 +107,8 @@ def land_raw_log(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Every message is kept exactly once, bad and repeated payloads included;
     the checkpoint makes a restart continue after the last landed message.
+    Pass the same ``output`` to resume; without one each call starts a new
+    table in a fresh folder.
     """
     run = output or run_folder(spark, "land_raw_log")
     stream = _raw_stream(spark, data_dir).withColumn("broker_date", F.to_date("broker_ts"))
@@ -121,8 +123,10 @@ def decode_events_table(spark: SparkSession, data_dir: str, output: str | None =
     """Decode the raw log once into a typed event table partitioned by event date.
 
     Runs as a checkpointed stream, so a rerun appends only new messages;
-    quarantined messages are written apart. Each micro-batch goes to its own
-    folder, so a retried batch replaces its own output.
+    quarantined messages are written apart. Each micro-batch attempt goes to
+    its own folder and readers take the latest attempt of each batch. Pass the
+    same ``output`` to append to an existing table; without one each call
+    starts a new table in a fresh folder.
     """
     run = output or run_folder(spark, "decode_events_table")
     typed_cols = ["msg_offset", "broker_ts", "event_type", "time", "event_time", "event_date", "user_id",
@@ -159,8 +163,14 @@ def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_event_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        positions: dict[int, int] | None = None) -> DataFrame:
-    """The continuous cleaner over the raw log; returns the enriched log it wrote."""
+    """The continuous cleaner over the raw log; returns the enriched log it wrote.
+
+    With saved ``positions`` (from a backfill) the first start continues after
+    them; partitions without a saved position start at their current end.
+    """
     run = output or run_folder(spark, "clean_event_stream")
+    if positions is not None:
+        positions = raw_log.resume_positions(read_raw_events(spark, data_dir), positions)
     query = cleaner.start_cleaner(_raw_stream(spark, data_dir), f"{run}/enriched", f"{run}/_checkpoint",
                                   trigger=BOUNDED, positions=positions)
     kpis.await_all([query], RUN_TIMEOUT_SECONDS)
@@ -296,9 +306,9 @@ def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str) -
     one folder per batch id, so a retried batch replaces its own output.
     """
     run = run_folder(spark, "attribute_country_from_accounts_stream")
-    accounts = read_player_accounts(spark, data_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        accounts = read_player_accounts(spark, data_dir)
         looked_up = attribution.attribute_country_from_accounts(events.all_events(batch), accounts)
         write_batch_folder(looked_up, f"{run}/out", batch_id)
 

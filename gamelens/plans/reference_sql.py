@@ -271,7 +271,8 @@ FROM matches GROUP BY ALL""",
     "repeated_payloads_per_minute": """
 WITH marked AS (
     SELECT msg_offset, epoch_us(broker_ts) AS broker_us,
-           msg_offset > min(msg_offset) OVER (PARTITION BY value) AS repeat
+           (epoch_us(broker_ts), log_partition, msg_offset)
+             > min((epoch_us(broker_ts), log_partition, msg_offset)) OVER (PARTITION BY value) AS repeat
     FROM raw_events WHERE value IS NOT NULL
 )
 SELECT make_timestamp(broker_us - broker_us % 60000000) AS window_start,

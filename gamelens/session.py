@@ -35,5 +35,5 @@ def build_session(app_name: str = "gamelens", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.session.timeZone", (conf or {}).get("spark.sql.session.timeZone", "UTC"))
     return spark

@@ -34,7 +34,9 @@ def kafka_options(bootstrap_servers: str, topic: str, starting: str | dict[int,
     ``starting`` is ``"earliest"``, ``"latest"`` or saved positions
     ``{partition: last processed offset}``; with saved positions reading
     resumes after each saved offset, and the other ``partitions`` of the
-    topic start at the end of the log (offset ``-1``).
+    topic start at the end of the log (offset ``-1``). Offsets of ``-1`` are
+    for streams only; a batch read starts at ``"earliest"`` and applies
+    :func:`after_positions`.
     """
     if isinstance(starting, dict):
         offsets = {str(p): -1 for p in (partitions or [])}
@@ -110,6 +112,28 @@ def after_positions(log: DataFrame, positions: dict[int, int]) -> DataFrame:
     return log.where(cond)
 
 
+def resume_positions(log: DataFrame, saved: dict[int, int]) -> dict[int, int]:
+    """Start positions for a stream: saved ones, and the current end of the log
+    for partitions without one (a partition is small: one row per partition)."""
+    ends = {int(r["log_partition"]): int(r["msg_offset"]) for r in last_positions(log).collect()}
+    return {**ends, **{int(p): int(o) for p, o in saved.items()}}
+
+
+def resume_from(log: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Messages after ``positions``; partitions not named (new ones) are read in full.
+
+    Unlike :func:`after_positions` this suits a stream: messages that arrive
+    later in any partition keep flowing.
+    """
+    if not positions:
+        return log
+    named = F.col("log_partition").isin(*[int(p) for p in positions])
+    cond = ~named
+    for partition, offset in positions.items():
+        cond = cond | ((F.col("log_partition") == F.lit(int(partition))) & (F.col("msg_offset") > F.lit(int(offset))))
+    return log.where(cond)
+
+
 def last_positions(log: DataFrame) -> DataFrame:
     """The last offset per log partition: ``log_partition, msg_offset``."""
     return log.groupBy("log_partition").agg(F.max("msg_offset").alias("msg_offset"))

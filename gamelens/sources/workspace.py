@@ -20,12 +20,10 @@ def shared_root(spark: SparkSession) -> str:
     The same folder backs ``DataFrame.checkpoint``, so it is also registered
     as the context's checkpoint folder when only the setting names it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="gamelens-")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root or tempfile.mkdtemp(prefix="gamelens-"))
+    return (root or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamelens.operators import quarantine
 from gamelens.operators.decode import DOC, decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns, cleaned_event_json
-from gamelens.sources.raw_log import after_positions, write_kafka
+from gamelens.sources.raw_log import resume_from, write_kafka
 
 ENRICHED_SCHEMA = (
     "msg_offset bigint, log_partition int, broker_ts timestamp, value binary, reject_reason string, "
@@ -43,10 +43,13 @@ def start_cleaner(raw_stream: DataFrame, enriched_path: str, checkpoint: str,
                   mapping: dict[str, str] | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start the cleaning query; ``positions`` sets where a first start begins.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
-    minute). A restart with the same checkpoint continues where it stopped.
+    ``positions`` maps log partitions to the last offset already cleaned (see
+    :func:`gamelens.sources.raw_log.resume_positions`); partitions it does not
+    name are read in full. ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (default: every minute). A restart with the
+    same checkpoint continues where it stopped.
     """
-    source = after_positions(raw_stream, positions) if positions is not None else raw_stream
+    source = resume_from(raw_stream, positions) if positions is not None else raw_stream
     writer = (clean_log(source, mapping).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append")
               .trigger(**(trigger or {"processingTime": "1 minute"})))

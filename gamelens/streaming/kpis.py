@@ -98,14 +98,23 @@ def start_kpi_streams(events: DataFrame, output_root: str, checkpoint_root: str,
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait for bounded queries (``availableNow``) to finish; raise on failure."""
-    for q in queries:
-        q.awaitTermination(timeout_seconds)
-        if q.exception() is not None:
-            raise RuntimeError(f"query {q.name} failed: {q.exception()}")
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"query {q.name} did not finish")
+    """Wait for bounded queries (``availableNow``) to finish.
+
+    If one fails or does not finish in time, every query is stopped before
+    the error is raised.
+    """
+    try:
+        for q in queries:
+            q.awaitTermination(timeout_seconds)
+            if q.isActive:
+                raise TimeoutError(f"query {q.name} did not finish")
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    failed = [q for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")
 
 
 def kpi_result(spark: SparkSession, output_root: str, name: str) -> DataFrame:

@@ -30,6 +30,10 @@ QUARANTINED = [
     (b'{"a":1} trailing', "malformed_json"),
     (b'{"a":1}{"b":2}', "malformed_json"),
     (b'{"a":1},{"b":2}', "malformed_json"),
+    (b'{"a":1}]', "malformed_json"),
+    (b'{"a":1}],[2', "malformed_json"),
+    (b'{"a":1}] trailing [0', "malformed_json"),
+    (b' {"a":1}\n', None),
     (b'', "malformed_json"),
     (b'   ', "malformed_json"),
     (None, "malformed_json"),
@@ -67,7 +71,7 @@ def test_bad_messages_get_their_reason(cleaned):
     for j, (payload, reason) in enumerate(QUARANTINED):
         offset = len(FORWARDED) + j
         assert reasons.get(offset) == reason, payload
-        assert offset not in events
+        assert (offset in events) == (reason is None)
 
 
 def test_cleaning_twice_equals_once(spark):

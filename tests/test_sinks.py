@@ -41,3 +41,14 @@ def test_kafka_options_resume_after_saved_offsets():
     assert log.kafka_options("broker:9092", "events-raw", "latest")["startingOffsets"] == "latest"
     unsaved = log.kafka_options("broker:9092", "events-raw", {1: 4}, partitions=[0, 1])
     assert unsaved["startingOffsets"] == '{"events-raw": {"0": -1, "1": 5}}'
+
+
+def test_stream_resume_keeps_partitions_without_a_saved_position(spark):
+    part0 = raw_log(spark, ['{}'] * 4, partition=0)
+    part1 = raw_log(spark, ['{}'] * 2, partition=1, start_offset=100)
+    both = part0.unionByName(part1)
+    kept = {(r["log_partition"], r["msg_offset"]) for r in log.resume_from(both, {0: 1}).collect()}
+    assert kept == {(0, 2), (0, 3), (1, 100), (1, 101)}
+    start = log.resume_positions(both, {0: 1})
+    assert start == {0: 1, 1: 101}
+    assert log.resume_from(both, start).count() == 2

@@ -46,16 +46,28 @@ def test_late_rows_are_dropped_once_the_watermark_passes_their_window(spark, scr
     assert final == {(_window(0), 3), (_window(60), 2), (_window(120), 1), (_window(360), 1)}
 
 
-def test_watermark_replay_names_the_dropped_row(spark):
+def _replayed_drops(spark, minutes):
     payloads, brokers = [], []
-    for step, times in enumerate(STEPS):
+    for minute, times in zip(minutes, STEPS):
         for t in times:
             payloads.append(_match(t))
-            brokers.append(1_000_000 + 60 * step)
+            brokers.append(1_000_020 + 60 * minute)
     raw = raw_log(spark, payloads, broker_seconds=brokers)
     report = lateness.late_rows_report(events.forwarded_events(raw)).collect()
-    dropped = {(r["kpi"], r["window_start"]): r["dropped_rows"] for r in report}
-    assert dropped == {("matches_by_country", _window(0)): 1, ("distinct_users_per_minute", _window(0)): 1}
+    return {(r["kpi"], r["window_start"]): r["dropped_rows"] for r in report}
+
+
+def test_watermark_replay_keeps_the_late_row_in_back_to_back_batches(spark):
+    # One batch per minute with data every minute: the late-row cutoff trails
+    # by a batch, so time 30 still finds its window open, as the stream does.
+    assert _replayed_drops(spark, [0, 1, 2, 3]) == {}
+
+
+def test_watermark_replay_drops_the_late_row_after_an_idle_minute(spark):
+    # An idle trigger before the late rows lets a batch without data advance
+    # the watermark to 90, so time 30 (window end 60) is dropped.
+    assert _replayed_drops(spark, [0, 1, 3, 4]) == {("matches_by_country", _window(0)): 1,
+                                                     ("distinct_users_per_minute", _window(0)): 1}
 
 
 def test_cleaner_restart_loses_and_repeats_nothing(spark, scratch):
