@@ -25,6 +25,10 @@ CASES = [
      ["additional:country", "type:purchase_value"]),
     ('{"event-type":"in-app-purchase","time":1,"purchase_value":-1,"user-id":"u"}',
      ["minimum:purchase_value", "required:product-id"]),
+    ('{"event-type":"in-app-purchase","time":1,"purchase_value":-1e25,"user-id":"u","product-id":"p"}',
+     ["minimum:purchase_value"]),
+    ('{"event-type":"in-app-purchase","time":1,"purchase_value":-123456789012345678901,"user-id":"u",'
+     '"product-id":"p"}', ["minimum:purchase_value"]),
     ("{" + MATCH_OK + "}", []),
     ("{" + MATCH_OK.replace('"game-tier":5', '"game-tier":4') + "}", ["minimum:game-tier"]),
     ("{" + MATCH_OK.replace('"user-a":"a"', '"user-a":1') + "}", ["type:user-a"]),

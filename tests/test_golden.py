@@ -92,3 +92,10 @@ def test_contract_validation(raw):
     tolerated = {r["msg_offset"]: r["violations"]
                  for r in contracts.validate_raw_events(raw, tolerated=("country",)).collect()}
     assert {o for o, v in tolerated.items() if not v} == {1, 2, 3, 4, 5, 6, 7, 8, 9, 11}
+
+
+def test_huge_amounts_do_not_fail_the_job(spark):
+    huge = raw_log(spark, ['{"event-type":"in-app-purchase","time":60,"purchase_value":100000000000000000}',
+                           '{"event-type":"in-app-purchase","time":61,"purchase_value":1.25}'])
+    got = [tuple(r) for r in metrics.purchases_per_window(events.forwarded_events(huge)).collect()]
+    assert got == [(dt.datetime(1970, 1, 1, 0, 1), dt.datetime(1970, 1, 1, 0, 2), 2, Decimal("1.25"))]
