@@ -21,6 +21,9 @@ and ``OBJECT<...>`` / ``ARRAY<...>`` for containers.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,28 +56,25 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNotNull() & F.is_valid_utf8(text), text)
 
 
-# A JSON string appended after the payload inside a wrapping array; no real
-# payload ends with it (it starts and ends with a NUL character).
-END_MARK = "\u0000end of payload\u0000"
-END_MARK_JSON = '"\\u0000end of payload\\u0000"'
-
-
 def payload_document(value: Column) -> Column:
     """The payload as a VARIANT, NULL unless it is exactly one JSON value.
 
-    The text is parsed as ``[payload, END_MARK]``. The parser stops after
-    the first complete value and ignores what follows, so the payload is
-    exactly one value only when the second element is the mark itself and
-    there is no third: trailing text, a second value or a stray ``]`` in the
-    payload all move or break the mark. The value may be any JSON type; use
-    :func:`is_object` to require an object.
+    The text is parsed as ``[payload, mark]`` where ``mark`` is a string
+    drawn at random when the plan is built. The parser stops after the first
+    complete value and ignores what follows, so the payload is exactly one
+    value only when the second element is the mark and there is no third:
+    trailing text, a second value or a stray ``]`` in the payload all move or
+    break the mark, and no client can know the mark in advance to forge it.
+    The value may be any JSON type; use :func:`is_object` to require an
+    object.
     """
+    mark = f"end of payload {uuid.uuid4().hex}"
     text = payload_text(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + END_MARK_JSON + "]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + json.dumps(mark) + "]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
-    mark = F.try_variant_get(wrapped, "$[1]", "string")
+    second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.variant_get(wrapped, "$[2]", "variant")
-    return F.when((mark == F.lit(END_MARK)) & third.isNull(), first)
+    return F.when((second == F.lit(mark)) & third.isNull(), first)
 
 
 def json_type(v: Column) -> Column:
@@ -141,10 +141,16 @@ def json_amount_cents(v: Column) -> Column:
     """A JSON number rounded half-up to cents from its written decimal value.
 
     Decimal literals keep their written digits in the VARIANT, so ``2.675``
-    rounds to ``2.68``; the result is ``decimal(18,2)``, NULL for amounts too
-    large for it (16 or more integer digits) instead of failing the job.
+    rounds to ``2.68``. Digits past the 18th decimal are cut off before the
+    rounding, which cannot move a value across a half-cent boundary, so the
+    result equals rounding the full written value. The result is
+    ``decimal(18,2)``, NULL for amounts of 17 or more integer digits instead
+    of failing the job.
     """
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    t = json_type(v)
+    plain = F.regexp_extract(F.variant_get(v, "$", "string"), r"^(-?[0-9]+(\.[0-9]{0,18})?)", 1)
+    exact = F.when(t.startswith("DECIMAL"), plain.try_cast("decimal(38,18)")) \
+        .otherwise(F.try_variant_get(v, "$", "decimal(38,18)"))
     return F.when(is_json_number(v), F.round(exact, 2).try_cast("decimal(18,2)"))
 
 

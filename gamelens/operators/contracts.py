@@ -20,6 +20,7 @@ before cleaning, and works on batch and streaming frames alike.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column, DataFrame
@@ -105,19 +106,23 @@ def _value_checks(rule: Rule, v: Column, t: Column, label: str) -> list[Column]:
             checks.append(F.when(is_string & (text_len < rule.min_length), _code("minLength", label)))
         if rule.max_length is not None:
             checks.append(F.when(is_string & (text_len > rule.max_length), _code("maxLength", label)))
-    number = None
+    exact = approx = gate = None
     if rule.kind in ("integer", "id"):
         if rule.kind == "integer":
             checks.append(F.when(v.isNotNull() & ~is_integer, _code("type", label)))
-        number, gate = F.try_variant_get(v, "$", "bigint"), is_integer
+        exact = approx = F.try_variant_get(v, "$", "bigint")
+        gate = is_integer
     elif rule.kind == "number":
         checks.append(F.when(v.isNotNull() & ~is_number, _code("type", label)))
-        number, gate = F.try_variant_get(v, "$", "double"), is_number
-    if number is not None:
-        if rule.minimum is not None:
-            checks.append(F.when(gate & (number < F.lit(rule.minimum)), _code("minimum", label)))
-        if rule.maximum is not None:
-            checks.append(F.when(gate & (number > F.lit(rule.maximum)), _code("maximum", label)))
+        # Compared exactly as a decimal where the value fits, as a double beyond.
+        exact = F.try_variant_get(v, "$", "decimal(38,18)")
+        approx = F.try_variant_get(v, "$", "double")
+        gate = is_number
+    if exact is not None:
+        for bound, code, op in ((rule.minimum, "minimum", operator.lt), (rule.maximum, "maximum", operator.gt)):
+            if bound is not None:
+                outside = F.when(exact.isNotNull(), op(exact, F.lit(bound))).otherwise(op(approx, F.lit(bound)))
+                checks.append(F.when(gate & outside, _code(code, label)))
     if rule.kind == "object":
         checks.append(F.when(v.isNotNull() & ~t.startswith("OBJECT"), _code("type", label)))
     return checks

@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions.time import window_start_seconds
 from gamelens.operators.metrics import MATCH, PURCHASE
 
 # Which events drive each KPI stream's watermark and windows.
@@ -58,7 +59,7 @@ def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, latene
     # The marks table has one row per stream and trigger interval. Adaptive
     # execution measures it after its shuffle and broadcasts it only when it
     # is under the broadcast threshold; otherwise the join stays a shuffle join.
-    start = F.col("time") - F.pmod(F.col("time"), F.lit(width_seconds))
+    start = window_start_seconds(F.col("time"), width_seconds)
     return (rows.join(marks, [*streams, "batch"], "left")
             .withColumn("window_start", F.timestamp_seconds(start))
             .withColumn("window_end", F.timestamp_seconds(start + F.lit(width_seconds)))

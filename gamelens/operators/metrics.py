@@ -73,7 +73,8 @@ def daily_report_head(report: DataFrame, n: int = 50) -> DataFrame:
 def purchases_per_window(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Purchase count and revenue per window of purchases with a valid time.
 
-    ``total_revenue`` is NULL when every amount in the window is NULL.
+    ``total_revenue`` is NULL when every amount in the window is NULL (or,
+    beyond any real traffic, when the total does not fit ``decimal(18,2)``).
     """
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds))
            .agg(F.count(F.lit(1)).alias("total_purchases"),

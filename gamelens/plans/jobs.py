@@ -111,7 +111,8 @@ def land_raw_log(spark: SparkSession, data_dir: str, output: str | None = None)
     table in a fresh folder.
     """
     run = output or run_folder(spark, "land_raw_log")
-    stream = _raw_stream(spark, data_dir).withColumn("broker_date", F.to_date("broker_ts"))
+    broker_day = F.floor(F.unix_micros("broker_ts") / F.lit(86_400_000_000)).cast("int")
+    stream = _raw_stream(spark, data_dir).withColumn("broker_date", F.date_from_unix_date(broker_day))
     query = (stream.writeStream.format("parquet").partitionBy("broker_date")
              .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED)
              .start(f"{run}/table"))
@@ -165,12 +166,12 @@ def clean_event_stream(spark: SparkSession, data_dir: str, output: str | None =
                        positions: dict[int, int] | None = None) -> DataFrame:
     """The continuous cleaner over the raw log; returns the enriched log it wrote.
 
-    With saved ``positions`` (from a backfill) the first start continues after
-    them; partitions without a saved position start at their current end.
+    With saved ``positions`` (from a backfill) the stream continues after
+    them. A partition without a saved position had nothing to backfill, so
+    it is read in full. Restarts with the same ``output`` resume from the
+    checkpoint.
     """
     run = output or run_folder(spark, "clean_event_stream")
-    if positions is not None:
-        positions = raw_log.resume_positions(read_raw_events(spark, data_dir), positions)
     query = cleaner.start_cleaner(_raw_stream(spark, data_dir), f"{run}/enriched", f"{run}/_checkpoint",
                                   trigger=BOUNDED, positions=positions)
     kpis.await_all([query], RUN_TIMEOUT_SECONDS)

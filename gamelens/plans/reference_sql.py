@@ -58,8 +58,11 @@ WITH src AS (
         {_f(_STR, 'country')} AS country,
         {_f(_STR, 'platform')} AS platform,
         CASE WHEN {_f(_NUM, 'purchase_value')} THEN CAST(doc->>'$.purchase_value' AS DOUBLE) END AS purchase_value,
-        CASE WHEN {_f(_NUM, 'purchase_value')}
-             THEN CAST(round(CAST(doc->>'$.purchase_value' AS DECIMAL(38, 18)), 2) AS DECIMAL(18, 2)) END AS amount,
+        CASE WHEN {_f(_NUM, 'purchase_value')} THEN TRY_CAST(round(CASE
+             WHEN (doc->>'$.purchase_value') SIMILAR TO '.*[eE].*'
+             THEN TRY_CAST(doc->>'$.purchase_value' AS DECIMAL(38, 18))
+             ELSE TRY_CAST(regexp_extract(doc->>'$.purchase_value', '^(-?[0-9]+([.][0-9]{{0,18}})?)', 1)
+                           AS DECIMAL(38, 18)) END, 2) AS DECIMAL(18, 2)) END AS amount,
         {_f(_STR, 'product-id')} AS product_id,
         {_f(_ID, 'user-a')} AS user_a,
         {_f(_ID, 'user-b')} AS user_b
@@ -83,8 +86,8 @@ WITH src AS (
 
 def _windowed_purchases(width: int, by_country: bool, source: str) -> str:
     key = ", country" if by_country else ""
-    agg = ("CAST(sum(amount) AS DECIMAL(18, 2)) AS country_revenue" if by_country else
-           "count(*) AS total_purchases, CAST(sum(amount) AS DECIMAL(18, 2)) AS total_revenue")
+    agg = ("TRY_CAST(sum(amount) AS DECIMAL(18, 2)) AS country_revenue" if by_country else
+           "count(*) AS total_purchases, TRY_CAST(sum(amount) AS DECIMAL(18, 2)) AS total_revenue")
     return f"""
 SELECT make_timestamp((time - time % {width}) * 1000000) AS window_start,
        make_timestamp((time - time % {width} + {width}) * 1000000) AS window_end{key}, {agg}
@@ -194,17 +197,17 @@ FROM player_accounts GROUP BY player_id""",
 SELECT user_id, max(time) AS last_launch,
        arg_max_null(country, (time, msg_offset)) AS country, arg_max_null(platform, (time, msg_offset)) AS platform
 FROM events WHERE event_type = 'init' AND time IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id""",
-    "attribute_country": ATTRIBUTION.format(source="events") + """
+    "attribute_country": ATTRIBUTION.replace("{source}", "events") + """
 SELECT msg_offset, event_type, player_id, time, country FROM attributed""",
-    "unattributed_events": ATTRIBUTION.format(source="events") + """
+    "unattributed_events": ATTRIBUTION.replace("{source}", "events") + """
 SELECT event_type, count(*) AS events, count(*) FILTER (WHERE NOT has_launch) AS events_without_init
 FROM attributed GROUP BY event_type""",
-    "revenue_by_country_attributed": ATTRIBUTION.format(source="forwarded") + """
+    "revenue_by_country_attributed": ATTRIBUTION.replace("{source}", "forwarded") + """
 , named AS (
     SELECT a.* REPLACE (coalesce(n.name, a.country) AS country)
     FROM attributed a LEFT JOIN country_names n ON a.country = n.code
 )""" + _windowed_purchases(60, True, "named"),
-    "matches_by_country_attributed": ATTRIBUTION.format(source="forwarded") + """
+    "matches_by_country_attributed": ATTRIBUTION.replace("{source}", "forwarded") + """
 SELECT make_timestamp((a.time - a.time % 60) * 1000000) AS window_start,
        make_timestamp((a.time - a.time % 60 + 60) * 1000000) AS window_end,
        coalesce(n.name, a.country) AS country, count(*) AS total_matches
@@ -242,7 +245,7 @@ REFERENCE_SQL.update({
     "revenue_by_product_per_day": DECODED_EVENTS + """
 SELECT make_timestamp((time - time % 86400) * 1000000) AS window_start,
        make_timestamp((time - time % 86400 + 86400) * 1000000) AS window_end, product_id,
-       count(*) AS purchases, CAST(sum(amount) AS DECIMAL(18, 2)) AS revenue
+       count(*) AS purchases, TRY_CAST(sum(amount) AS DECIMAL(18, 2)) AS revenue
 FROM forwarded WHERE event_type = 'in-app-purchase' AND time IS NOT NULL GROUP BY ALL""",
     "daily_active_players_all_roles": DECODED_EVENTS + """
 , ids AS (

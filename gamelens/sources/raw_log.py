@@ -112,13 +112,6 @@ def after_positions(log: DataFrame, positions: dict[int, int]) -> DataFrame:
     return log.where(cond)
 
 
-def resume_positions(log: DataFrame, saved: dict[int, int]) -> dict[int, int]:
-    """Start positions for a stream: saved ones, and the current end of the log
-    for partitions without one (a partition is small: one row per partition)."""
-    ends = {int(r["log_partition"]): int(r["msg_offset"]) for r in last_positions(log).collect()}
-    return {**ends, **{int(p): int(o) for p, o in saved.items()}}
-
-
 def resume_from(log: DataFrame, positions: dict[int, int]) -> DataFrame:
     """Messages after ``positions``; partitions not named (new ones) are read in full.
 

@@ -43,9 +43,9 @@ def start_cleaner(raw_stream: DataFrame, enriched_path: str, checkpoint: str,
                   mapping: dict[str, str] | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start the cleaning query; ``positions`` sets where a first start begins.
 
-    ``positions`` maps log partitions to the last offset already cleaned (see
-    :func:`gamelens.sources.raw_log.resume_positions`); partitions it does not
-    name are read in full. ``trigger`` is passed to
+    ``positions`` maps log partitions to the last offset already cleaned (for
+    example a backfill's saved positions); partitions it does not name are
+    read in full. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: every minute). A restart with the
     same checkpoint continues where it stopped.
     """

@@ -25,6 +25,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.operators import metrics
@@ -98,23 +99,31 @@ def start_kpi_streams(events: DataFrame, output_root: str, checkpoint_root: str,
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait for bounded queries (``availableNow``) to finish.
+    """Wait for bounded queries (``availableNow``) to finish, within one overall timeout.
 
-    If one fails or does not finish in time, every query is stopped before
-    the error is raised.
+    If any query fails or does not finish in time, every query is stopped
+    and a ``RuntimeError`` names the first failure (or a ``TimeoutError`` the
+    first unfinished query).
     """
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    failures: list[str] = []
     try:
         for q in queries:
-            q.awaitTermination(timeout_seconds)
-            if q.isActive:
-                raise TimeoutError(f"query {q.name} did not finish")
+            remaining = None if deadline is None else max(0.0, deadline - time.monotonic())
+            try:
+                q.awaitTermination(remaining)
+            except StreamingQueryException as exc:
+                failures.append(f"query {q.name} failed: {exc}")
+                break
     finally:
+        unfinished = [q.name for q in queries if q.isActive]
         for q in queries:
             if q.isActive:
                 q.stop()
-    failed = [q for q in queries if q.exception() is not None]
-    if failed:
-        raise RuntimeError(f"query {failed[0].name} failed: {failed[0].exception()}")
+    if failures:
+        raise RuntimeError(failures[0])
+    if unfinished:
+        raise TimeoutError(f"query {unfinished[0]} did not finish")
 
 
 def kpi_result(spark: SparkSession, output_root: str, name: str) -> DataFrame:

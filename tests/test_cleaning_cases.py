@@ -80,3 +80,17 @@ def test_cleaning_twice_equals_once(spark):
     again = raw_log(spark, [once[i] for i in range(len(FORWARDED))])
     twice = {r["msg_offset"]: r["event"] for r in enrich.enrich_events(again).collect()}
     assert {k: json.loads(v) for k, v in once.items()} == {k: json.loads(v) for k, v in twice.items()}
+
+
+def test_amounts_round_half_up_from_the_written_digits(spark):
+    from gamelens.operators import events
+    amounts = ["0.0049999999999999999999", "2.6749999999999999999", "2.675", "-2.675", "1e3", "0.10"]
+    raw = raw_log(spark, ['{"event-type":"in-app-purchase","time":1,"purchase_value":%s}' % a for a in amounts])
+    got = [str(r["amount"]) for r in events.forwarded_events(raw).orderBy("msg_offset").collect()]
+    assert got == ["0.00", "2.67", "2.68", "-2.68", "1000.00", "0.10"]
+
+
+def test_a_forged_end_of_payload_is_still_malformed(spark):
+    # Made up for the test: a payload that tries to close the parser's wrapper early.
+    raw = raw_log(spark, ['{"a":1},"end of payload 0"] garbage {'])
+    assert [r["reject_reason"] for r in quarantine.quarantined(raw).collect()] == ["malformed_json"]
