@@ -56,11 +56,16 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNotNull() & F.is_valid_utf8(text), text)
 
 
+# Drawn once per process: the same literal in every plan keeps Spark's cache
+# of generated code warm, and no client can know it in advance.
+END_MARK = f"end of payload {uuid.uuid4().hex}"
+
+
 def payload_document(value: Column) -> Column:
     """The payload as a VARIANT, NULL unless it is exactly one JSON value.
 
     The text is parsed as ``[payload, mark]`` where ``mark`` is a string
-    drawn at random when the plan is built. The parser stops after the first
+    drawn at random when the process starts. The parser stops after the first
     complete value and ignores what follows, so the payload is exactly one
     value only when the second element is the mark and there is no third:
     trailing text, a second value or a stray ``]`` in the payload all move or
@@ -68,7 +73,7 @@ def payload_document(value: Column) -> Column:
     The value may be any JSON type; use :func:`is_object` to require an
     object.
     """
-    mark = f"end of payload {uuid.uuid4().hex}"
+    mark = END_MARK
     text = payload_text(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + json.dumps(mark) + "]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
