@@ -17,9 +17,8 @@ Work is keyed by batch: the per-batch latest event time is a partial
 aggregation, the running maximum runs over one row per stream and batch,
 and the watermark table (one row per stream and batch, bounded by the span of
 the log, not its volume) is joined back to the events. The marks are
-aggregated from the same rows they are joined to, so the input is read twice;
-run this over the decoded event table rather than the raw log when the log
-is large.
+aggregated from the same rows they are joined to; those narrow rows are
+checkpointed first, so the log is parsed once.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions.time import window_start_seconds
 from gamelens.operators.metrics import MATCH, PURCHASE
+from gamelens.sources.workspace import shared_root
 
 # Which events drive each KPI stream's watermark and windows.
 KPI_INPUTS = {
@@ -41,7 +41,7 @@ KPI_INPUTS = {
 
 def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, lateness_seconds: int = 60,
                             width_seconds: int = 60, stream_col: str | None = None) -> DataFrame:
-    """Add ``batch``, ``watermark``, ``window_start``, ``window_end`` and ``dropped``.
+    """Timed rows with ``batch``, ``watermark``, ``window_start``, ``window_end`` and ``dropped``.
 
     ``events`` are timed input rows with ``broker_ts`` and ``time``. With
     ``stream_col`` each value of that column is replayed as its own stream
@@ -50,8 +50,14 @@ def with_replayed_watermark(events: DataFrame, trigger_seconds: int = 60, latene
     """
     trigger_us = int(trigger_seconds) * 1_000_000
     streams = [stream_col] if stream_col else []
-    rows = events.where(F.col("time").isNotNull()).withColumn(
-        "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_us)).cast("bigint"))
+    rows = events.where(F.col("time").isNotNull()).select(
+        *streams, "time", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_us)).cast("bigint").alias("batch"))
+    # The rows feed both the per-batch marks and the join back to them; a
+    # reliable checkpoint of these narrow rows keeps the log from being
+    # parsed twice.
+    if not rows.isStreaming:
+        shared_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     per_batch = rows.groupBy(*streams, "batch").agg(F.max("time").alias("_latest"))
     earlier = Window.partitionBy(*streams).orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(*streams, "batch",
