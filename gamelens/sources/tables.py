@@ -39,9 +39,13 @@ def spread_scan(df: DataFrame, key: str = "msg_offset") -> DataFrame:
     """
     if df.isStreaming:
         return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
