@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,7 +27,7 @@ from gamelens.llm.token_counts import text_blocks
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 INDEXED_CHARS = 400_000
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 600_000
 LONGEST_INDEXED = 64
 
 
@@ -40,10 +40,12 @@ class PieceModel:
     first_byte: int
     alphabet: dict[str, int] = field(init=False)
     longest: int = field(init=False)
+    chunks: re.Pattern[str] = field(init=False)
 
     def __post_init__(self) -> None:
         self.alphabet = {c: i + 1 for i, c in enumerate(sorted(set("".join(self.ids))))}
         self.longest = max(map(len, self.ids))
+        self.chunks = chunk_pattern(self.ids)
 
 
 def load_pieces(path: str) -> PieceModel:
@@ -64,61 +66,88 @@ def load_pieces(path: str) -> PieceModel:
     return PieceModel({p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}, texts, ranks, first)
 
 
-# No piece holds a space after another character, or a line end: chunks that
-# start at a run of spaces and end before the next one encode independently.
-CHUNKS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+def chunk_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """A pattern that cuts a text where no piece of the vocabulary can lie.
+
+    No piece holds a space after another character, or a line end. Most pieces
+    hold either letters or other characters; letters that some piece joins to
+    another kind count as other characters.
+    """
+    pairs = {(a, b) for piece in pieces for a, b in zip(piece, piece[1:])}
+    if any(b == SPACE != a or "\n" in (a, b) for a, b in pairs):
+        raise ValueError("pieces with inner spaces or line ends are not supported")
+    letter = re.compile(r"[^\W\d_]")
+    mixed: set[str] = set()
+    while True:
+        is_letter = lambda c: c not in mixed and bool(letter.match(c))
+        found = {c for a, b in pairs if a != SPACE and is_letter(a) != is_letter(b) for c in (a, b) if is_letter(c)}
+        if not found:
+            break
+        mixed |= found
+    letters = rf"[^\W\d_{re.escape(''.join(sorted(mixed)))}]"
+    others = rf"(?:(?!{letters})[^{SPACE}\n])"
+    return re.compile(rf"\n|{SPACE}*{letters}+|{SPACE}*{others}+|{SPACE}+")
 
 
 class PieceEncoder:
-    """Encodes texts; remembers recent chunks up to a fixed number."""
+    """Encodes texts; remembers recent chunks up to a fixed number.
+
+    The piece ids of a chunk are kept as the bytes of 32-bit integers, so that
+    a text's ids are one joined string.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
-        self.known: dict[str, list[int]] = {}
-        self.code_points = np.zeros(0x110000, np.uint16)
+        self.known: dict[str, bytes] = {}
+        self.numbers = np.zeros(0x110000, np.uint16)
         for character, number in model.alphabet.items():
-            self.code_points[ord(character)] = number
+            self.numbers[ord(character)] = number
         pieces = list(model.ids)
         self.piece_ids = np.fromiter(model.ids.values(), np.int32, len(pieces))
         self.piece_sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
-        self.low = self._keys([[model.alphabet[c] for c in p] for p in pieces], 0)
-        self.high = self._keys([[model.alphabet[c] for c in p] for p in pieces], 0xFFFF)
+        self.sizes_by_id = np.zeros(len(model.texts), np.int32)
+        self.sizes_by_id[self.piece_ids] = self.piece_sizes
+        self.spelled = np.zeros((len(pieces), model.longest), np.uint16)
+        for row, piece in enumerate(pieces):
+            self.spelled[row, :len(piece)] = [model.alphabet[c] for c in piece]
         self.single = np.full(len(model.alphabet) + 1, -1, np.int32)
         for character, number in model.alphabet.items():
             self.single[number] = model.ids.get(character, -1)
 
-    def _keys(self, rows: list[list[int]], filler: int) -> np.ndarray:
-        """Character numbers as big-endian byte strings, which compare alike."""
-        width = self.model.longest
-        padded = np.full((len(rows), width), filler, ">u2")
-        for row, numbers in enumerate(rows):
-            padded[row, :len(numbers)] = numbers
-        return padded.view(f"S{2 * width}").ravel()
-
     def edges(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All places where a piece of two or more characters fits, by position."""
-        width = self.model.longest
-        padded = np.concatenate([numbers, np.zeros(width, numbers.dtype)]).astype(">u2")
-        keys = np.lib.stride_tricks.sliding_window_view(padded, width)[:len(numbers)].copy()
-        keys = keys.view(f"S{2 * width}").ravel()
-        suffixes = np.argsort(keys)
-        keys = keys[suffixes]
-        begin = np.searchsorted(keys, self.low, "left")
-        count = np.searchsorted(keys, self.high, "right") - begin
-        count[self.piece_sizes < 2] = 0
+        """All places where a piece of two or more characters fits, by position.
+
+        Suffixes are compared as byte strings as long as the longest piece. A
+        block with few different characters numbers them in one byte each.
+        """
+        present = np.zeros(len(self.single), bool)
+        present[numbers] = present[0] = True
+        unit = ">u1" if present.sum() < 255 else ">u2"
+        short = np.cumsum(present) - 1 if unit == ">u1" else np.arange(len(present))
+        usable = np.flatnonzero(present[self.spelled].all(axis=1) & (self.piece_sizes > 1))
+        width = -(-self.model.longest // 8) * 8
+        text = np.concatenate([short[numbers], np.zeros(width, np.int64)]).astype(unit)
+        keys = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, width)[:len(numbers)])
+        suffixes = np.lexsort(keys.view(">u8").astype(np.uint64).T[::-1])
+        as_bytes = f"S{width * text.itemsize}"
+        ordered = keys.view(as_bytes).ravel()[suffixes]
+        low = np.zeros((len(usable), width), unit)
+        low[:, :self.model.longest] = short[self.spelled[usable]]
+        high = np.where(np.arange(width) < self.piece_sizes[usable][:, None], low, np.iinfo(unit).max).astype(unit)
+        begin = np.searchsorted(ordered, low.view(as_bytes).ravel(), "left")
+        count = np.searchsorted(ordered, high.view(as_bytes).ravel(), "right") - begin
         which = np.repeat(np.arange(len(count)), count)
-        at = np.arange(len(which)) - (np.cumsum(count) - count)[which] + begin[which]
-        starts = suffixes[at]
-        order = np.argsort(starts)
-        which = which[order]
-        return starts[order], starts[order] + self.piece_sizes[which], self.piece_ids[which]
+        starts = suffixes[np.arange(len(which)) - (np.cumsum(count) - count)[which] + begin[which]]
+        placed = np.sort(starts << 32 | usable[which])
+        starts, which = placed >> 32, placed & 0xFFFFFFFF
+        return starts, starts + self.piece_sizes[which], self.piece_ids[which]
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """Piece ids of each chunk, all chunks relaxed together."""
         # A gap between chunks keeps every piece inside one of them.
         joined = "\n".join(chunks) + "\n"
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-        numbers = self.code_points[points]
+        numbers = self.numbers[points]
         sizes = np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1
         chunk_of = np.repeat(np.arange(len(chunks)), sizes)
         starts, ends, ids = self.edges(numbers)
@@ -149,15 +178,8 @@ class PieceEncoder:
             starts, ends, ids = starts[live], ends[live], ids[live]
         return self._collect(points, piece, boundary, chunk_of, len(chunks))
 
-    @property
-    def sizes_by_id(self) -> np.ndarray:
-        if not hasattr(self, "_sizes"):
-            self._sizes = np.zeros(len(self.model.texts), np.int32)
-            self._sizes[self.piece_ids] = self.piece_sizes
-        return self._sizes
-
     def _collect(self, points: np.ndarray, piece: np.ndarray, boundary: np.ndarray,
-                 chunk_of: np.ndarray, chunks: int) -> list[list[int]]:
+                 chunk_of: np.ndarray, chunks: int) -> list[bytes]:
         """The ids at the remaining boundaries; unknown characters as bytes."""
         gap = np.r_[chunk_of[1:] != chunk_of[:-1], True]
         at = np.flatnonzero(boundary[:-1] & ~gap)
@@ -166,8 +188,8 @@ class PieceEncoder:
             spelled = [[i] if i >= 0 else self._bytes(chr(points[p])) for i, p in zip(ids.tolist(), at.tolist(), strict=True)]
             owner = np.repeat(owner, np.fromiter(map(len, spelled), np.int64, len(spelled)))
             ids = np.array([i for part in spelled for i in part], np.int32)
-        bounds = np.searchsorted(owner, np.arange(chunks + 1)).tolist()
-        ids = ids.tolist()
+        bounds = (4 * np.searchsorted(owner, np.arange(chunks + 1))).tolist()
+        ids = ids.astype(np.int32).tobytes()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _bytes(self, character: str) -> list[int]:
@@ -210,7 +232,7 @@ class PieceEncoder:
         size = 0
         for chunk in chunks:
             if len(chunk) > LONGEST_INDEXED:
-                self.known[chunk] = self.encode_long(chunk)
+                self.known[chunk] = np.array(self.encode_long(chunk), np.int32).tobytes()
                 continue
             short.append(chunk)
             size += len(chunk) + 1
@@ -220,21 +242,21 @@ class PieceEncoder:
         if short:
             self.known.update(zip(short, self.encode_chunks(short), strict=True))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, without begin and end markers."""
-        split = [CHUNKS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [self.model.chunks.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         wanted = set().union(*split) if split else set()
         fresh = wanted - self.known.keys()
         if len(self.known) + len(fresh) > KEPT_CHUNKS:
             self.known, fresh = {}, wanted
         self.learn(fresh)
         known = self.known
-        return [[i for chunk in chunks for i in known[chunk]] for chunks in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in split]
 
 
-def decode(model: PieceModel, ids: list[int]) -> str:
+def decode(model: PieceModel, ids: np.ndarray) -> str:
     """The text of a piece sequence, without the space put before it."""
-    return b"".join(map(model.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    return b"".join(map(model.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id",
@@ -256,9 +278,11 @@ def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id"
             first = 0
             for block in text_blocks(batch.column(1).to_pylist()):
                 pieces = encoder.encode(block)
+                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(block)), pa.array(pieces, pa.list_(pa.int32())),
-                     pa.array([len(p) for p in pieces], pa.int64()),
+                    [batch.column(0).slice(first, len(block)), pa.ListArray.from_arrays(ends, np.concatenate(pieces)),
+                     pa.array(sizes),
                      pa.array([decode(model.value, p) for p in pieces], pa.string())],
                     names=["id", "piece_ids", "n_pieces", "decoded"])
                 first += len(block)
