@@ -10,7 +10,7 @@ takes only the JSON type it is meant to have:
 * an integer field takes a JSON integer (no fraction, no exponent);
 * a number field takes any JSON number.
 
-The payload is parsed once into a ``VARIANT`` with ``try_parse_json``, which
+The payload is parsed into a ``VARIANT`` with ``try_parse_json``, which
 rejects duplicate keys at every level. The text is wrapped in an array after
 which an end mark follows, so that trailing content after the first value is
 detected (see :func:`payload_document`). The JSON type of a field is read with
@@ -61,25 +61,29 @@ def payload_text(value: Column) -> Column:
 END_MARK = f"end of payload {uuid.uuid4().hex}"
 
 
-def payload_document(value: Column) -> Column:
+def wrapped_payload(value: Column) -> Column:
+    """The payload parsed as ``[payload, mark]``, NULL where that is no JSON.
+
+    This is the one expensive step; see :func:`payload_document` for the mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload_text(value), F.lit("," + json.dumps(END_MARK) + "]")))
+
+
+def payload_document(wrapped: Column) -> Column:
     """The payload as a VARIANT, NULL unless it is exactly one JSON value.
 
-    The text is parsed as ``[payload, mark]`` where ``mark`` is a string
-    drawn at random when the process starts. The parser stops after the first
-    complete value and ignores what follows, so the payload is exactly one
-    value only when the second element is the mark and there is no third:
-    trailing text, a second value or a stray ``]`` in the payload all move or
-    break the mark, and no client can know the mark in advance to forge it.
-    The value may be any JSON type; use :func:`is_object` to require an
+    ``wrapped`` is a column holding :func:`wrapped_payload`. The parser stops
+    after the first complete value and ignores what follows, so the payload is
+    exactly one value only when the second element is the mark and there is no
+    third: trailing text, a second value or a stray ``]`` in the payload all
+    move or break the mark, and no client can know the mark in advance to forge
+    it. The value may be any JSON type; use :func:`is_object` to require an
     object.
     """
-    mark = END_MARK
-    text = payload_text(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + json.dumps(mark) + "]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.variant_get(wrapped, "$[2]", "variant")
-    return F.when((second == F.lit(mark)) & third.isNull(), first)
+    return F.when((second == F.lit(END_MARK)) & third.isNull(), first)
 
 
 def json_type(v: Column) -> Column:
@@ -125,11 +129,36 @@ def json_integer(v: Column) -> Column:
     return F.when(json_type(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
 
 
-def json_id(v: Column) -> Column:
-    """A player id: a JSON string, or the decimal text of a JSON integer."""
+def may_be_wide_integer(json_type_name: Column) -> Column:
+    """Whether a value of this type could be an integer beyond 64 bits."""
+    return (json_type_name == "DOUBLE") | json_type_name.startswith("DECIMAL")
+
+
+def written_integer(value: Column, *path: str) -> Column:
+    """The digits of the JSON integer at ``path`` as written in a payload.
+
+    A VARIANT keeps integers beyond 64 bits as decimals or doubles; the text
+    tells whether a fraction or exponent was written. NULL for all else.
+    """
+    kind, at = "string", path[-1]
+    for key in reversed(path):
+        kind = f"struct<`{key}`:{kind}>"
+    text = F.from_json(value.cast("string"), kind)
+    for at in path:
+        text = text[at]
+    return F.when(text.rlike("^-?[0-9]+$"), text)
+
+
+def json_id(v: Column, wide: Column | None = None) -> Column:
+    """A player id: a JSON string, or the decimal text of a JSON integer.
+
+    ``wide`` gives the digits of integers beyond 64 bits, see
+    :func:`written_integer`; it is only computed for such values.
+    """
     t = json_type(v)
-    return F.when(t == "STRING", F.variant_get(v, "$", "string")) \
+    known = F.when(t == "STRING", F.variant_get(v, "$", "string")) \
         .when(t == "BIGINT", F.variant_get(v, "$", "bigint").cast("string"))
+    return known if wide is None else known.when(may_be_wide_integer(t), wide)
 
 
 def is_json_number(v: Column) -> Column:
@@ -142,21 +171,27 @@ def json_number(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
+# Stands for amounts of 28 integer digits or more: no total that holds one fits
+# the money type, so such a total is NULL instead of too small.
+BEYOND_MONEY = 10 ** 28
+
+
 def json_amount_cents(v: Column) -> Column:
     """A JSON number rounded half-up to cents from its written decimal value.
 
     Decimal literals keep their written digits in the VARIANT, so ``2.675``
-    rounds to ``2.68``. Digits past the 18th decimal are cut off before the
-    rounding, which cannot move a value across a half-cent boundary, so the
-    result equals rounding the full written value. The result is
-    ``decimal(18,2)``, NULL for amounts of 17 or more integer digits instead
-    of failing the job.
+    rounds to ``2.68``. Only the third decimal decides the rounding, so digits
+    past it are cut off. The result is ``decimal(38,2)``; amounts beyond
+    ``BEYOND_MONEY`` take its value.
     """
     t = json_type(v)
-    plain = F.regexp_extract(F.variant_get(v, "$", "string"), r"^(-?[0-9]+(\.[0-9]{0,18})?)", 1)
-    exact = F.when(t.startswith("DECIMAL"), plain.try_cast("decimal(38,18)")) \
-        .otherwise(F.try_variant_get(v, "$", "decimal(38,18)"))
-    return F.when(is_json_number(v), F.round(exact, 2).try_cast("decimal(18,2)"))
+    plain = F.regexp_extract(F.variant_get(v, "$", "string"), r"^(-?[0-9]+(\.[0-9]{0,3})?)", 1)
+    exact = F.when(t.startswith("DECIMAL"), F.round(plain.try_cast("decimal(38,3)"), 2).cast("decimal(38,2)")) \
+        .otherwise(F.coalesce(F.round(F.try_variant_get(v, "$", "decimal(38,18)"), 2).cast("decimal(38,2)"),
+                              F.try_variant_get(v, "$", "decimal(38,2)")))
+    limit = F.lit(str(BEYOND_MONEY)).cast("decimal(38,2)")
+    beyond = F.when(F.try_variant_get(v, "$", "double") < 0, -limit).otherwise(limit).cast("decimal(38,2)")
+    return F.when(is_json_number(v), F.when(F.abs(exact) < limit, exact).otherwise(beyond))
 
 
 def epoch_seconds(v: Column) -> Column:

@@ -91,13 +91,14 @@ def _code(rule: str, label: str) -> Column:
 
 
 def _value_checks(rule: Rule, v: Column, t: Column, label: str) -> list[Column]:
-    """Checks of one value ``v`` whose JSON type name is ``t``."""
+    """Checks of one value ``v`` whose JSON type name is ``t``; ``label`` is its path."""
     checks: list[Column] = []
     if rule.required:
         checks.append(F.when(v.isNull(), _code("required", label)))
     is_string = t == "STRING"
-    is_integer = t == "BIGINT"
-    is_number = is_integer | (t == "DOUBLE") | t.startswith("DECIMAL")
+    wide = jf.written_integer(F.col("value"), *label.split("."))
+    is_integer = F.when(jf.may_be_wide_integer(t), wide.isNotNull()).otherwise(t == "BIGINT")
+    is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
     text_len = F.length(F.variant_get(v, "$", "string"))
     if rule.kind in ("string", "id"):
         ok = is_string | is_integer if rule.kind == "id" else is_string
@@ -110,7 +111,8 @@ def _value_checks(rule: Rule, v: Column, t: Column, label: str) -> list[Column]:
     if rule.kind in ("integer", "id"):
         if rule.kind == "integer":
             checks.append(F.when(v.isNotNull() & ~is_integer, _code("type", label)))
-        exact = approx = F.try_variant_get(v, "$", "bigint")
+        exact = F.try_variant_get(v, "$", "bigint")
+        approx = F.try_variant_get(v, "$", "double")
         gate = is_integer
     elif rule.kind == "number":
         checks.append(F.when(v.isNotNull() & ~is_number, _code("type", label)))

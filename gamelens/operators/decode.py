@@ -35,8 +35,10 @@ def with_payload(raw: DataFrame, value_col: str = "value") -> DataFrame:
     # projection. The optimizer pushes filters through projections by
     # inlining their expressions, which would re-parse the payload once per
     # reference; it cannot push them below a generator, so the payload is
-    # parsed exactly once per row.
-    parsed = raw.select("*", F.explode(F.array(jf.payload_document(F.col(value_col)))).alias(DOC))
+    # parsed exactly once per row. The parse stands alone in the first
+    # generator: generated code does not share it between the end-mark checks.
+    wrapped = raw.select("*", F.explode(F.array(jf.wrapped_payload(F.col(value_col)))).alias("_wrapped"))
+    parsed = wrapped.select("*", F.explode(F.array(jf.payload_document(F.col("_wrapped")))).alias(DOC)).drop("_wrapped")
     return parsed.select("*", F.explode(F.array(jf.event_fields(F.col(DOC)))).alias(FIELDS))
 
 
@@ -45,12 +47,17 @@ def field(key: str) -> Column:
     return F.col(FIELDS)[key]
 
 
+def id_field(key: str) -> Column:
+    """A top-level player id; integers of any width keep their digits."""
+    return jf.json_id(field(key), jf.written_integer(F.col("value"), key))
+
+
 def mixed_event_columns() -> list[Column]:
     """The seven mixed-event fields the per-minute KPIs read."""
     return [
         jf.json_string(field("event-type")).alias("event_type"),
         jf.epoch_seconds(field("time")).alias("time"),
-        jf.json_id(field("user-id")).alias("user_id"),
+        id_field("user-id").alias("user_id"),
         jf.json_string(field("country")).alias("country"),
         jf.json_string(field("platform")).alias("platform"),
         jf.json_number(field("purchase_value")).alias("purchase_value"),
@@ -59,7 +66,7 @@ def mixed_event_columns() -> list[Column]:
 
 
 def amount_column() -> Column:
-    """The purchase amount rounded half-up to cents, as ``decimal(18,2)``."""
+    """The purchase amount rounded half-up to cents."""
     return jf.json_amount_cents(field("purchase_value")).alias("amount")
 
 
@@ -79,9 +86,9 @@ def postmatch_info(key: str) -> Column:
 def match_columns() -> list[Column]:
     """Typed match fields: both players, winner, tier, duration and post-match info."""
     return [
-        jf.json_id(field("user-a")).alias("user_a"),
-        jf.json_id(field("user-b")).alias("user_b"),
-        jf.json_id(field("winner")).alias("winner"),
+        id_field("user-a").alias("user_a"),
+        id_field("user-b").alias("user_b"),
+        id_field("winner").alias("winner"),
         jf.json_integer(field("game-tier")).alias("game_tier"),
         jf.json_integer(field("duration")).alias("duration"),
         postmatch_info("user-a-postmatch-info").alias("user_a_info"),

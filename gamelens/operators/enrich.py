@@ -19,7 +19,6 @@ from gamelens.functions import json_fields as jf
 from gamelens.functions.country import map_country
 from gamelens.operators import quarantine
 from gamelens.operators.decode import DOC, MIXED_COLUMNS, field, mixed_event_columns, with_payload
-from gamelens.sources.lookup import bounded_broadcast
 
 POSTMATCH_KEYS = ("user-a-postmatch-info", "user-b-postmatch-info")
 
@@ -105,13 +104,11 @@ def lookup_country_names(df: DataFrame, lookup: DataFrame, code_col: str = "coun
     """Replace ``code_col`` by ``country_name`` from a lookup table, exact match.
 
     Values with no match are kept. The lookup is reduced to one name per code
-    first, so every input row keeps exactly one row. It is broadcast only
-    when its row count is within the broadcast bound; otherwise the join
-    shuffles.
+    first, so every input row keeps exactly one row. Spark broadcasts the
+    lookup when its size is below the session's broadcast threshold.
     """
     names = (lookup.groupBy(F.col("code").alias("_code"))
              .agg(F.min("country_name").alias("_country_name")))
-    names = bounded_broadcast(names)
     joined = df.join(names, df[code_col] == names["_code"], "left")
     return (joined.withColumn(out_col, F.coalesce(F.col("_country_name"), F.col(code_col)))
             .drop("_code", "_country_name"))

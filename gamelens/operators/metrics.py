@@ -73,12 +73,12 @@ def daily_report_head(report: DataFrame, n: int = 50) -> DataFrame:
 def purchases_per_window(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Purchase count and revenue per window of purchases with a valid time.
 
-    ``total_revenue`` is NULL when every amount in the window is NULL (or,
-    beyond any real traffic, when the total does not fit ``decimal(18,2)``).
+    ``total_revenue`` is NULL when every amount in the window is NULL, or when
+    the total does not fit ``decimal(18,2)``; no amount is ever left out.
     """
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds))
            .agg(F.count(F.lit(1)).alias("total_purchases"),
-                F.sum("amount").try_cast("decimal(18,2)").alias("total_revenue")))
+                F.try_sum("amount").try_cast("decimal(18,2)").alias("total_revenue")))
     return _flatten_window(agg, "total_purchases", "total_revenue")
 
 
@@ -104,7 +104,7 @@ def distinct_users_per_window(events: DataFrame, width_seconds: int = 60, exact:
 def revenue_by_country(events: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Purchase revenue per window and ``country`` (as given in the rows)."""
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds), "country")
-           .agg(F.sum("amount").try_cast("decimal(18,2)").alias("country_revenue")))
+           .agg(F.try_sum("amount").try_cast("decimal(18,2)").alias("country_revenue")))
     return _flatten_window(agg, "country", "country_revenue")
 
 
@@ -162,7 +162,7 @@ def revenue_by_product(events: DataFrame, width_seconds: int = 86400) -> DataFra
     """Purchase count and revenue per window and product id (refunds subtract)."""
     agg = (_timed(events, PURCHASE).groupBy(_window(width_seconds), "product_id")
            .agg(F.count(F.lit(1)).alias("purchases"),
-                F.sum("amount").try_cast("decimal(18,2)").alias("revenue")))
+                F.try_sum("amount").try_cast("decimal(18,2)").alias("revenue")))
     return _flatten_window(agg, "product_id", "purchases", "revenue")
 
 
@@ -184,16 +184,14 @@ def repeated_payloads_per_window(raw: DataFrame, width_seconds: int = 60) -> Dat
     dropped, since two identical purchases may both be real).
 
     Messages are ordered by (broker time, log partition, offset), which holds
-    across partitions. The first position of each distinct payload is a
-    partial aggregation keyed by the payload; joining it back is an equi-join
-    on the payload, which adaptive execution splits when one payload is
-    repeated very often.
+    across partitions. Each distinct payload, known by its digest, is new in the
+    minute of its first message; all other messages are repeats. Both counts
+    combine before they shuffle, and no payload leaves the scan.
     """
     present = raw.where(F.col("value").isNotNull())
-    position = F.struct("broker_ts", "log_partition", "msg_offset")
-    first = present.groupBy("value").agg(F.min(position).alias("_first"))
-    marked = present.join(first, "value", "inner").withColumn("_repeat", position > F.col("_first"))
-    return (marked.select(*micros_window_bounds(F.col("broker_ts"), width_seconds), "_repeat")
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeated_messages")))
+    bounds = micros_window_bounds(F.col("broker_ts"), width_seconds)
+    first = (present.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(F.min("broker_ts").alias("broker_ts"))
+             .select(*bounds, F.lit(0).cast("bigint").alias("messages"), F.lit(1).cast("bigint").alias("new")))
+    every = present.select(*bounds, F.lit(1).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("new"))
+    return (every.union(first).groupBy("window_start", "window_end")
+            .agg(F.sum("messages").alias("messages"), (F.sum("messages") - F.sum("new")).alias("repeated_messages")))

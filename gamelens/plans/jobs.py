@@ -3,18 +3,20 @@
 Streaming jobs read the raw log as a file stream and run with an
 ``availableNow`` trigger, so a run processes everything present and stops;
 deployed, the same queries run with a processing-time trigger over the
-Kafka transport. Every run writes under a fresh folder in the session's
-shared checkpoint folder and returns its stored result.
+Kafka transport. A run writes under ``output`` and returns its stored result;
+another run with the same ``output`` continues from its checkpoint. Without one
+a run starts in a fresh folder in the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import attribution, decode, events, lateness, metrics, quarantine
+from gamelens.operators import attribution, contracts, decode, events, metrics, quarantine
 from gamelens.sources import raw_log
 from gamelens.sources.tables import read_player_accounts, read_raw_events
 from gamelens.sources.workspace import run_folder
@@ -22,16 +24,19 @@ from gamelens.streaming import cleaner, kpis
 from gamelens.streaming.sinks import KeyedUpdateLog, read_batch_folders, write_batch_folder
 
 BOUNDED = {"availableNow": True}
-RUN_TIMEOUT_SECONDS = 3600
 
+# Files of the raw log that one micro-batch takes at most, so that a backlog of
+# any size is worked off in steps of bounded size.
+FILES_PER_BATCH = 1000
 
-def _raw_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def _raw_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return raw_log.stream_table(spark, data_dir, "raw_events", max_files_per_trigger=max_files_per_trigger)
 
 
-def _stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Forwarded, cleaned events decoded inline from the raw log stream."""
-    return events.cleaned_events(_raw_stream(spark, data_dir))
+    return events.cleaned_events(_raw_stream(spark, data_dir, max_files_per_trigger))
 
 
 # Batch jobs ---------------------------------------------------------------------
@@ -47,7 +52,7 @@ def daily_users_report(spark: SparkSession, data_dir: str, output: str | None =
     output = output or run_folder(spark, "daily_users_report")
     report = metrics.ordered_daily_report(metrics.daily_distinct_users(
         decode.parse_init_events(read_raw_events(spark, data_dir))))
-    report.coalesce(1).write.parquet(output)
+    report.write.parquet(output)
     stored = metrics.ordered_daily_report(spark.read.parquet(output))
     stored.show(show_rows, truncate=False)
     return stored
@@ -66,38 +71,58 @@ def run_daily_users_report(spark: SparkSession, data_dir: str) -> int:
 def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the whole retained history into the enriched log.
 
-    Writes the enriched events as JSON lines, the quarantine with reasons,
-    and the last offset per partition, from which the streaming cleaner
-    continues. Returns ``msg_offset, event`` of the written events.
+    Parses the log once and writes JSON lines, the enriched events and the
+    quarantined payloads (base64, with reasons) to folders of their own; then
+    the last offset per partition, from which the streaming cleaner continues. Returns ``msg_offset, event`` of the written events.
     """
     output = output or run_folder(spark, "clean_events_backfill")
     raw = read_raw_events(spark, data_dir)
     log = cleaner.clean_log(raw)
-    enriched = log.where(F.col("reject_reason").isNull()).select(
-        "msg_offset", "log_partition", "broker_ts", F.col("value").cast("string").alias("event"))
-    enriched.write.json(f"{output}/enriched")
-    log.where(F.col("reject_reason").isNotNull()).select(
-        "msg_offset", "log_partition", "broker_ts", "value", "reject_reason"
-    ).write.parquet(f"{output}/quarantine")
+    clean = F.col("outcome") == cleaner.CLEAN
+    (log.select("msg_offset", "log_partition", "broker_ts", "outcome", "reject_reason",
+                F.when(clean, F.col("value").cast("string")).alias("event"), F.when(~clean, F.col("value")).alias("value"))
+     .write.partitionBy("outcome").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{output}/log"))
     raw_log.save_positions(raw, f"{output}/positions")
-    return spark.read.schema("msg_offset bigint, log_partition int, broker_ts timestamp, event string") \
-        .json(f"{output}/enriched").select("msg_offset", "event")
-
-
-def scan_topic_resumable(spark: SparkSession, data_dir: str,
-                         positions: dict[int, int] | None = None) -> DataFrame:
-    """The raw log after a consumer group's saved positions (default: none saved)."""
-    return raw_log.after_positions(read_raw_events(spark, data_dir), positions or {})
+    return spark.read.schema("msg_offset bigint, event string, outcome string").json(f"{output}/log") \
+        .where(clean).select("msg_offset", "event")
 
 
-def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per KPI stream and window, rows a minute-triggered stream drops as too late."""
-    return lateness.late_rows_report(events.forwarded_events(read_raw_events(spark, data_dir)))
+def scan_topic_resumable(spark: SparkSession, data_dir: str, positions: dict[int, int] | None = None,
+                         group: str | None = None) -> DataFrame:
+    """The raw log after a consumer group's saved positions.
 
-
-def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute window, events accepted and dropped under a one-minute watermark."""
-    return lateness.watermark_window_counts(events.forwarded_events(read_raw_events(spark, data_dir)))
+    ``group`` is the folder that keeps the group's positions. The new messages
+    are first stored there, then their positions are saved, so a stop in
+    between repeats them and loses none. A group without positions starts at
+    the end of the log: its first scan is empty. Without a group, ``positions``
+    are read and nothing is saved.
+    """
+    raw = read_raw_events(spark, data_dir)
+    if group is None:
+        return raw_log.after_positions(raw, positions or {})
+    saved = positions or raw_log.load_positions(spark, f"{group}/positions")
+    if not saved:
+        raw_log.save_positions(raw, f"{group}/positions")
+        return raw.where(F.lit(False))
+    scanned = f"{group}/{raw_log.new_version()}"
+    raw_log.resume_from(raw, saved).write.parquet(scanned)
+    found = spark.read.schema(raw.schema).parquet(scanned)
+    raw_log.save_positions(found, f"{group}/positions")
+    return found
+
+
+def validate_raw_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check every new raw message against its event contract and store the result.
+
+    Runs as a checkpointed stream, so each run with the same ``output`` only
+    checks messages that arrived since. Returns ``msg_offset, event_type,
+    violations`` of all messages checked so far.
+    """
+    run = output or run_folder(spark, "validate_raw_events")
+    query = (contracts.validate_raw_events(_raw_stream(spark, data_dir)).writeStream.format("parquet")
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start(f"{run}/violations"))
+    kpis.await_all([query])
+    return spark.read.schema("msg_offset bigint, event_type string, violations array<string>").parquet(f"{run}/violations")
 
 
 # Streaming jobs -----------------------------------------------------------------
@@ -116,7 +141,7 @@ def land_raw_log(spark: SparkSession, data_dir: str, output: str | None = None)
     query = (stream.writeStream.format("parquet").partitionBy("broker_date")
              .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED)
              .start(f"{run}/table"))
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+    kpis.await_all([query])
     return spark.read.parquet(f"{run}/table").select(*raw_log.LOG_COLUMNS)
 
 
@@ -124,7 +149,7 @@ def decode_events_table(spark: SparkSession, data_dir: str, output: str | None =
     """Decode the raw log once into a typed event table partitioned by event date.
 
     Runs as a checkpointed stream, so a rerun appends only new messages;
-    quarantined messages are written apart. Each micro-batch attempt goes to
+    quarantined messages go to a partition of their own. Each micro-batch attempt goes to
     its own folder and readers take the latest attempt of each batch. Pass the
     same ``output`` to append to an existing table; without one each call
     starts a new table in a fresh folder.
@@ -138,20 +163,16 @@ def decode_events_table(spark: SparkSession, data_dir: str, output: str | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode.decode_event_rows(batch).withColumn("reject_reason", quarantine.reject_reason())
-        decoded = decoded.select(*stored_cols, "value", "reject_reason").persist()
-        try:
-            write_batch_folder(decoded.where(F.col("reject_reason").isNull()).select(*stored_cols),
-                               f"{run}/events", batch_id, partition_by=["event_date"])
-            write_batch_folder(decoded.where(F.col("reject_reason").isNotNull()).select(
-                "msg_offset", "log_partition", "broker_ts", "value", "reject_reason"),
-                f"{run}/quarantine", batch_id)
-        finally:
-            decoded.unpersist()
+        rejected = F.col("reject_reason").isNotNull()
+        write_batch_folder(
+            decoded.select(*stored_cols, "reject_reason", F.when(rejected, F.col("value")).alias("value"),
+                           rejected.alias("quarantined")),
+            f"{run}/events", batch_id, partition_by=["quarantined", "event_date"])
 
     query = (_raw_stream(spark, data_dir).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
-    return read_batch_folders(spark, f"{run}/events").select(*typed_cols)
+    kpis.await_all([query])
+    return read_batch_folders(spark, f"{run}/events").where("NOT quarantined").select(*typed_cols)
 
 
 def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +180,7 @@ def read_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     forwarded-event frame the metric operators take (see
     :mod:`gamelens.operators.events`). Filters on ``event_date`` prune
     partitions."""
-    return read_batch_folders(spark, f"{folder}/events").select(*events.EVENT_COLUMNS)
+    return read_batch_folders(spark, f"{folder}/events").where("NOT quarantined").select(*events.EVENT_COLUMNS)
 
 
 def clean_event_stream(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -174,41 +195,47 @@ def clean_event_stream(spark: SparkSession, data_dir: str, output: str | None =
     run = output or run_folder(spark, "clean_event_stream")
     query = cleaner.start_cleaner(_raw_stream(spark, data_dir), f"{run}/enriched", f"{run}/_checkpoint",
                                   trigger=BOUNDED, positions=positions)
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+    kpis.await_all([query])
     return cleaner.read_enriched(spark, f"{run}/enriched")
 
 
-def _single_kpi_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    run = run_folder(spark, f"{name}_stream")
-    query = kpis.start_kpi(_stream_events(spark, data_dir), name, f"{run}/out", f"{run}/_checkpoint",
-                           trigger=BOUNDED, query_name=f"{name}_{run.rsplit('-', 1)[-1]}")
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+def _single_kpi_stream(spark: SparkSession, data_dir: str, name: str, output: str | None,
+                       max_files_per_trigger: int) -> DataFrame:
+    run = output or run_folder(spark, f"{name}_stream")
+    query = kpis.start_kpi(_stream_events(spark, data_dir, max_files_per_trigger), name, f"{run}/out", f"{run}/_checkpoint",
+                           trigger=BOUNDED, query_name=f"{name}_{uuid.uuid4().hex[:8]}")
+    kpis.await_all([query])
     return kpis.kpi_result(spark, f"{run}/out", name)
 
 
-def purchases_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchases_per_minute_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming purchase count and revenue per minute, one minute of lateness."""
-    return _single_kpi_stream(spark, data_dir, "purchases_per_minute")
+    return _single_kpi_stream(spark, data_dir, "purchases_per_minute", output, max_files_per_trigger)
 
 
-def distinct_users_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_users_per_minute_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming approximate distinct users per minute, one minute of lateness."""
-    return _single_kpi_stream(spark, data_dir, "distinct_users_per_minute")
+    return _single_kpi_stream(spark, data_dir, "distinct_users_per_minute", output, max_files_per_trigger)
 
 
-def distinct_users_per_minute_stream_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_users_per_minute_stream_exact(spark: SparkSession, data_dir: str, output: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming exact distinct users per minute, one minute of lateness."""
-    return _single_kpi_stream(spark, data_dir, "distinct_users_per_minute_exact")
+    return _single_kpi_stream(spark, data_dir, "distinct_users_per_minute_exact", output, max_files_per_trigger)
 
 
-def revenue_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming revenue per minute and cleaned country, one minute of lateness."""
-    return _single_kpi_stream(spark, data_dir, "revenue_by_country")
+    return _single_kpi_stream(spark, data_dir, "revenue_by_country", output, max_files_per_trigger)
 
 
-def matches_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_by_country_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming matches per minute and cleaned country, one minute of lateness."""
-    return _single_kpi_stream(spark, data_dir, "matches_by_country")
+    return _single_kpi_stream(spark, data_dir, "matches_by_country", output, max_files_per_trigger)
 
 
 def kpi_long_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -237,11 +264,11 @@ def minute_kpi_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "minute_kpi_streams")
     clean = cleaner.start_cleaner(_raw_stream(spark, data_dir), f"{run}/enriched", f"{run}/_checkpoint/clean",
                                   trigger=BOUNDED)
-    kpis.await_all([clean], RUN_TIMEOUT_SECONDS)
+    kpis.await_all([clean])
     source = cleaner.stream_enriched_events(spark, f"{run}/enriched")
     queries = kpis.start_kpi_streams(source, f"{run}/out", f"{run}/_checkpoint", trigger=BOUNDED,
                                      name_suffix="_" + run.rsplit("-", 1)[-1])
-    kpis.await_all(queries, RUN_TIMEOUT_SECONDS)
+    kpis.await_all(queries)
     return kpi_long_table(spark, f"{run}/out")
 
 
@@ -274,27 +301,29 @@ def end_to_end_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_long_table(spark, f"{run}/out")
 
 
-def daily_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_users_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The daily distinct-launching-players report kept current from the raw log stream."""
-    run = run_folder(spark, "daily_users_stream")
-    sink = KeyedUpdateLog(f"{run}/out", ("event_date", "country", "platform"))
-    launches = decode.parse_init_events(_raw_stream(spark, data_dir))
+    run = output or run_folder(spark, "daily_users_stream")
+    sink = KeyedUpdateLog(f"{run}/out", kpis.DAILY_USER_KEYS)
+    launches = decode.parse_init_events(_raw_stream(spark, data_dir, max_files_per_trigger))
     query = (kpis.daily_users_frame(launches).writeStream.outputMode("update")
              .foreachBatch(sink.write_batch).option("checkpointLocation", f"{run}/_checkpoint")
              .trigger(**BOUNDED).start())
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
-    return sink.latest(spark)
+    kpis.await_all([query])
+    return kpis.count_daily_users(sink.latest(spark))
 
 
-def players_latest_launch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_latest_launch_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The players table of latest launches, upserted from the raw log stream."""
-    run = run_folder(spark, "players_latest_launch")
+    run = output or run_folder(spark, "players_latest_launch")
     sink = KeyedUpdateLog(f"{run}/out", ("user_id",))
-    launches = events.all_events(_raw_stream(spark, data_dir))
+    launches = events.all_events(_raw_stream(spark, data_dir, max_files_per_trigger))
     query = (kpis.players_latest_launch_frame(launches).writeStream.outputMode("update")
              .foreachBatch(sink.write_batch).option("checkpointLocation", f"{run}/_checkpoint")
              .trigger(**BOUNDED).start())
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+    kpis.await_all([query])
     return sink.latest(spark).select("user_id", "last_launch", "country", "platform")
 
 
@@ -315,5 +344,5 @@ def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str) -
 
     query = (_raw_stream(spark, data_dir).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
-    kpis.await_all([query], RUN_TIMEOUT_SECONDS)
+    kpis.await_all([query])
     return read_batch_folders(spark, f"{run}/out")

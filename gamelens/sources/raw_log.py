@@ -132,6 +132,11 @@ def last_positions(log: DataFrame) -> DataFrame:
     return log.groupBy("log_partition").agg(F.max("msg_offset").alias("msg_offset"))
 
 
+def new_version() -> str:
+    """A new name that sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def save_positions(log: DataFrame, folder: str) -> dict[int, int]:
     """Record the last processed offset per partition, merged with earlier saves.
 
@@ -140,7 +145,7 @@ def save_positions(log: DataFrame, folder: str) -> dict[int, int]:
     one row per log partition, small enough to read back on the driver.
     """
     spark = log.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     last_positions(log).coalesce(1).write.parquet(f"{folder}/version={version}")
     return load_positions(spark, folder)
 

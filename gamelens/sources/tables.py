@@ -28,31 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_scan(df: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON dominates the cost of every job, so a log stored in a few
-    large row groups would otherwise be parsed by a few tasks. A large log
-    already arrives in many splits and is left as it is, so this never adds
-    a shuffle at scale. Hashing on the unique offset keeps retries
-    deterministic.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event log: ``msg_offset, log_partition, broker_ts, value``."""
-    return spread_scan(read_table(spark, data_dir, "raw_events"))
+    return read_table(spark, data_dir, "raw_events")
 
 
 def read_player_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the driver is the only machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local folder if unset.
 
     The same folder backs ``DataFrame.checkpoint``, so it is also registered
-    as the context's checkpoint folder when only the setting names it.
+    as the context's checkpoint folder when only the setting names it. A cluster
+    session that names no folder is an error: executors share no local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.getCheckpointDir() and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root or tempfile.mkdtemp(prefix="gamelens-"))
     return (root or spark.sparkContext.getCheckpointDir()).rstrip("/")

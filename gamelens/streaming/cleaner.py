@@ -1,9 +1,10 @@
 """The continuous cleaner: raw log in, enriched log and quarantine out.
 
 One stateless query reads the raw log, parses each payload once, and writes
-one row per message to the enriched log table: forwarded messages carry the
-cleaned JSON in ``value`` plus the decoded, cleaned KPI fields (so the KPI
-streams never parse JSON again); quarantined messages carry the raw payload
+one row per message, clean and quarantined ones to folders of their own
+(``outcome=clean`` and ``outcome=quarantine``) in one commit. Clean messages
+carry the cleaned JSON in ``value`` plus the decoded, cleaned KPI fields (so the
+KPI streams never parse JSON again); quarantined messages carry the raw payload
 and their ``reject_reason``. The file sink commits each micro-batch
 atomically through its metadata log, and the checkpoint records the source
 position, so a stop and restart at any point loses and repeats nothing.
@@ -23,7 +24,9 @@ from gamelens.sources.raw_log import resume_from, write_kafka
 ENRICHED_SCHEMA = (
     "msg_offset bigint, log_partition int, broker_ts timestamp, value binary, reject_reason string, "
     "event_type string, time bigint, user_id string, country string, platform string, "
-    "purchase_value double, product_id string, amount decimal(18,2), user_a string, user_b string")
+    "purchase_value double, product_id string, amount decimal(38,2), user_a string, user_b string, outcome string")
+
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def clean_log(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
@@ -35,7 +38,8 @@ def clean_log(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFram
     typed = ["event_type", "time", "user_id", "country", "platform", "purchase_value", "product_id",
              "amount", "user_a", "user_b"]
     return cleaned.select("msg_offset", "log_partition", "broker_ts", value.alias("value"), "reject_reason",
-                          *[F.when(forwarded, F.col(c)).alias(c) for c in typed])
+                          *[F.when(forwarded, F.col(c)).alias(c) for c in typed],
+                          F.when(forwarded, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("outcome"))
 
 
 def start_cleaner(raw_stream: DataFrame, enriched_path: str, checkpoint: str,
@@ -50,7 +54,7 @@ def start_cleaner(raw_stream: DataFrame, enriched_path: str, checkpoint: str,
     same checkpoint continues where it stopped.
     """
     source = resume_from(raw_stream, positions) if positions is not None else raw_stream
-    writer = (clean_log(source, mapping).writeStream.format("parquet")
+    writer = (clean_log(source, mapping).writeStream.format("parquet").partitionBy("outcome")
               .option("checkpointLocation", checkpoint).outputMode("append")
               .trigger(**(trigger or {"processingTime": "1 minute"})))
     if query_name:
@@ -61,21 +65,21 @@ def start_cleaner(raw_stream: DataFrame, enriched_path: str, checkpoint: str,
 def read_enriched(spark: SparkSession, enriched_path: str) -> DataFrame:
     """Forwarded messages of the enriched log: ``msg_offset, event`` (JSON text)."""
     log = spark.read.schema(ENRICHED_SCHEMA).parquet(enriched_path)
-    return log.where(F.col("reject_reason").isNull()).select(
+    return log.where(F.col("outcome") == CLEAN).select(
         "msg_offset", F.col("value").cast("string").alias("event"))
 
 
 def read_quarantine(spark: SparkSession, enriched_path: str) -> DataFrame:
     """Quarantined messages of the enriched log, with their reason."""
     log = spark.read.schema(ENRICHED_SCHEMA).parquet(enriched_path)
-    return log.where(F.col("reject_reason").isNotNull()).select(
+    return log.where(F.col("outcome") == QUARANTINE).select(
         "msg_offset", "log_partition", "broker_ts", "value", "reject_reason")
 
 
 def stream_enriched_events(spark: SparkSession, enriched_path: str) -> DataFrame:
     """The forwarded, decoded rows of the enriched log as a stream."""
     log = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
-    return log.where(F.col("reject_reason").isNull())
+    return log.where(F.col("outcome") == CLEAN)
 
 
 def start_cleaner_kafka(raw_stream: DataFrame, enriched: dict[str, str], quarantine_options: dict[str, str],

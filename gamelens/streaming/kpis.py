@@ -5,8 +5,8 @@ stream of decoded, cleaned events with a watermark on event time:
 
 * ``purchases_per_minute`` - purchase count and revenue;
 * ``distinct_users_per_minute`` - approximate distinct users (a bounded
-  HyperLogLog sketch per window); ``distinct_users_per_minute_exact`` counts
-  exactly;
+  HyperLogLog sketch per window); ``distinct_users_per_minute_exact`` keeps
+  each window's users, which are counted exactly when read;
 * ``revenue_by_country`` - revenue per window and country;
 * ``matches_by_country`` - matches per window and country.
 
@@ -35,7 +35,7 @@ KPI_NAMES = ("purchases_per_minute", "distinct_users_per_minute", "revenue_by_co
 KPI_KEYS = {
     "purchases_per_minute": ("window_start", "window_end"),
     "distinct_users_per_minute": ("window_start", "window_end"),
-    "distinct_users_per_minute_exact": ("window_start", "window_end"),
+    "distinct_users_per_minute_exact": ("window_start", "window_end", "user_id"),
     "revenue_by_country": ("window_start", "window_end", "country"),
     "matches_by_country": ("window_start", "window_end", "country"),
 }
@@ -48,18 +48,18 @@ def _watermarked(events: DataFrame, kind: str | None, lateness: str) -> DataFram
     return timed.withColumn("event_time", F.timestamp_seconds("time")).withWatermark("event_time", lateness)
 
 
-def exact_distinct_users_stream(events: DataFrame, width_seconds: int = 60) -> DataFrame:
-    """Exact distinct users per window for a stream.
+def window_users_frame(events: DataFrame, width_seconds: int = 60) -> DataFrame:
+    """Each user of each window, with their number of events.
 
-    Streams cannot run a distinct count, so each (window, user) is kept once
-    by a deduplication whose state the watermark also evicts, then counted.
-    Counting the id column keeps windows with only matches at 0.
+    Streams cannot run a distinct count, so the stored result keeps one row per
+    (window, user) and is counted when read. The aggregation combines before
+    the shuffle: the many matches of a window, which have no ``user_id``, arrive
+    as one row per task and keep windows without users in the result.
     """
-    keyed = events.withColumn("window", F.window("event_time", f"{int(width_seconds)} seconds"))
-    unique = keyed.dropDuplicates(["window", "user_id"])
-    counted = unique.groupBy("window").agg(F.count("user_id").alias("distinct_users"))
-    return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                          "distinct_users")
+    agg = (events.groupBy(F.window("event_time", f"{int(width_seconds)} seconds").alias("window"), "user_id")
+           .agg(F.count(F.lit(1)).alias("events")))
+    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "user_id", "events")
 
 
 def kpi_frame(events: DataFrame, name: str, lateness: str = "1 minute", width_seconds: int = 60) -> DataFrame:
@@ -69,7 +69,7 @@ def kpi_frame(events: DataFrame, name: str, lateness: str = "1 minute", width_se
     if name == "distinct_users_per_minute":
         return metrics.distinct_users_per_window(_watermarked(events, None, lateness), width_seconds)
     if name == "distinct_users_per_minute_exact":
-        return exact_distinct_users_stream(_watermarked(events, None, lateness), width_seconds)
+        return window_users_frame(_watermarked(events, None, lateness), width_seconds)
     if name == "revenue_by_country":
         return metrics.revenue_by_country(_watermarked(events, metrics.PURCHASE, lateness), width_seconds)
     if name == "matches_by_country":
@@ -81,7 +81,7 @@ def start_kpi(events: DataFrame, name: str, output_root: str, checkpoint_root: s
               trigger: dict | None = None, lateness: str = "1 minute", query_name: str | None = None
               ) -> StreamingQuery:
     """Start one KPI query in update mode, refreshed every minute by default."""
-    sink = KeyedUpdateLog(f"{output_root}/{name}", KPI_KEYS[name])
+    sink = stored_updates(output_root, name)
     return (kpi_frame(events, name, lateness).writeStream.outputMode("update")
             .foreachBatch(sink.write_batch)
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
@@ -126,22 +126,37 @@ def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = Non
         raise TimeoutError(f"query {unfinished[0]} did not finish")
 
 
+def stored_updates(output_root: str, name: str) -> KeyedUpdateLog:
+    """The stored output of one KPI."""
+    return KeyedUpdateLog(f"{output_root}/{name}", KPI_KEYS[name])
+
+
 def kpi_result(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """The latest value of every key of one KPI's stored output."""
-    return KeyedUpdateLog(f"{output_root}/{name}", KPI_KEYS[name]).latest(spark)
+    latest = stored_updates(output_root, name).latest(spark)
+    if name == "distinct_users_per_minute_exact":
+        return latest.groupBy("window_start", "window_end").agg(F.count("user_id").alias("distinct_users"))
+    return latest
+
+
+DAILY_USER_KEYS = ("event_date", "country", "platform", "user_id")
 
 
 def daily_users_frame(launches: DataFrame) -> DataFrame:
-    """Streaming daily distinct launching players; no event is dropped for lateness.
+    """Launches per day, country, platform and player; none is dropped for lateness.
 
-    Each (day, country, platform, user) is kept once by a deduplication, then
-    counted; without a watermark the state keeps every day, which is what an
-    exact, never-late count requires.
+    Without a watermark the state keeps every day, which is what an exact,
+    never-late count requires. :func:`count_daily_users` turns the stored rows
+    into the report.
     """
     inits = launches.where(F.col("event_type") == metrics.INIT).withColumn(
         "event_date", F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int")))
-    unique = inits.dropDuplicates(["event_date", "country", "platform", "user_id"])
-    return unique.groupBy("event_date", "country", "platform").agg(F.count("user_id").alias("distinct_users"))
+    return inits.groupBy(*DAILY_USER_KEYS).agg(F.count(F.lit(1)).alias("launches"))
+
+
+def count_daily_users(stored: DataFrame) -> DataFrame:
+    """Distinct players per day, country and platform of the stored launch counts."""
+    return stored.groupBy(*DAILY_USER_KEYS[:3]).agg(F.count("user_id").alias("distinct_users"))
 
 
 def players_latest_launch_frame(events: DataFrame) -> DataFrame:

@@ -94,8 +94,26 @@ def test_contract_validation(raw):
     assert {o for o, v in tolerated.items() if not v} == {1, 2, 3, 4, 5, 6, 7, 8, 9, 11}
 
 
-def test_huge_amounts_do_not_fail_the_job(spark):
-    huge = raw_log(spark, ['{"event-type":"in-app-purchase","time":60,"purchase_value":100000000000000000}',
-                           '{"event-type":"in-app-purchase","time":61,"purchase_value":1.25}'])
-    got = [tuple(r) for r in metrics.purchases_per_window(events.forwarded_events(huge)).collect()]
-    assert got == [(dt.datetime(1970, 1, 1, 0, 1), dt.datetime(1970, 1, 1, 0, 2), 2, Decimal("1.25"))]
+def test_huge_amounts_leave_no_smaller_total(spark):
+    purchase = '{"event-type":"in-app-purchase","time":%d,"purchase_value":%s}'
+    huge = raw_log(spark, [purchase % (60, "100000000000000000"), purchase % (61, "1.25"),
+                           purchase % (120, "9000000000000000.005"), purchase % (121, "-1.005"),
+                           purchase % (180, "1e300"), purchase % (181, "2")])
+    got = {tuple(r)[2:] for r in metrics.purchases_per_window(events.forwarded_events(huge)).collect()}
+    assert got == {(2, None), (2, Decimal("8999999999999999.00"))}
+
+
+def test_ids_and_contract_integers_have_any_width(spark):
+    wide = "123456789012345678901234567890123456789012345"
+    template = '{"event-type":"init","time":60,"user-id":%s,"country":"US","platform":"ios"}'
+    raw = raw_log(spark, [template % v for v in (wide, "12345678901234567890", "1.0", "1e3", "12345678901234567890.0", "7")])
+    got = [r["user_id"] for r in decode.parse_all_events(raw).orderBy("msg_offset").collect()]
+    assert got == [wide, "12345678901234567890", None, None, None, "7"]
+    rules = [r["violations"] for r in contracts.validate_init(raw).orderBy("msg_offset").collect()]
+    assert rules == [[], [], ["type:user-id"], ["type:user-id"], ["type:user-id"], []]
+
+
+def test_generated_code_parses_each_payload_once(spark, raw):
+    plan = decode.parse_all_events(raw)._jdf.queryExecution()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package$").__getattr__("MODULE$").codegenString(plan.executedPlan())
+    assert code.partition("Generated code:")[2].count("parseJson(") == 1

@@ -8,7 +8,7 @@ import json
 import os
 
 from helpers import raw_log, write_raw_log
-from gamelens.operators import events, lateness
+from gamelens.operators import events
 from gamelens.sources.raw_log import stream_log_files, stream_table
 from gamelens.streaming import cleaner, kpis
 
@@ -46,28 +46,39 @@ def test_late_rows_are_dropped_once_the_watermark_passes_their_window(spark, scr
     assert final == {(_window(0), 3), (_window(60), 2), (_window(120), 1), (_window(360), 1)}
 
 
-def _replayed_drops(spark, minutes):
-    payloads, brokers = [], []
-    for minute, times in zip(minutes, STEPS):
-        for t in times:
-            payloads.append(_match(t))
-            brokers.append(1_000_020 + 60 * minute)
-    raw = raw_log(spark, payloads, broker_seconds=brokers)
-    report = lateness.late_rows_report(events.forwarded_events(raw)).collect()
-    return {(r["kpi"], r["window_start"]): r["dropped_rows"] for r in report}
-
-
-def test_watermark_replay_keeps_the_late_row_in_back_to_back_batches(spark):
-    # One batch per minute with data every minute: the late-row cutoff trails
-    # by a batch, so time 30 still finds its window open, as the stream does.
-    assert _replayed_drops(spark, [0, 1, 2, 3]) == {}
-
-
-def test_watermark_replay_drops_the_late_row_after_an_idle_minute(spark):
-    # An idle trigger before the late rows lets a batch without data advance
-    # the watermark to 90, so time 30 (window end 60) is dropped.
-    assert _replayed_drops(spark, [0, 1, 3, 4]) == {("matches_by_country", _window(0)): 1,
-                                                     ("distinct_users_per_minute", _window(0)): 1}
+def test_late_rows_are_the_delivered_minus_the_counted_events(spark, scratch):
+    # After the second part the watermark stands at 340, so the event at 30 of
+    # the last part finds its window closed in every stream.
+    payloads = [[_match(30), _match(70)], [_match(400)], [_match(401)], [_match(31), _match(402)]]
+    from gamelens.streaming import late_rows
+    for part, batch in enumerate(payloads):
+        raw_log(spark, batch, start_offset=10 * part).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
+        source = events.cleaned_events(stream_log_files(spark, f"{scratch}/inbox"))
+        kpis.await_all([kpis.start_kpi(source, "matches_by_country", f"{scratch}/out", f"{scratch}/ckpt",
+                                       trigger={"availableNow": True})], 300)
+    delivered = events.cleaned_events(spark.read.parquet(f"{scratch}/inbox"))
+    got = {(r["window_start"], r["accepted"], r["dropped"]) for r in late_rows.accepted_and_dropped(
+        spark, delivered, f"{scratch}/out", "matches_by_country").collect()}
+    assert got == {(_window(0), 1, 1), (_window(60), 1, 0), (_window(360), 3, 0)}
+
+
+def test_streams_resume_between_deliveries(spark, scratch):
+    """A stop between two deliveries gives the result of an uninterrupted run."""
+    from gamelens.plans import batch, jobs
+    from helpers import write_raw_log
+    first = ['{"event-type":"init","time":60,"user-id":"1","country":"US","platform":"ios"}',
+             '{"event-type":"init","time":61,"user-id":"2","country":"US","platform":"ios"}', _match(62)]
+    second = ['{"event-type":"init","time":63,"user-id":"1","country":"US","platform":"ios"}',
+              '{"event-type":"init","time":86461,"user-id":"1","country":"US","platform":"ios"}']
+    write_raw_log(spark, f"{scratch}/log", first)
+    jobs.daily_users_stream(spark, f"{scratch}/log", output=f"{scratch}/daily", max_files_per_trigger=1)
+    jobs.distinct_users_per_minute_stream_exact(spark, f"{scratch}/log", output=f"{scratch}/users", max_files_per_trigger=1)
+    raw_log(spark, second, start_offset=10).write.mode("append").parquet(f"{scratch}/log/raw_events.parquet")
+    daily = jobs.daily_users_stream(spark, f"{scratch}/log", output=f"{scratch}/daily", max_files_per_trigger=1)
+    assert {(str(r["event_date"]), r["distinct_users"]) for r in daily.collect()} == {("1970-01-01", 2), ("1970-01-02", 1)}
+    users = jobs.distinct_users_per_minute_stream_exact(spark, f"{scratch}/log", output=f"{scratch}/users", max_files_per_trigger=1)
+    assert {tuple(r) for r in users.collect()} == {tuple(r) for r in batch.distinct_users_per_minute_exact(
+        spark, f"{scratch}/log").collect()}
 
 
 def test_cleaner_restart_loses_and_repeats_nothing(spark, scratch):
