@@ -110,10 +110,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     Words are separated by white space. Items under five words are too short
     to tell a leak from chance and match nothing; null texts match nothing;
     repeated documents or items give one row for each pair of ids. Other
-    columns are not read.
+    columns are not read. Items are meant to be questions and passages: one of
+    thousands of words costs its length at each place where it might begin.
     """
     items = write_once(benchmark_items(benchmark), "items")
-    anchors = items.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct()
+    # Where an item repeats a shingle, the first place is enough to align a copy.
+    anchors = (items.select("item_id", "n_words", F.posexplode("shingles").alias("at", "shingle"))
+               .groupBy("item_id", "n_words", "shingle").agg(F.min("at").alias("at"))
+               .select("n_words", "at", "shingle").distinct())
     anchors = write_once(anchors, "anchors")
     # Each pass over the documents broadcasts a bounded part of the items.
     passes = max(1, -(-anchors.count() // ITEM_SHINGLES_PER_PASS))
