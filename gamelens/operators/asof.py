@@ -12,12 +12,15 @@ into buckets and the work is keyed by (key, bucket):
 1. left and right rows are tagged and unioned; a running ``max`` over a window
    partitioned by (key, bucket) and ordered by time, with facts sorted before
    rows at equal times, gives the latest fact *within* the bucket;
-2. a per-(key, bucket) summary holds each bucket's latest fact; a running
-   ``max`` over earlier buckets of the key gives the latest fact *before* the
-   bucket - that window holds one row per active bucket of a key, so it stays
-   small however hot the key is;
+2. a per-(key, bucket) summary, combined before it is shuffled, holds each
+   bucket's latest fact; a running ``max`` over earlier buckets of the key gives
+   the latest fact *before* the bucket - that window holds one row per active
+   bucket of a key, so it stays small however hot the key is;
 3. the two are joined on (key, bucket) and the greater value wins.
 
+Both steps read the input. Pass stored tables (a checkpoint), so that it is
+not computed twice.
+
 The result is exact for any bucket width; the width only moves work between
 the two windows.
 """
@@ -27,8 +30,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelens.sources.workspace import shared_root
-
 # Number of buckets that rows without a key or time are spread over.
 UNKEYED_SPREAD = 4096
 
@@ -37,13 +38,18 @@ def _bucket(t: Column, bucket_width: int) -> Column:
     return F.floor(t / F.lit(bucket_width)).cast("bigint")
 
 
+def _join_key(key: Column) -> Column:
+    """The key as text that is never empty; rows without a key take the empty text."""
+    return F.concat(F.lit("="), key.cast("string"))
+
+
 def _left_tags(key: Column, time: Column, row: Column, bucket_width: int) -> list[Column]:
     # Left rows without a key or time match nothing. They stay in the same
     # pass, spread over negative buckets by a hash of the row so that they
     # neither meet real facts nor pile up in one task.
     unkeyed = key.isNull() | time.isNull()
     spread = F.lit(-1) - F.pmod(F.xxhash64(row), F.lit(UNKEYED_SPREAD))
-    return [F.when(~unkeyed, key).alias("_k"),
+    return [F.when(unkeyed, F.lit("")).otherwise(_join_key(key)).alias("_k"),
             F.when(unkeyed, spread).otherwise(_bucket(time, bucket_width)).cast("bigint").alias("_b"),
             time.cast("bigint").alias("_t"), F.lit(1).alias("_kind")]
 
@@ -66,7 +72,7 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
         *_left_tags(F.col(key), F.col(left_time), row, bucket_width),
         *[F.lit(None).cast(value_types[n]).alias(f"_v_{n}") for n in names], row.alias("_row"))
     rrows = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(key).alias("_k"), _bucket(F.col(right_time), bucket_width).alias("_b"),
+        _join_key(F.col(key)).alias("_k"), _bucket(F.col(right_time), bucket_width).alias("_b"),
         F.col(right_time).cast("bigint").alias("_t"),
         F.lit(0).alias("_kind"), *[values[n].alias(f"_v_{n}") for n in names],
         F.lit(None).cast(lrows.schema["_row"].dataType).alias("_row"))
@@ -78,8 +84,7 @@ def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Colu
     """As :func:`asof_latest`, when facts and rows come from the same frame.
 
     Each input row is a fact (``is_fact``), a row to look up (``is_row``) or
-    neither; the two must not overlap. Building both sides from one scan
-    means the input - typically a parse of the raw log - is computed once.
+    neither; the two must not overlap.
     Returns ``row_cols`` of the looked-up rows plus one column per value.
     """
     names = list(values)
@@ -87,7 +92,7 @@ def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Colu
     left_tags = _left_tags(key, time, row, bucket_width)
     fact_ok = is_fact & key.isNotNull() & time.isNotNull()
     tagged = df.where(fact_ok | is_row).select(
-        F.when(is_row, left_tags[0]).otherwise(key).alias("_k"),
+        F.when(is_row, left_tags[0]).otherwise(_join_key(key)).alias("_k"),
         F.when(is_row, left_tags[1]).otherwise(_bucket(time, bucket_width)).alias("_b"),
         time.cast("bigint").alias("_t"),
         F.when(is_row, F.lit(1)).otherwise(F.lit(0)).alias("_kind"),
@@ -97,33 +102,13 @@ def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Colu
 
 
 def _resolve(tagged: DataFrame, names: list[str], left_cols: list[str]) -> DataFrame:
-    """The latest fact for each tagged row: within its bucket, else carried in.
-
-    The tagged rows feed two branches (the rows and the per-bucket summary),
-    so they are checkpointed to the session's reliable checkpoint folder
-    first; otherwise each branch would recompute them, parsing the raw log
-    twice.
-    """
-    if not tagged.isStreaming:
-        shared_root(tagged.sparkSession)
-        tagged = tagged.checkpoint(eager=True)
-    ordered = Window.partitionBy("_k", "_b").orderBy("_t", "_kind")
-    within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    windowed = tagged.select(
-        "_k", "_b", "_kind", "_row",
-        *[F.max(f"_v_{n}").over(within).alias(f"_in_{n}") for n in names],
-        *[F.max(f"_v_{n}").over(whole).alias(f"_last_{n}") for n in names])
-    in_bucket = windowed.where(F.col("_kind") == 1).drop(*[f"_last_{n}" for n in names])
-
-    # The summary comes from the same windowed rows, which are already
-    # partitioned by (key, bucket), so the input is parsed and shuffled once.
+    """The latest fact for each tagged row: within its bucket, else carried in."""
+    within = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_bucket = tagged.select(
+        "_k", "_b", "_kind", "_row", *[F.max(f"_v_{n}").over(within).alias(f"_in_{n}") for n in names]).where("_kind = 1")
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = windowed.groupBy("_k", "_b").agg(*[F.max(f"_last_{n}").alias(f"_last_{n}") for n in names])
-    prior = summary.select(F.col("_k").alias("_pk"), F.col("_b").alias("_pb"),
-                           *[F.max(f"_last_{n}").over(earlier).alias(f"_prior_{n}") for n in names])
-
-    on = F.col("_k").eqNullSafe(F.col("_pk")) & (F.col("_b") == F.col("_pb"))
-    joined = in_bucket.join(prior, on, "inner")
-    return joined.select(*[F.col("_row")[c].alias(c) for c in left_cols],
-                         *[F.greatest(F.col(f"_in_{n}"), F.col(f"_prior_{n}")).alias(n) for n in names])
+    prior = (tagged.groupBy("_k", "_b").agg(*[F.max(f"_v_{n}").alias(f"_last_{n}") for n in names])
+             .select("_k", "_b", *[F.max(f"_last_{n}").over(earlier).alias(f"_prior_{n}") for n in names]))
+    return (in_bucket.join(prior, ["_k", "_b"])
+            .select(*[F.col("_row")[c].alias(c) for c in left_cols],
+                    *[F.greatest(F.col(f"_in_{n}"), F.col(f"_prior_{n}")).alias(n) for n in names]))

@@ -16,11 +16,12 @@ player sends a large share of all events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.operators.asof import asof_latest, asof_latest_one_pass
 from gamelens.operators.metrics import INIT, MATCH, PURCHASE
+from gamelens.sources.workspace import shared_root
 
 # Width of the time buckets the as-of lookup is keyed by, in seconds.
 ATTRIBUTION_BUCKET_SECONDS = 60
@@ -35,32 +36,37 @@ def attributable_events(events: DataFrame) -> DataFrame:
                     F.col("country").alias("own_country"), *extra))
 
 
-def attribute_country(events: DataFrame, bucket_seconds: int = ATTRIBUTION_BUCKET_SECONDS) -> DataFrame:
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` in the shared checkpoint folder, so that its branches decode the log once."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def attribute_country(events: DataFrame, bucket_seconds: int = ATTRIBUTION_BUCKET_SECONDS,
+                      with_launches: bool = False) -> DataFrame:
     """Each purchase and match with its own country, else its player's launch country.
 
-    Adds ``has_launch``: whether the player had any launch (whatever its
-    country) at or before the event. Output columns: ``msg_offset,
-    event_type, player_id, time, country, has_launch`` and ``amount`` when
-    the input carries it. Launches and events are taken from one scan.
+    Only events without a country are looked up. ``with_launches`` looks up all
+    and adds ``has_launch``: whether the player had any launch (whatever its
+    country) at or before the event. Output columns: ``msg_offset, event_type,
+    player_id, time, country`` and ``amount`` when the input carries it.
     """
-    extra = [c for c in ("amount",) if c in events.columns]
-    is_target = F.col("event_type").isin(PURCHASE, MATCH) & F.col("time").isNotNull()
-    is_launch = (F.col("event_type") == INIT) & F.col("time").isNotNull() & F.col("user_id").isNotNull()
+    columns = ["msg_offset", "event_type", "player_id", "time", "country", *(c for c in ("amount",) if c in events.columns)]
+    is_launch = F.col("event_type") == INIT
     player = F.when(F.col("event_type") == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
-    prepared = events.select("msg_offset", "event_type", player.alias("player_id"), "time",
-                             F.col("country").alias("own_country"), "country", *extra,
-                             is_target.alias("_is_target"), is_launch.alias("_is_launch"))
-    with_country = F.when(F.col("country").isNotNull(), F.struct(F.col("time").alias("launch_time"), "country"))
-    looked_up = asof_latest_one_pass(
-        prepared, key=F.col("player_id"), time=F.col("time"), is_fact=F.col("_is_launch"),
-        is_row=F.col("_is_target"),
-        values={"_launch": with_country, "_any_launch": F.struct(F.col("time").alias("launch_time"))},
-        row_cols=["msg_offset", "event_type", "player_id", "time", "own_country", *extra],
-        bucket_width=bucket_seconds)
-    return looked_up.select(
-        "msg_offset", "event_type", "player_id", "time",
-        F.coalesce(F.col("own_country"), F.col("_launch.country")).alias("country"),
-        F.col("_any_launch").isNotNull().alias("has_launch"), *extra)
+    prepared = _stored(events.where(F.col("event_type").isin(INIT, PURCHASE, MATCH) & F.col("time").isNotNull())
+                       .withColumn("player_id", player).select(*columns))
+    missing = ~is_launch & (F.lit(with_launches) | F.col("country").isNull())
+    launch = F.struct(F.col("time").alias("launch_time"), "country")
+    values = {"_launch": F.when(F.col("country").isNotNull(), launch)}
+    if with_launches:
+        values["_any_launch"] = F.struct(F.col("time").alias("launch_time"))
+    looked_up = asof_latest_one_pass(prepared, key=F.col("player_id"), time=F.col("time"), is_fact=is_launch,
+                                     is_row=missing, values=values, row_cols=columns, bucket_width=bucket_seconds)
+    filled = looked_up.withColumn("country", F.coalesce("country", "_launch.country"))
+    if with_launches:
+        return filled.select(*columns, F.col("_any_launch").isNotNull().alias("has_launch"))
+    return filled.select(*columns).union(prepared.where(~is_launch & F.col("country").isNotNull()))
 
 
 def unattributed_events(attributed: DataFrame) -> DataFrame:
@@ -78,14 +84,15 @@ def attribute_country_from_accounts(events: DataFrame, accounts: DataFrame,
     before the event time; ties go to the later ``updated_at``, then the
     larger ``change_id``. Its country is used as stored, even NULL.
     """
-    targets = attributable_events(events).withColumn("_t_us", F.col("time") * F.lit(1_000_000))
+    targets = _stored(attributable_events(events).withColumn("_t_us", F.col("time") * F.lit(1_000_000)))
     versions = accounts.select("player_id", F.unix_micros("valid_from").alias("_from_us"),
                                "valid_from", "updated_at", "change_id", "country")
     version = F.struct("valid_from", "updated_at", "change_id", "country")
-    looked_up = asof_latest(targets, versions, key="player_id", left_time="_t_us", right_time="_from_us",
+    looked_up = asof_latest(targets.where("own_country IS NULL"), versions, key="player_id", left_time="_t_us", right_time="_from_us",
                             values={"_version": version}, bucket_width=bucket_seconds * 1_000_000)
-    filled = F.when(F.col("own_country").isNotNull(), F.col("own_country")).otherwise(F.col("_version.country"))
-    return looked_up.select("msg_offset", "event_type", "player_id", "time", filled.alias("country"))
+    columns = ["msg_offset", "event_type", "player_id", "time"]
+    return (looked_up.select(*columns, F.col("_version.country").alias("country"))
+            .union(targets.where("own_country IS NOT NULL").select(*columns, "own_country")))
 
 
 def current_player_accounts(accounts: DataFrame) -> DataFrame:
@@ -103,6 +110,28 @@ def current_player_accounts(accounts: DataFrame) -> DataFrame:
                          "_v.platform", "_v.device", "_v.coin_balance", "_v.player_level")
 
 
+def player_account_history(accounts: DataFrame) -> DataFrame:
+    """Profile versions with start and end (null: still in effect).
+
+    Exports of one player and ``valid_from`` count once: the latest
+    ``updated_at`` wins, then the largest ``change_id``. The next start is
+    looked up within the month, and for a month's last version in the months
+    after it, so that a player with very many versions is spread over tasks.
+    """
+    versions = (accounts.groupBy("player_id", "valid_from")
+                .agg(F.max(F.struct("updated_at", "change_id", "country", "platform", "device",
+                                    "coin_balance", "player_level")).alias("v"))
+                .withColumn("month", F.trunc("valid_from", "month")))
+    later = Window.partitionBy("player_id").orderBy("month")
+    months = (versions.groupBy("player_id", "month").agg(F.min("valid_from").alias("first"))
+              .select("player_id", "month", F.lead("first").over(later).alias("next_month_start")))
+    within = Window.partitionBy("player_id", "month").orderBy("valid_from")
+    return (versions.withColumn("next_start", F.lead("valid_from").over(within)).join(months, ["player_id", "month"])
+            .select("player_id", "valid_from", F.coalesce("next_start", "next_month_start").alias("valid_to"),
+                    "v.change_id", "v.updated_at", "v.country", "v.platform", "v.device", "v.coin_balance",
+                    "v.player_level"))
+
+
 def players_latest_launch(events: DataFrame) -> DataFrame:
     """Each player's latest launch: time, then the greatest offset at that time."""
     launches = events.where((F.col("event_type") == INIT) & F.col("time").isNotNull()

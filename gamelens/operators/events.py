@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.operators import quarantine
-from gamelens.operators.decode import decode_event_rows
+from gamelens.operators.decode import decode_event_rows, match_columns
 from gamelens.operators.enrich import clean_typed_columns
 
 EVENT_COLUMNS = [
@@ -39,6 +39,13 @@ def forwarded_events(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     return decoded.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
 
 
+def forwarded_matches(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Matches that pass the quarantine, with both players' post-match objects."""
+    decoded = decode_event_rows(raw, zone).withColumn("reject_reason", quarantine.reject_reason())
+    return (decoded.where(F.col("reject_reason").isNull() & (F.col("event_type") == "match"))
+            .select("msg_offset", "time", "event_date", *match_columns()))
+
+
 def cleaned_events(raw: DataFrame, mapping: dict[str, str] | None = None, zone: str = "UTC") -> DataFrame:
     """Forwarded rows with upper-cased ``platform`` and mapped ``country``."""
     return clean_typed_columns(forwarded_events(raw, zone), mapping)

@@ -12,7 +12,7 @@ cents, so totals do not depend on how rows are partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.functions.time import micros_window_bounds
@@ -178,6 +178,50 @@ def match_outcomes_per_tier(events: DataFrame) -> DataFrame:
                  F.max("duration").alias("max_duration")))
 
 
+def match_duration_quantiles(events: DataFrame) -> DataFrame:
+    """Matches and approximate duration quartiles per UTC day and game tier.
+
+    The quartiles come from mergeable summaries of bounded size, whose rank
+    error is far below one percent.
+    """
+    quartile = lambda k: F.get("quartiles", F.lit(k))
+    return (_timed(events, MATCH).groupBy("event_date", "game_tier")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.percentile_approx("duration", [0.25, 0.5, 0.75], 2000).alias("quartiles"))
+            .select("event_date", "game_tier", "matches", quartile(0).alias("duration_q1"),
+                    quartile(1).alias("duration_median"), quartile(2).alias("duration_q3")))
+
+
+def peak_concurrent_matches(events: DataFrame) -> DataFrame:
+    """The greatest number of matches running in one second of each UTC day.
+
+    A match runs for ``duration`` seconds up to its ``time``. Starts and ends
+    are summed per second, then per day; what runs at midnight is carried into
+    the day, so that each day is looked at by itself.
+    """
+    day_seconds = 86400
+    # No reported day lies before the one that ends at second 0.
+    begin = F.greatest(F.col("time") - F.col("duration"), F.lit(-day_seconds))
+    last_day = F.floor((F.col("time") - 1) / day_seconds) * day_seconds
+    moment = lambda at, change, reported: F.struct(at.cast("bigint").alias("at"), F.lit(change).cast("bigint").alias("change"),
+                                                   F.lit(reported).alias("reported"))
+    steps = (_timed(events, MATCH).where("duration > 0")
+             .select(F.explode(F.array(moment(begin, 1, False), moment(F.col("time"), -1, False),
+                                       moment(last_day, 0, True))).alias("m"))
+             .groupBy("m.at").agg(F.sum("m.change").alias("change"), F.bool_or("m.reported").alias("reported"))
+             .withColumn("day", F.floor(F.col("at") / day_seconds)))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (steps.groupBy("day").agg(F.sum("change").alias("change"), F.bool_or("reported").alias("reported"))
+            .select("day", "reported", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+            .where("reported").drop("reported"))
+    running = F.col("carried") + F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    return (steps.join(days, "day").select("day", "at", running.alias("running"))
+            .groupBy("day").agg(F.max(F.struct("running", (-F.col("at")).alias("earlier"))).alias("peak"))
+            .select(F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"),
+                    F.col("peak.running").alias("peak_matches"),
+                    F.timestamp_seconds(-F.col("peak.earlier")).alias("peak_time")))
+
+
 def repeated_payloads_per_window(raw: DataFrame, width_seconds: int = 60) -> DataFrame:
     """Per broker-time window: messages, and messages whose payload bytes repeat
     an earlier message of the log (client retries; they are reported, never

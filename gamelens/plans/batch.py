@@ -2,17 +2,19 @@
 
 Each function takes a session and the folder that holds the tables, reads
 what it needs and returns the result as a DataFrame. Most run nothing until
-the caller acts; the as-of attributions first checkpoint their shared input,
-and lookups count their rows before deciding to broadcast.
+the caller acts; the as-of attributions and the churn model first checkpoint
+their shared input.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.country import map_country
-from gamelens.operators import attribution, contracts, decode, enrich, events, metrics, quarantine
+from gamelens.operators import attribution, churn, contracts, decode, enrich, events, metrics, players, quarantine
 from gamelens.sources.tables import read_country_codes, read_player_accounts, read_raw_events
 
 
@@ -198,22 +200,21 @@ def attribute_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and matches counted with those whose player had not launched yet."""
-    return attribution.unattributed_events(attribution.attribute_country(events.all_events(_raw(spark, data_dir))))
+    return attribution.unattributed_events(
+        attribution.attribute_country(events.all_events(_raw(spark, data_dir)), with_launches=True))
 
 
 def revenue_by_country_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute revenue by country after filling missing countries from launches."""
-    attributed = attribution.attribute_country(events.forwarded_events(_raw(spark, data_dir)))
-    purchases = attributed.where(F.col("event_type") == metrics.PURCHASE).withColumn(
-        "country", map_country(F.col("country")))
+    needed = events.forwarded_events(_raw(spark, data_dir)).where(F.col("event_type").isin(metrics.INIT, metrics.PURCHASE))
+    purchases = attribution.attribute_country(needed).withColumn("country", map_country(F.col("country")))
     return metrics.revenue_by_country(purchases, 60)
 
 
 def matches_by_country_attributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute match counts by country after filling missing countries from launches."""
-    attributed = attribution.attribute_country(events.forwarded_events(_raw(spark, data_dir)))
-    matches = attributed.where(F.col("event_type") == metrics.MATCH).withColumn(
-        "country", map_country(F.col("country")))
+    needed = events.forwarded_events(_raw(spark, data_dir)).where(F.col("event_type").isin(metrics.INIT, metrics.MATCH))
+    matches = attribution.attribute_country(needed).withColumn("country", map_country(F.col("country")))
     return metrics.matches_by_country(matches, 60)
 
 
@@ -280,3 +281,51 @@ def match_outcomes_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_payloads_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker minute: messages, and those repeating an earlier payload byte for byte."""
     return metrics.repeated_payloads_per_window(_raw(spark, data_dir), 60)
+
+
+def match_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and game tier: matches and approximate duration quartiles."""
+    return metrics.match_duration_quantiles(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: the most matches running at once, and the first second of that peak."""
+    return metrics.peak_concurrent_matches(events.forwarded_events(_raw(spark, data_dir)))
+
+
+# Reports about players ------------------------------------------------------------
+
+def player_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each player's play sessions, separated by half an hour without activity."""
+    return players.player_sessions(events.forwarded_events(_raw(spark, data_dir)), gap_seconds)
+
+
+def player_level_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and UTC day: first and last post-match level and coin balance."""
+    return players.player_level_progress(events.forwarded_matches(_raw(spark, data_dir)))
+
+
+def launch_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue by the day of a player's first launch and the days since."""
+    return players.launch_cohort_report(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def weekly_tier_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The players with the most wins in each game tier and week."""
+    return players.weekly_tier_leaderboard(events.forwarded_events(_raw(spark, data_dir)), places)
+
+
+def player_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account change export as profile versions with start and end."""
+    return attribution.player_account_history(read_player_accounts(spark, data_dir))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of each player active a week ago not to have returned since.
+
+    The cutoff is six days before the date of the log's latest message.
+    """
+    raw = _raw(spark, data_dir)
+    latest = raw.agg(F.floor(F.unix_micros(F.max("broker_ts")) / 86_400_000_000).alias("day")).first()["day"]
+    cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=(latest or 0) - churn.HORIZON_DAYS + 1)
+    return churn.churn_risk(events.forwarded_events(raw), cutoff)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.operators import attribution, contracts, decode, events, metrics, quarantine
+from gamelens.operators import attribution, contracts, decode, events, metrics, players, quarantine
 from gamelens.sources import raw_log
 from gamelens.sources.tables import read_player_accounts, read_raw_events
 from gamelens.sources.workspace import run_folder
@@ -327,6 +327,17 @@ def players_latest_launch_stream(spark: SparkSession, data_dir: str, output: str
     return sink.latest(spark).select("user_id", "last_launch", "country", "platform")
 
 
+def player_lifetime_totals(spark: SparkSession, data_dir: str, output: str | None = None,
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Every player's lifetime activity, wins and spending, kept current from the raw log stream."""
+    run = output or run_folder(spark, "player_lifetime_totals")
+    sink = KeyedUpdateLog(f"{run}/out", ("player_id",))
+    totals = players.player_lifetime_totals(events.forwarded_events(_raw_stream(spark, data_dir, max_files_per_trigger)))
+    query = (totals.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
+    kpis.await_all([query])
+    return sink.latest(spark)
+
 
 def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-based country attribution run as a stream joined to the account table.

@@ -283,3 +283,97 @@ SELECT make_timestamp(broker_us - broker_us % 60000000) AS window_start,
        count(*) AS messages, count(*) FILTER (WHERE repeat) AS repeated_messages
 FROM marked GROUP BY ALL""",
 })
+
+MATCH_FIELDS = DECODED_EVENTS + f"""
+, matches AS (
+    SELECT f.*, {_f(_ID, 'winner')} AS winner, {_f(_INT, 'game-tier')} AS game_tier, {_f(_INT, 'duration')} AS duration
+    FROM forwarded f WHERE event_type = 'match' AND time IS NOT NULL
+)"""
+
+# One row per event and player that it names.
+ACTIVITIES = MATCH_FIELDS + """
+, named AS (
+    SELECT msg_offset, user_id AS player_id FROM forwarded
+    UNION SELECT msg_offset, user_a FROM matches
+    UNION SELECT msg_offset, user_b FROM matches
+), activities AS (
+    SELECT n.player_id, f.time, f.event_type, f.amount, m.winner
+    FROM named n JOIN forwarded f USING (msg_offset) LEFT JOIN matches m USING (msg_offset)
+    WHERE n.player_id IS NOT NULL AND f.time IS NOT NULL
+)"""
+
+REFERENCE_SQL.update({
+    "player_sessions": ACTIVITIES + """
+, gaps AS (
+    SELECT *, coalesce(time - lag(time) OVER (PARTITION BY player_id ORDER BY time) > 1800, true) AS starts
+    FROM activities
+), numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY player_id ORDER BY time) AS session FROM gaps
+)
+SELECT player_id, make_timestamp(min(time) * 1000000) AS session_start, make_timestamp(max(time) * 1000000) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'match') AS matches,
+       count(*) FILTER (WHERE event_type = 'in-app-purchase') AS purchases
+FROM numbered GROUP BY player_id, session""",
+    "player_lifetime_totals": ACTIVITIES + """
+SELECT player_id, make_timestamp(min(time) * 1000000) AS first_seen, make_timestamp(max(time) * 1000000) AS last_seen,
+       count(*) FILTER (WHERE event_type = 'init') AS launches,
+       count(*) FILTER (WHERE event_type = 'in-app-purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'match') AS matches, count(*) FILTER (WHERE winner = player_id) AS wins,
+       TRY_CAST(sum(amount) FILTER (WHERE event_type = 'in-app-purchase') AS DECIMAL(18, 2)) AS revenue
+FROM activities GROUP BY player_id""",
+    "player_level_progress": MATCH_FIELDS + f"""
+, reports AS (
+    SELECT user_a AS player_id, event_date, (time, msg_offset, 0) AS place,
+           {_f(_INT, 'user-a-postmatch-info"."level-after-match')} AS level,
+           {_f(_INT, 'user-a-postmatch-info"."coin-balance-after-match')} AS coins
+    FROM matches WHERE user_a IS NOT NULL AND json_type(doc, '$."user-a-postmatch-info"') = 'OBJECT'
+    UNION ALL
+    SELECT user_b, event_date, (time, msg_offset, 1),
+           {_f(_INT, 'user-b-postmatch-info"."level-after-match')},
+           {_f(_INT, 'user-b-postmatch-info"."coin-balance-after-match')}
+    FROM matches WHERE user_b IS NOT NULL AND json_type(doc, '$."user-b-postmatch-info"') = 'OBJECT'
+)
+SELECT player_id, event_date, arg_min_null(level, place), arg_max_null(level, place),
+       arg_min_null(coins, place), arg_max_null(coins, place)
+FROM reports GROUP BY ALL""",
+    "launch_cohort_report": DECODED_EVENTS + """
+, used AS (
+    SELECT * FROM forwarded WHERE time IS NOT NULL AND user_id IS NOT NULL AND event_type IN ('init', 'in-app-purchase')
+), players AS (
+    SELECT user_id, min(event_date) AS cohort_date FROM used WHERE event_type = 'init' GROUP BY user_id
+), sizes AS (
+    SELECT cohort_date, count(*) AS cohort_players FROM players GROUP BY cohort_date
+)
+SELECT cohort_date, (event_date - cohort_date)::INT AS day_number, cohort_players,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'init') AS retained_players,
+       TRY_CAST(sum(amount) FILTER (WHERE event_type = 'in-app-purchase') AS DECIMAL(18, 2)) AS revenue
+FROM used JOIN players USING (user_id) JOIN sizes USING (cohort_date) WHERE event_date >= cohort_date GROUP BY ALL""",
+    "weekly_tier_leaderboard": MATCH_FIELDS + """
+, wins AS (
+    SELECT date_trunc('week', event_date)::DATE AS week_start, game_tier, winner AS player_id, count(*) AS wins
+    FROM matches WHERE game_tier IS NOT NULL AND winner IS NOT NULL GROUP BY ALL
+)
+SELECT week_start, game_tier, rank() OVER (PARTITION BY week_start, game_tier ORDER BY wins DESC) AS place, player_id, wins
+FROM wins QUALIFY place <= 10""",
+    "peak_concurrent_matches": MATCH_FIELDS + """
+, spans AS (
+    SELECT time - duration AS begin, time AS finish, (time - 1) // 86400 AS day FROM matches WHERE duration > 0
+), moments AS (
+    SELECT DISTINCT d.day, greatest(s.begin, d.day * 86400) AS moment
+    FROM (SELECT DISTINCT day FROM spans) d JOIN spans s ON s.begin < (d.day + 1) * 86400 AND s.finish > d.day * 86400
+), running AS (
+    SELECT m.day, m.moment, count(*) AS n FROM moments m JOIN spans s ON s.begin <= m.moment AND s.finish > m.moment GROUP BY ALL
+)
+SELECT make_timestamp(day * 86400000000)::DATE AS event_date, max(n) AS peak_matches,
+       make_timestamp(arg_max(moment, (n, -moment)) * 1000000) AS peak_time
+FROM running GROUP BY day""",
+    "player_account_history": """
+WITH versions AS (
+    SELECT * FROM player_accounts
+    QUALIFY row_number() OVER (PARTITION BY player_id, valid_from ORDER BY updated_at DESC, change_id DESC) = 1
+)
+SELECT player_id, timezone('UTC', valid_from) AS valid_from,
+       timezone('UTC', lead(valid_from) OVER (PARTITION BY player_id ORDER BY valid_from)) AS valid_to,
+       change_id, timezone('UTC', updated_at) AS updated_at, country, platform, device, coin_balance, player_level
+FROM versions""",
+})
