@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelens.operators import churn, events, metrics, players
-from helpers import raw_log
+from gamelens.plans import jobs
+from helpers import raw_log, write_raw_log
 
 DAY = 1_765_929_600  # 2025-12-17 00:00 UTC
 
@@ -54,3 +55,13 @@ def test_idle_players_are_more_likely_to_stay_away(spark, days):
     assert scores.keys() == {"regular", "gone"}
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores["gone"] > scores["regular"] or days == 1
+
+
+def test_lifetime_totals_continue_after_a_stop(spark, scratch):
+    write_raw_log(spark, f"{scratch}/log", [launch("a", DAY), match(DAY + 60, winner="a")])
+    jobs.player_lifetime_totals(spark, f"{scratch}/log", output=f"{scratch}/totals")
+    (raw_log(spark, [match(DAY - 60, winner="b"), launch("c", DAY)], start_offset=10)
+     .write.mode("append").parquet(f"{scratch}/log/raw_events.parquet"))
+    totals = jobs.player_lifetime_totals(spark, f"{scratch}/log", output=f"{scratch}/totals")
+    got = totals.select("player_id", F.unix_seconds("first_seen"), "launches", "matches", "wins", "revenue").collect()
+    assert {tuple(r) for r in got} == {("a", DAY - 60, 1, 2, 1, None), ("b", DAY - 60, 0, 2, 1, None), ("c", DAY, 1, 0, 0, None)}
