@@ -10,7 +10,10 @@ shingles. Verified links join documents into classes.
 Large bands never meet in one task. Every band names a few pivots, the members
 that share bands with the most documents, found by an aggregation that combines
 before the shuffle; members are compared with these pivots. In a second round
-only links between different classes are left to verify.
+only links between different classes are left to verify. At last the members of
+a band that are still in different classes are compared with each other, in
+parts of bounded size. So every pair that shares a band is compared, unless its
+documents are known to be in one class.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ BANDS, BAND_SAMPLES = 14, 4
 SAMPLES = BANDS * BAND_SAMPLES
 PIVOTS = 4
 BLOCK_BYTES = 1 << 19
+PART_BYTES = 1 << 22
 DOCUMENT_BUCKETS = 1 << 16
 
 # Shingles in under a fifth of all documents weigh the same; more common ones
@@ -173,21 +177,29 @@ def sign_documents(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     return texts.mapInArrow(sign, "id bigint, copy_key binary, bands array<bigint>, samples array<int>")
 
 
-def candidate_links(signed: DataFrame, least_agreement: int) -> DataFrame:
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """``id, place, band, size``: the bands that a document shares with others."""
+    members = signed.select("id", F.posexplode("bands").alias("place", "band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "band")
+
+
+def choose_pivots(shared: DataFrame) -> DataFrame:
+    """``band, pivots``: up to ``PIVOTS`` members that share bands with the most documents."""
+    central = shared.groupBy("id").agg(F.sum("size").alias("partners"))
+    rank = F.struct("partners", "id")
+    slot = F.pmod(F.xxhash64("id", "band"), F.lit(PIVOTS))
+    return (shared.join(central, "id").groupBy("band")
+            .agg(*(F.max(F.when(slot == k, rank)).alias(f"p{k}") for k in range(PIVOTS)))
+            .select("band", F.array_compact(F.array(*(F.col(f"p{k}.id") for k in range(PIVOTS)))).alias("pivots")))
+
+
+def candidate_links(signed: DataFrame, shared: DataFrame, pivots: DataFrame, least_agreement: int) -> DataFrame:
     """``a, b, agreement``: documents that share a band with one of its pivots.
 
     ``agreement`` is the number of equal samples; pairs below
     ``least_agreement`` are left out.
     """
-    members = signed.select("id", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = write_once(members.join(sizes, "band"), "bands")
-    central = shared.groupBy("id").agg(F.sum("size").alias("partners"))
-    rank = F.struct("partners", "id")
-    slot = F.pmod(F.xxhash64("id", "band"), F.lit(PIVOTS))
-    pivots = (shared.join(central, "id").groupBy("band")
-              .agg(*(F.max(F.when(slot == k, rank)).alias(f"p{k}") for k in range(PIVOTS)))
-              .select("band", F.array_compact(F.array(*(F.col(f"p{k}.id") for k in range(PIVOTS)))).alias("pivots")))
     pairs = (shared.join(pivots, "band").select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
              .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
     samples = signed.select("id", "samples")
@@ -197,6 +209,21 @@ def candidate_links(signed: DataFrame, least_agreement: int) -> DataFrame:
             .select("a", "b", agreement.alias("agreement")).where(F.col("agreement") >= least_agreement))
 
 
+def unsettled_members(shared: DataFrame, pivots: DataFrame, classes: DataFrame) -> DataFrame:
+    """``band, place, id, class, outside`` where a band's members are in several classes.
+
+    Pivots are left out, as they were compared with all others. ``outside``
+    tells the members that are not in the band's largest class.
+    """
+    members = (shared.where("size > 2").join(pivots, "band").where(~F.array_contains("pivots", F.col("id")))
+               .join(classes, F.col("id") == F.col("node"), "left")
+               .select("band", "place", "id", F.coalesce("component", "id").alias("class")))
+    largest = (members.groupBy("band", "class").agg(F.count("*").alias("n"))
+               .groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1"))
+    return members.join(largest, "band").select("band", "place", "id", "class", (F.col("class") != F.col("largest")).alias("outside"))
+
+
 def shingle_table(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     """``id, hashes, weights``: each document's shingles in order of their hash."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
@@ -243,6 +270,74 @@ def verify_links(links: DataFrame, shingles: DataFrame, similarity: float) -> Da
             .mapInArrow(verify, "a bigint, b bigint"))
 
 
+def link_classes(group: pa.Table, least_agreement: int, similarity: float) -> pa.Table:
+    """The links ``a, b`` that join classes among the members of one part of a band.
+
+    Rows with ``asks`` are compared with those without. A pair that shares
+    several bands is compared in the first of them, and a pair whose classes
+    were joined by an earlier link is not compared again.
+    """
+    ids, classes = group["id"].to_numpy(), group["class"].to_numpy().copy()
+    asks, outside = (group[name].to_numpy() for name in ("asks", "outside"))
+    samples = group["samples"].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)
+    place = group["place"][0].as_py()
+    others = np.flatnonzero(~asks)
+    codes = weights = bounds = totals = known = None
+    links = []
+    for one in np.flatnonzero(asks):
+        # Two outside members meet in both roles; the smaller id asks.
+        rest = others[(classes[others] != classes[one]) & (~outside[others] | (ids[others] > ids[one]))]
+        same = samples[rest] == samples[one]
+        rest, same = rest[near := same.sum(1) >= least_agreement], same[near]
+        rest = rest[same.reshape(-1, BANDS, BAND_SAMPLES).all(2).argmax(1) == place]
+        if not len(rest):
+            continue
+        if codes is None:
+            hashes = group["hashes"].to_pylist()
+            bounds = np.cumsum([0, *(len(h) // 8 for h in hashes)])
+            distinct, codes = np.unique(np.frombuffer(b"".join(hashes), np.uint64), return_inverse=True)
+            weights = np.frombuffer(b"".join(group["weights"].to_pylist()), np.float32)
+            totals = np.add.reduceat(weights, bounds[:-1], dtype=np.float64)
+            known = np.zeros(len(distinct), np.float32)
+        own = slice(bounds[one], bounds[one + 1])
+        known[codes[own]] = weights[own]
+        lengths = bounds[rest + 1] - bounds[rest]
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(bounds[rest] - starts, lengths)
+        common = np.add.reduceat(np.minimum(known[codes[at]], weights[at]), starts, dtype=np.float64)
+        known[codes[own]] = 0
+        # The same hair below the limit as for single links.
+        linked = rest[common / (totals[one] + totals[rest] - common) >= similarity - 1e-6]
+        joined, firsts = np.unique(classes[linked], return_index=True)
+        links += [(ids[one], ids[other]) for other in linked[firsts]]
+        classes[np.isin(classes, joined)] = classes[one]
+    return pa.table({"a": pa.array([min(link) for link in links], pa.int64()),
+                     "b": pa.array([max(link) for link in links], pa.int64())})
+
+
+def settle_members(unsettled: DataFrame, documents: DataFrame, least_agreement: int, similarity: float) -> DataFrame:
+    """The links ``a, b`` between the classes of each band's members.
+
+    Members outside the band's largest class are compared with all members.
+    Both sides are split into parts of about ``PART_BYTES``, and each pair of
+    parts is a group of its own, so a large band is shared among many tasks.
+    ``documents`` has ``id, samples, hashes, weights``.
+    """
+    sized = unsettled.join(documents.select("id", F.octet_length("hashes").alias("bytes")), "id")
+    parts = lambda size: F.greatest(F.ceil(F.sum(size) / PART_BYTES), F.lit(1)).cast("int")
+    bands = sized.groupBy("band").agg(parts(F.col("bytes")).alias("parts"),
+                                      parts(F.when(F.col("outside"), F.col("bytes")).otherwise(0)).alias("outside_parts"))
+    members = unsettled.join(bands, "band")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["band", "place", "id", "class", "outside"]
+    asking = members.where("outside").select(*columns, F.lit(True).alias("asks"), own("outside_parts").alias("i"),
+                                             every("parts").alias("j"))
+    asked = members.select(*columns, F.lit(False).alias("asks"), every("outside_parts").alias("i"), own("parts").alias("j"))
+    return (asking.union(asked).join(documents, "id").groupBy("band", "i", "j")
+            .applyInArrow(lambda group: link_classes(group, least_agreement, similarity), "a bigint, b bigint"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id",
                            text_column: str = "text") -> DataFrame:
     """``id_column, class_id`` for every document.
@@ -263,7 +358,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column:
     heads = write_once(heads.select("id", "bands", "samples").dropDuplicates(["id"]), "distinct-texts")
     # Chance keeps a pair at the limit above this agreement in 299 of 300 cases.
     deviation = (SAMPLES * similarity * (1 - similarity)) ** 0.5
-    links = write_once(candidate_links(heads, int(SAMPLES * similarity - 2.75 * deviation)), "candidates")
+    least_agreement = int(SAMPLES * similarity - 2.75 * deviation)
+    shared = write_once(shared_bands(heads), "bands")
+    pivots = write_once(choose_pivots(shared), "pivots")
+    links = write_once(candidate_links(heads, shared, pivots, least_agreement), "candidates")
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     compared = write_once(ends, "compared")
     shingles = write_once(shingle_table(texts.join(compared, "id", "left_semi"), weights).dropDuplicates(["id"]),
@@ -278,6 +376,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column:
                .select("a", "b").join(closest, ["a", "b"], "left_anti"))
     second = write_once(verify_links(between, shingles, similarity), "verified")
     classes = connected_components(first.union(second))
+    unsettled = write_once(unsettled_members(shared, pivots, classes), "unsettled")
+    if not unsettled.isEmpty():
+        ids = write_once(unsettled.select("id").distinct(), "unsettled-ids")
+        documents = write_once(shingle_table(texts.join(ids, "id", "left_semi"), weights).dropDuplicates(["id"])
+                               .join(heads.select("id", "samples"), "id"), "unsettled-shingles")
+        third = write_once(settle_members(unsettled, documents, least_agreement, similarity), "verified")
+        if not third.isEmpty():
+            classes = connected_components(first.union(second).union(third))
     members = signed.select("id", "copy_key").join(copies, "copy_key").select("id", "first_id")
     found = (members.join(classes, members["first_id"] == classes["node"], "left")
              .groupBy("id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id")))

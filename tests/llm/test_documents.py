@@ -32,6 +32,23 @@ def test_near_duplicate_classes_are_the_linked_components(spark):
     assert found == dict(enumerate(firsts))
 
 
+def test_near_duplicates_inside_a_large_template_group(spark):
+    # All documents share a template and are 0.74 alike; the planted pairs are 0.85 alike.
+    draw = random.Random(5)
+    template, texts = prose(draw, 400), []
+    for pair in range(150):
+        common = prose(draw, 17) if pair < 50 else ""
+        texts += [f"{template} {common} {prose(draw, 10 if common else 27)}" for _ in range(2)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 if i < 100 else i for i in range(300)}
+
+
+def test_large_bands_are_settled_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", 1 << 15)
+    test_near_duplicates_inside_a_large_template_group(spark)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     found = near_duplicates.near_duplicate_classes(odd_docs).collect()
     classes = {r.doc_id: r.class_id for r in found}
