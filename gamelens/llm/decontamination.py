@@ -71,7 +71,7 @@ def weighted_similarity(left: Column, right: Column) -> Column:
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """``item_id, n_words, shingles, fingerprint`` of items with five words or more."""
-    return (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+    return (benchmark.select("item_id", words_of(F.lower("text")).alias("words"))
             .where(F.size("words") >= SHINGLE_WORDS)
             .select("item_id", F.size("words").alias("n_words"), window_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles"))
             .withColumn("fingerprint", simhash(F.col("shingles"))))
@@ -84,7 +84,7 @@ def matching_places(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     before the shingle, so each match gives the place where the item would lie.
     """
     hashed = docs.select("doc_id", F.posexplode_outer(
-        window_hashes(words_of(F.col("text")), SHINGLE_WORDS)).alias("place", "shingle"))
+        window_hashes(words_of(F.lower("text")), SHINGLE_WORDS)).alias("place", "shingle"))
     return (hashed.join(F.broadcast(anchors), "shingle")
             .select("doc_id", (F.col("place") - F.col("at")).alias("begin"), "n_words").distinct())
 
@@ -100,15 +100,15 @@ def window_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
                     p["begin"] + p["n_words"] - SHINGLE_WORDS + 1 - F.greatest(p["begin"], F.lit(0))).alias("shingles")))
 
     return (docs.join(write_once(found, "places"), "doc_id")
-            .select("doc_id", F.inline_outer(let(window_hashes(words_of(F.col("text")), SHINGLE_WORDS), cut)))
+            .select("doc_id", F.inline_outer(let(window_hashes(words_of(F.lower("text")), SHINGLE_WORDS), cut)))
             .distinct())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, item_id, similarity`` for each document that contains an item.
 
-    Words are separated by white space. Items under five words are too short
-    to tell a leak from chance and match nothing; null texts match nothing;
+    Words are separated by white space and compared in lower case. Items under
+    five words are too short to tell a leak from chance and match nothing; null texts match nothing;
     repeated documents or items give one row for each pair of ids. Other
     columns are not read. Items are meant to be questions and passages: one of
     thousands of words costs its length at each place where it might begin.

@@ -61,11 +61,12 @@ def test_benchmark_items_are_found_in_whole_texts(spark, odd_docs):
     draw = random.Random(4)
     items = [prose(draw, n) for n in (15, 40, 60)] + ["too short", None]
     docs = [prose(draw, 3000) + " " + items[0] + " " + prose(draw, 50), items[1].rsplit(" ", 2)[0],
-            " ".join(items[2].split()[:20]), prose(draw, 100), None, items[2] + " " + items[1], "too short"]
+            " ".join(items[2].split()[:20]), prose(draw, 100), None, items[2] + " " + items[1], "too short",
+            prose(draw, 30) + " " + items[1].upper()]
     found = {r.doc_id: r.item_ids for r in decontamination.mark_contaminated(
         spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
         spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
-    assert found == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: [1, 2], 6: []}
+    assert found == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: [1, 2], 6: [], 7: [1]}
     benchmark = odd_docs.where("doc_id != 8 OR doc_id IS NULL").select(F.col("doc_id").alias("item_id"), "text")
     marked = decontamination.mark_contaminated(odd_docs, benchmark).collect()
     assert len(marked) == odd_docs.count() and {5, 6} <= {r.doc_id for r in marked if r.contaminated}
