@@ -46,6 +46,7 @@ CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 @dataclass
 class Container:
     """A container element with its blocks of text in page order."""
+    tag: str
     path: str
     parent: Container | None
     first_block: int
@@ -143,7 +144,7 @@ def parse_page(source: str) -> Page:
         container = None
         if tag in CONTAINERS and not drops and not dropped:
             step = path_step(tag, named)
-            container = Container(f"{inside.path}/{step}" if inside else step, inside, len(page.blocks))
+            container = Container(tag, f"{inside.path}/{step}" if inside else step, inside, len(page.blocks))
             page.containers.append(container)
             inside = container
         stack.append((tag, container, drops))
@@ -171,14 +172,32 @@ def container_scores(page: Page) -> dict[str, float]:
     return {path: score for path, score in scores.items() if score > 0}
 
 
+def whole_article(container: Container) -> Container | None:
+    """The outermost article around a container, or else the outermost main part."""
+    around: list[Container] = []
+    inner: Container | None = container
+    while inner:
+        around.append(inner)
+        inner = inner.parent
+    return next((c for tag in ("article", "main") for c in reversed(around) if c.tag == tag), None)
+
+
 def text_at(page: Page, paths: list[str]) -> str:
-    """All text under the first of ``paths`` that holds any on this page."""
+    """The articles around the first of ``paths`` that holds any text on this page.
+
+    Headings, introductions and further parts often lie beside the container
+    with the most text. Where no element marks the whole article, all text
+    outside side parts belongs to it.
+    """
     for path in paths:
         parts, covered = [], 0
         for container in page.containers:
-            if container.path == path and container.last_block > covered:
-                parts += page.blocks[max(container.first_block, covered):container.last_block]
-                covered = container.last_block
+            if container.path == path and container.last_block > max(container.first_block, covered):
+                article = whole_article(container)
+                if article is None:
+                    return "\n".join(page.blocks)
+                parts += page.blocks[max(article.first_block, covered):article.last_block]
+                covered = article.last_block
         if parts:
             return "\n".join(parts)
     own = container_scores(page)

@@ -59,3 +59,14 @@ def test_main_text_without_the_parts_around_it(spark):
     assert all(found[i].text == base + "\nmore words here" * (i % 3) for i in range(6))
     assert (found[6].text, found[7].text, found[None].text) == ("just text", "", "a\nb\nc")
     assert found[0].n_chars == len(base)
+
+
+def test_nested_and_split_articles_are_whole():
+    long = "<p>" + "many words " * 50 + "</p>"
+    text = ("many words " * 50).strip()
+    nested = f"<body><p>top</p><article><h1>Title</h1><p>Intro</p><div class=content>{long}</div></article></body>"
+    split = f"<body><nav>menu</nav><div class=post><div class=first>{long}</div><div class=second><p>The end</p></div></div></body>"
+    for source, whole in ((nested, f"Title\nIntro\n{text}"), (split, f"{text}\nThe end")):
+        page = html_text.parse_page(source)
+        scores = html_text.container_scores(page)
+        assert html_text.text_at(page, [max(scores, key=scores.get)]) == whole
