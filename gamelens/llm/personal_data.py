@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow strict
 patterns and checks. Other long numbers may be personal too, but no single rule
-tells. Four labelers look at each: a regular expression for its shape, a
+tells. Items that stand side by side run together in these patterns; cards and
+phone numbers among them are found by their layout. Of what is left, four labelers look at each number: a regular expression for its shape, a
 checksum, a gazetteer of issuer prefixes, and cue words in the text before it.
 Expectation-maximisation over the counts of their vote patterns estimates how
 reliable each labeler is, without hand-made labels; its estimates train a
@@ -30,6 +31,13 @@ CARD = r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9]){8,}+"
 
+# Written layouts of one card inside a longer run of digits, and the places where one may begin.
+CARD_LAYOUTS = (r"[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", r"[0-9]{4}([\x20-]?)[0-9]{6}\1[0-9]{5}(?![0-9])",
+                r"[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{3}(?![0-9])", r"[0-9]{13,19}(?![0-9])")
+CARD_START = r"(?<![0-9])(?=[0-9]{4}[\x20-]?[0-9]{4,6}[\x20-]?[0-9]{4})"
+LONGEST_CARD = 24
+PHONE_BEFORE_IP = r"\+[0-9][\x20().0-9-]*?[0-9](?=[\x20()-]+[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))"
+
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|35|36|6011|64|65)"
 CUES = r"\b(?:card|visa|account|konto|cuenta|compte|iban|phone|tel|mobile|call|fax|contact|passport|ssn|id)\b"
@@ -95,11 +103,39 @@ def base_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that touch none of the others."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
+def neighbour_spans(text: Column, base: Column) -> Column:
+    """Cards and phone numbers that the base patterns miss beside another number.
+
+    A card must have a usual layout, an issuer's prefix and a right checksum.
+    """
+    # The places have no width, so that one card may begin inside another candidate;
+    # the space in front keeps the first of them in line with its gap.
+    places = spans_of(F.concat(F.lit(" "), text), "number", CARD_START, lambda m: m.isNotNull(), CARD_START)
+
+    def card_at(place: Column) -> Column:
+        written = F.substring(text, place["start"], F.lit(LONGEST_CARD))
+        sizes = []
+        for layout in CARD_LAYOUTS:
+            found = F.regexp_extract(written, f"^{layout}", 0)
+            sizes.append(F.when(digits_of(found).rlike(ISSUERS) & is_card(found), F.length(found)))
+        return F.struct(place["kind"].alias("kind"), (place["start"] - 1).alias("start"),
+                        (place["start"] - 1 + F.coalesce(*sizes, F.lit(0))).alias("end"))
+
+    cards = F.filter(F.transform(places, card_at), lambda s: s["end"] > s["start"])
+    phones = spans_of(text, "number", PHONE_BEFORE_IP, lambda m: F.length(digits_of(m)).between(9, 15), r"\+[0-9]")
+    return apart_from(F.concat(cards, phones), base)
+
+
 def other_numbers(text: Column, base: Column) -> Column:
     """Spans of 9 to 19 digits that touch no base span, with the labelers' votes."""
     spans = spans_of(text, "number", NUMBER, lambda m: F.length(digits_of(m)).between(9, 19),
                      "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]")
-    apart = F.filter(spans, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = apart_from(spans, base)
 
     def vote(span: Column) -> Column:
         written = F.substring(text, span["start"] + 1, span["end"] - span["start"])
@@ -187,9 +223,9 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
 def personal_spans(text: Column, model: SpanModel) -> Column:
     """All spans ``kind, start, end`` of a text, by kind and then by position."""
     def with_numbers(base: Column) -> Column:
-        chosen = F.filter(other_numbers(text, base), model.accepts)
-        return F.concat(base, F.transform(chosen, lambda s: F.struct(
-            F.lit(KINDS.index("number")).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+        return let(neighbour_spans(text, base), lambda beside: F.concat(base, F.array_sort(F.concat(beside, F.transform(
+            F.filter(other_numbers(text, F.concat(base, beside)), model.accepts), lambda s: F.struct(
+                F.lit(KINDS.index("number")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))))
 
     return F.when(text.rlike("[0-9@]"), let(base_spans(text), with_numbers)).otherwise(F.array().cast(EMPTY_SPANS))
 

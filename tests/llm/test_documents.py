@@ -152,3 +152,16 @@ def test_personal_data_spans_equal_the_plain_patterns(spark):
         assert [s for s in r.s.split(",") if s and not s.startswith("number")] == want
     masked = docs.where("doc_id < 4").select(personal_data.mask_personal_data(F.col("text"), model)).collect()
     assert [m[0] for m in masked] == [None, "", "4" * 30_000, "[EMAIL]"]
+
+
+def test_personal_data_side_by_side_is_masked(spark):
+    # Made-up texts; the card numbers are public test numbers.
+    texts = {"4111 1111 1111 1111 5500 0000 0000 0004 end": "[NUMBER] [NUMBER] end",
+             "pay 1234 4111 1111 1111 1111 now": "pay 1234 [NUMBER] now",
+             "🙂 4111111111111111 77": "🙂 [NUMBER] 77",
+             "call +1 (017) 555-7713 192.168.100.200": "call [NUMBER] [IP]",
+             "4111 1111 1111 1111": "[CARD]"}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    model = personal_data.fit_span_model(docs.limit(0))
+    masked = docs.select("text", personal_data.mask_personal_data(F.col("text"), model).alias("masked")).collect()
+    assert {r.text: r.masked for r in masked} == texts
