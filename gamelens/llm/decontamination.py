@@ -1,12 +1,12 @@
-"""Documents that contain benchmark items, found by window fingerprints.
+"""Documents that contain benchmark items, found by rare shared shingles.
 
 A benchmark item of n words is compared with windows of n words. Only windows
 that share a five-word shingle with some item of that length can be similar
-enough, so only these are built. Each window and item gets a 64-bit SimHash of
-its shingles. Fingerprints within the search radius agree in at least one of
-radius + 1 blocks of bits, so joining on equal blocks finds all of them.
-Candidates are verified by the exact weighted Jaccard similarity of their
-shingles. All steps are SQL functions.
+enough, so only these are built. A window as similar as required holds most of
+an item's shingles, so it holds at least one of any choice of a few more than
+the rest. The item's rarest ones are chosen, and joining on them finds every
+such window. Candidates are verified by the exact weighted Jaccard similarity
+of their shingles. All steps are SQL functions.
 """
 
 from __future__ import annotations
@@ -20,47 +20,9 @@ from gamelens.llm.tables import write_once
 from gamelens.llm.words import let, window_hashes, words_of
 
 SHINGLE_WORDS = 5
-RADIUS = 15
-BLOCK_BITS = 4
-COUNTER_BITS = 12
 ITEM_SHINGLES_PER_PASS = 500_000
 
 
-def simhash(hashes: Column) -> Column:
-    """Per bit, whether most of the hashes have it set.
-
-    The 64 counters are kept side by side: integer k holds digit k of all of
-    them, and a hash is added like a number with carry.
-    """
-    zero = F.struct(*(F.lit(0).cast("bigint").alias(f"c{k}") for k in range(COUNTER_BITS)))
-
-    def add(counters: Column, carry: Column) -> Column:
-        digits = []
-        for k in range(COUNTER_BITS):
-            digits.append(counters[f"c{k}"].bitwiseXOR(carry).alias(f"c{k}"))
-            carry = counters[f"c{k}"].bitwiseAND(carry)
-        return F.struct(*digits)
-
-    def more_than_half(counters: Column) -> Column:
-        # Compare all counters with half the number of hashes, digit by digit.
-        half = F.floor(F.size(hashes) / 2).cast("bigint")
-        above, equal = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
-        for k in reversed(range(COUNTER_BITS)):
-            digit = counters[f"c{k}"]
-            set_here = F.when(F.shiftright(half, k).bitwiseAND(F.lit(1)) == 1, F.lit(-1)).otherwise(F.lit(0)).cast("bigint")
-            above = above.bitwiseOR(equal.bitwiseAND(digit).bitwiseAND(F.bitwise_not(set_here)))
-            equal = equal.bitwiseAND(F.bitwise_not(digit.bitwiseXOR(set_here)))
-        return above
-
-    return let(F.aggregate(hashes, zero, add), more_than_half)
-
-
-def bit_blocks(fingerprint: Column) -> Column:
-    """``RADIUS + 1`` blocks, each with its number, as one integer a block."""
-    return F.array(*(F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-                     + (k << BLOCK_BITS) for k in range(RADIUS + 1)))
-
-
 def weighted_similarity(left: Column, right: Column) -> Column:
     """Weighted Jaccard of two shingle lists; a shingle weighs as often as it occurs."""
     times = lambda items, item: F.size(F.filter(items, lambda other: other == item))
@@ -70,11 +32,27 @@ def weighted_similarity(left: Column, right: Column) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, n_words, shingles, fingerprint`` of items with five words or more."""
+    """``item_id, n_words, shingles, item`` (a number for each row) of items with five words or more."""
     return (benchmark.select("item_id", words_of(F.lower("text")).alias("words"))
             .where(F.size("words") >= SHINGLE_WORDS)
             .select("item_id", F.size("words").alias("n_words"), window_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles"))
-            .withColumn("fingerprint", simhash(F.col("shingles"))))
+            .distinct().withColumn("item", F.monotonically_increasing_id()))
+
+
+def rare_shingles(items: DataFrame, similarity: float) -> DataFrame:
+    """``item, n_words, shingle``: shingles of which every similar window has one.
+
+    A window needs ``similarity`` times the item's number of shingles in common
+    with it, so it cannot miss one more than the remaining number.
+    """
+    places = items.select("item", "n_words", F.explode("shingles").alias("shingle"))
+    spread = places.groupBy("n_words", "shingle").agg(F.count("*").alias("times"))
+    ranked = (places.join(spread, ["n_words", "shingle"]).groupBy("item", "n_words")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ranked")))
+    # A hair below the limit, so that rounding never takes a shingle away.
+    enough = F.size("ranked") - F.ceil(F.size("ranked") * similarity - 1e-6).cast("int") + 1
+    return ranked.select("item", "n_words", F.explode(F.array_distinct(
+        F.transform(F.slice("ranked", 1, enough), lambda r: r["shingle"]))).alias("shingle"))
 
 
 def matching_places(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -125,16 +103,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     places = [matching_places(texts, anchors.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == part))
               for part in range(passes)]
     windows = window_shingles(texts, reduce(DataFrame.union, places).distinct())
-    windows = write_once(windows.withColumn("print", simhash(F.col("shingles"))), "windows")
-    blocks = items.select("item_id", "n_words", "fingerprint", F.col("shingles").alias("item_shingles"),
-                          F.explode(bit_blocks(F.col("fingerprint"))).alias("block"))
-    differing = F.col("print").bitwiseXOR(F.col("fingerprint"))
-    # A pair that agrees in several blocks counts at the first of them.
-    first = F.least(*(F.when(F.shiftrightunsigned(differing, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) == 0,
-                             F.lit(k)) for k in range(RADIUS + 1)))
-    near = (windows.select("*", F.explode_outer(bit_blocks(F.col("print"))).alias("block"))
-            .join(blocks, ["n_words", "block"]).where(F.bit_count(differing) <= RADIUS)
-            .where(F.shiftright("block", BLOCK_BITS) == first))
+    windows = write_once(windows.withColumn("window", F.monotonically_increasing_id()), "windows")
+    held = windows.select("window", "n_words", F.explode("shingles").alias("shingle"))
+    pairs = (held.join(write_once(rare_shingles(items, similarity), "rare-shingles"), ["n_words", "shingle"])
+             .select("window", "item").distinct())
+    near = (pairs.join(windows.select("window", "doc_id", "shingles"), "window")
+            .join(items.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item"))
     return (near.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))

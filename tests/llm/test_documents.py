@@ -72,6 +72,17 @@ def test_benchmark_items_are_found_in_whole_texts(spark, odd_docs):
     assert len(marked) == odd_docs.count() and {5, 6} <= {r.doc_id for r in marked if r.contaminated}
 
 
+def test_every_copy_at_the_required_similarity_is_found(spark):
+    # One changed word leaves 32 of 36 shingles, a similarity of exactly 0.8.
+    draw = random.Random(9)
+    items = [prose(draw, 40).split() for _ in range(600)]
+    copies = [" ".join([*words[:36], "changed", *words[37:]]) for words in items]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(600)]
+
+
 def test_quality_counts_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     found = quality_rules.judge_documents(odd_docs, labels).collect()
