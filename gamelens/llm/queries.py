@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import (decontamination, html_text, language, near_duplicates, personal_data, pieces, quality_rules,
-                          sharding, token_counts, warc)
+from gamelens.llm import (centroids, decontamination, html_text, language, near_duplicates, personal_data, pieces,
+                          prefix_trie, quality_rules, sharding, token_counts, vector_search, warc)
 from gamelens.llm.tables import read_table
+from gamelens.llm.vectors import integer_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -81,3 +82,19 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
                         F.sha2(personal_data.write_spans(base).cast("binary"), 256).alias("base_sha256"),
                         personal_data.write_spans(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other vectors with the greatest inner products, for every fiftieth vector."""
+    return vector_search.top_matches(integer_vectors(read_table(spark, data_dir, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector around one of 40 centroids."""
+    return centroids.cluster_vectors(integer_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of first turns that conversations share, and the tokens that sharing it saves."""
+    paths = prefix_trie.conversation_paths(read_table(spark, data_dir, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.with_shared_openings(paths))
