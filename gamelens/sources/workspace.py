@@ -38,3 +38,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write finished, in order of their names.
+
+    Spark marks a finished write with a file of its own, so one entry per written
+    folder is listed, however many data files it holds.
+    """
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(status.getPath().getParent().toString() for status in found)

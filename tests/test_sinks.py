@@ -50,3 +50,31 @@ def test_stream_resume_keeps_partitions_without_a_saved_position(spark):
     kept = {(r["log_partition"], r["msg_offset"]) for r in log.resume_from(both, {0: 1}).collect()}
     assert kept == {(0, 2), (0, 3), (1, 100), (1, 101)}
     assert log.resume_from(both, {}).count() == 6
+
+
+def test_reads_take_one_snapshot_and_the_batches_after_it(spark, scratch):
+    sink = KeyedUpdateLog(f"{scratch}/totals", ("k",), every=3)
+    update = lambda *rows: spark.createDataFrame(rows, "k string, total long")
+    for number in range(8):
+        sink.write_batch(update((f"k{number % 4}", number), ("all", number)), number)
+    expected = {"k0": 4, "k1": 5, "k2": 6, "k3": 7, "all": 7}
+    assert {r["k"]: r["total"] for r in sink.latest(spark).collect()} == expected
+    read = [folder.split("/totals/")[1].split("/attempt")[0] for folder in sink.folders(spark)]
+    assert read == ["group=2/snapshot", "group=2/batch=6", "group=2/batch=7"]
+    # A retried batch sees the table as it was before its first attempt.
+    assert {r["k"]: r["total"] for r in sink.before(spark, 4).collect()} == {"k0": 0, "k1": 1, "k2": 2, "k3": 3, "all": 3}
+    assert sink.before(spark, 0) is None
+
+
+def test_a_stop_while_a_snapshot_is_written_loses_nothing(spark, scratch):
+    sink = KeyedUpdateLog(f"{scratch}/totals", ("k",), every=2)
+    update = lambda total: spark.createDataFrame([("a", total), (f"only {total}", total)], "k string, total long")
+    sink.write_batch(update(0), 0)
+    sink.write_batch(update(1), 1)
+    # Data files without the mark of a finished write, as a stop leaves them.
+    unfinished = spark.createDataFrame([("a", 99, 99, "9")], "k string, total long, batch_id long, attempt string")
+    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/totals/group=1/snapshot/attempt=0")
+    assert {r["k"]: r["total"] for r in sink.latest(spark).collect()} == {"a": 1, "only 0": 0, "only 1": 1}
+    sink.write_batch(update(2), 2)
+    assert {r["k"]: r["total"] for r in sink.latest(spark).collect()} == {"a": 2, "only 0": 0, "only 1": 1, "only 2": 2}
