@@ -27,6 +27,8 @@ the two windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,43 @@ def asof_latest_one_pass(df: DataFrame, key: Column, time: Column, is_fact: Colu
     return _resolve(tagged, names, row_cols)
 
 
+def asof_latest_arrived(rows: DataFrame, facts: DataFrame, key: str, time: str, arrival: str, values: list[str],
+                        bucket_width: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``latest`` to ``rows``: the latest fact that had also arrived before the row.
+
+    Of the facts with the row's ``key``, a ``time`` at or before the row's and a
+    smaller ``arrival`` (a number that grows from 0 as rows and facts arrive), the
+    latest wins, and among ties the greatest ``values``. ``store`` writes a table
+    that is read more than once.
+
+    Mostly the latest fact of all had arrived before. Only where it came after the
+    row are earlier arrivals searched. Two arrival numbers differ first at one
+    binary digit, where the smaller has a 0: so for each digit that is 1 in a
+    row's number, the facts that agree on the higher digits and have a 0 there are
+    looked up by time, and the best of these few answers is the result.
+    """
+    fact = lambda: {"latest": F.struct(F.col(time), *values, (-F.col(arrival)).alias("_before"))}
+    lookup = lambda left, right, by: asof_latest(left, right, by, time, time, fact(), bucket_width)
+    found = store(lookup(rows, facts, key))
+    too_new = F.coalesce(-F.col("latest._before") >= F.col(arrival), F.lit(False))
+    open_rows = found.where(too_new).drop("latest")
+    highest = open_rows.agg(F.max(arrival)).first()[0]
+    if highest is None:
+        return found
+    digits = F.explode(F.sequence(F.lit(0), F.lit(int(highest).bit_length() - 1)))
+
+    def by_digit(side: DataFrame, digit: int) -> DataFrame:
+        spread = side.withColumn("_digit", digits)
+        higher = F.expr(f"shiftright({arrival}, _digit + 1)")
+        return (spread.where(F.expr(f"shiftright({arrival}, _digit) & 1") == digit)
+                .withColumn("_group", F.concat_ws(":", "_digit", higher, key)).drop("_digit"))
+
+    needed = facts.join(open_rows.select(key).distinct(), key, "left_semi")
+    searched = lookup(by_digit(open_rows, 1), by_digit(needed, 0), "_group")
+    best = searched.groupBy(*rows.columns).agg(F.max("latest").alias("latest"))
+    return found.where(~too_new).unionByName(best)
+
+
 def _resolve(tagged: DataFrame, names: list[str], left_cols: list[str]) -> DataFrame:
     """The latest fact for each tagged row: within its bucket, else carried in."""
     within = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelens.operators.asof import asof_latest, asof_latest_one_pass
+from gamelens.operators.asof import asof_latest, asof_latest_arrived, asof_latest_one_pass
 from gamelens.operators.metrics import INIT, MATCH, PURCHASE
 from gamelens.sources.workspace import shared_root
 
@@ -36,7 +36,7 @@ def attributable_events(events: DataFrame) -> DataFrame:
                     F.col("country").alias("own_country"), *extra))
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """``df`` in the shared checkpoint folder, so that its branches decode the log once."""
     shared_root(df.sparkSession)
     return df.checkpoint()
@@ -54,7 +54,7 @@ def attribute_country(events: DataFrame, bucket_seconds: int = ATTRIBUTION_BUCKE
     columns = ["msg_offset", "event_type", "player_id", "time", "country", *(c for c in ("amount",) if c in events.columns)]
     is_launch = F.col("event_type") == INIT
     player = F.when(F.col("event_type") == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
-    prepared = _stored(events.where(F.col("event_type").isin(INIT, PURCHASE, MATCH) & F.col("time").isNotNull())
+    prepared = stored(events.where(F.col("event_type").isin(INIT, PURCHASE, MATCH) & F.col("time").isNotNull())
                        .withColumn("player_id", player).select(*columns))
     missing = ~is_launch & (F.lit(with_launches) | F.col("country").isNull())
     launch = F.struct(F.col("time").alias("launch_time"), "country")
@@ -69,6 +69,39 @@ def attribute_country(events: DataFrame, bucket_seconds: int = ATTRIBUTION_BUCKE
     return filled.select(*columns).union(prepared.where(~is_launch & F.col("country").isNotNull()))
 
 
+def launch_countries(events: DataFrame) -> DataFrame:
+    """Launches that can give a country: ``player_id, time, country, msg_offset``, repeats counted once."""
+    launches = events.where((F.col("event_type") == INIT) & F.col("time").isNotNull() & F.col("user_id").isNotNull()
+                            & F.col("country").isNotNull())
+    return (launches.groupBy(F.col("user_id").alias("player_id"), "time", "country")
+            .agg(F.min("msg_offset").alias("msg_offset")))
+
+
+def attribute_country_on_arrival(events: DataFrame, launches: DataFrame, earlier: DataFrame | None,
+                                 bucket_seconds: int = ATTRIBUTION_BUCKET_SECONDS) -> DataFrame:
+    """As :func:`attribute_country`, from launches that arrived before the event only.
+
+    ``events`` are newly arrived ones, ``launches`` those among them (see
+    :func:`launch_countries`) and ``earlier`` the launches that arrived before
+    all of them (``player_id, time, country``). Pass stored tables.
+    """
+    columns = ["msg_offset", "event_type", "player_id", "time"]
+    targets = attributable_events(events)
+    first = events.agg(F.min("msg_offset")).first()[0]
+    if first is None:
+        return targets.select(*columns, F.col("own_country").alias("country"))
+    arrival = (F.col("msg_offset") - F.lit(first) + 1).alias("arrival")
+    missing = targets.where("own_country IS NULL").select(*columns, arrival)
+    known = launches.select("player_id", "time", "country", arrival)
+    if earlier is not None:
+        players = missing.select("player_id").distinct()
+        known = known.union(earlier.join(players, "player_id", "left_semi")
+                            .select("player_id", "time", "country", F.lit(0).cast("bigint")))
+    found = asof_latest_arrived(missing, known, "player_id", "time", "arrival", ["country"], bucket_seconds, stored)
+    return (found.select(*columns, F.col("latest.country").alias("country"))
+            .union(targets.where("own_country IS NOT NULL").select(*columns, "own_country")))
+
+
 def unattributed_events(attributed: DataFrame) -> DataFrame:
     """Per event type: all events, and those whose player had not launched yet."""
     return (attributed.groupBy("event_type")
@@ -84,7 +117,7 @@ def attribute_country_from_accounts(events: DataFrame, accounts: DataFrame,
     before the event time; ties go to the later ``updated_at``, then the
     larger ``change_id``. Its country is used as stored, even NULL.
     """
-    targets = _stored(attributable_events(events).withColumn("_t_us", F.col("time") * F.lit(1_000_000)))
+    targets = stored(attributable_events(events).withColumn("_t_us", F.col("time") * F.lit(1_000_000)))
     versions = accounts.select("player_id", F.unix_micros("valid_from").alias("_from_us"),
                                "valid_from", "updated_at", "change_id", "country")
     version = F.struct("valid_from", "updated_at", "change_id", "country")

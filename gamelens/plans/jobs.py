@@ -339,21 +339,51 @@ def player_lifetime_totals(spark: SparkSession, data_dir: str, output: str | Non
     return sink.latest(spark)
 
 
-def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_country_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Purchases and matches with a country as they arrive, from launches that arrived before.
+
+    Launch countries are kept in a stored table that never expires, so a very
+    late event still finds the launch before it. Each event is written once, with
+    its own country or that of its player's latest launch so far; a launch that
+    arrives later never changes it. The result does not depend on how the log is
+    cut into batches. Pass the same ``output`` to resume.
+    """
+    run = output or run_folder(spark, "attribute_country_stream")
+    launches = KeyedUpdateLog(f"{run}/launches", ("player_id", "time", "country"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = attribution.stored(events.all_events(batch).select(
+            "msg_offset", "event_type", "time", "country", "user_id", "user_a"))
+        arrived = attribution.launch_countries(decoded)
+        launches.write_batch(arrived, batch_id)
+        write_batch_folder(attribution.attribute_country_on_arrival(decoded, arrived, launches.before(spark, batch_id)),
+                           f"{run}/events", batch_id)
+
+    query = (_raw_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
+    kpis.await_all([query])
+    return read_batch_folders(spark, f"{run}/events")
+
+
+def attribute_country_from_accounts_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Account-based country attribution run as a stream joined to the account table.
 
     Each micro-batch of decoded events is looked up, as of each event's time,
-    in the account export as it stands when the batch runs; results go to
-    one folder per batch id, so a retried batch replaces its own output.
+    in the account export as it stands when the batch runs; only versions of the
+    batch's players are shuffled. Results go to one folder per batch id, so a
+    retried batch replaces its own output. Pass the same ``output`` to resume.
     """
-    run = run_folder(spark, "attribute_country_from_accounts_stream")
+    run = output or run_folder(spark, "attribute_country_from_accounts_stream")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accounts = read_player_accounts(spark, data_dir)
-        looked_up = attribution.attribute_country_from_accounts(events.all_events(batch), accounts)
-        write_batch_folder(looked_up, f"{run}/out", batch_id)
+        decoded = attribution.stored(events.all_events(batch))
+        players = attribution.attributable_events(decoded).where("own_country IS NULL").select("player_id").distinct()
+        accounts = read_player_accounts(spark, data_dir).join(players, "player_id", "left_semi")
+        write_batch_folder(attribution.attribute_country_from_accounts(decoded, accounts), f"{run}/out", batch_id)
 
-    query = (_raw_stream(spark, data_dir).writeStream.foreachBatch(write)
+    query = (_raw_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
     kpis.await_all([query])
     return read_batch_folders(spark, f"{run}/out")
