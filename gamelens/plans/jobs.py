@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.operators import attribution, contracts, decode, events, metrics, players, quarantine
 from gamelens.sources import raw_log
@@ -91,24 +92,13 @@ def scan_topic_resumable(spark: SparkSession, data_dir: str, positions: dict[int
                          group: str | None = None) -> DataFrame:
     """The raw log after a consumer group's saved positions.
 
-    ``group`` is the folder that keeps the group's positions. The new messages
-    are first stored there, then their positions are saved, so a stop in
-    between repeats them and loses none. A group without positions starts at
-    the end of the log: its first scan is empty. Without a group, ``positions``
-    are read and nothing is saved.
+    ``group`` is the folder that keeps the group's scans and positions; pass the
+    same one to go on after the last scan (see :func:`raw_log.scan_group`). A new
+    group starts at ``positions``, or else at the end of the log: its first scan
+    is empty.
     """
-    raw = read_raw_events(spark, data_dir)
-    if group is None:
-        return raw_log.after_positions(raw, positions or {})
-    saved = positions or raw_log.load_positions(spark, f"{group}/positions")
-    if not saved:
-        raw_log.save_positions(raw, f"{group}/positions")
-        return raw.where(F.lit(False))
-    scanned = f"{group}/{raw_log.new_version()}"
-    raw_log.resume_from(raw, saved).write.parquet(scanned)
-    found = spark.read.schema(raw.schema).parquet(scanned)
-    raw_log.save_positions(found, f"{group}/positions")
-    return found
+    group = group or run_folder(spark, "scan_topic_resumable")
+    return raw_log.scan_group(read_raw_events(spark, data_dir), group, positions)
 
 
 def validate_raw_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -273,32 +263,43 @@ def minute_kpi_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaner and KPI streams running together, chained through the enriched log.
+    """Cleaner and KPI streams running together, chained through the cleaned messages.
 
-    Both stages run with processing-time triggers, so the KPIs see country
-    names and upper-case platforms. The KPI queries start once the cleaner
-    has committed the enriched log (their file source needs the folder); they
-    then run alongside the cleaner, each draining what is available before
-    the chain is stopped.
+    All queries start at once; the KPIs decode the cleaned JSON as it is written
+    and so see country names and upper-case platforms. The chain is stopped when
+    each query has worked off what the log holds.
     """
     run = run_folder(spark, "end_to_end_kpis")
-    suffix = "_" + run.rsplit("-", 1)[-1]
-    clean = cleaner.start_cleaner(_raw_stream(spark, data_dir), f"{run}/enriched", f"{run}/_checkpoint/clean",
-                                  trigger={"processingTime": "2 seconds"}, query_name=f"cleaner{suffix}")
+    chain = start_kpi_chain(_raw_stream(spark, data_dir), run, trigger={"processingTime": "2 seconds"})
+    drain(chain)
+    return kpi_long_table(spark, f"{run}/out")
+
+
+def start_kpi_chain(raw_stream: DataFrame, run: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the cleaner and the KPI streams over what it writes; the log may still be empty.
+
+    Starting the cleaner creates the enriched log, so its readers need not wait
+    for a first message. A restart with the same ``run`` folder continues.
+    """
+    suffix = f"_{uuid.uuid4().hex[:8]}"
+    clean = cleaner.start_cleaner(raw_stream, f"{run}/enriched", f"{run}/_checkpoint/clean", trigger=trigger,
+                                  query_name=f"cleaner{suffix}")
     try:
-        clean.processAllAvailable()
-        source = cleaner.stream_enriched_events(spark, f"{run}/enriched")
-        queries = kpis.start_kpi_streams(source, f"{run}/out", f"{run}/_checkpoint",
-                                         trigger={"processingTime": "2 seconds"}, name_suffix=suffix)
-        try:
-            for q in queries:
-                q.processAllAvailable()
-        finally:
-            for q in queries:
-                q.stop()
-    finally:
+        source = cleaner.stream_cleaned_messages(raw_stream.sparkSession, f"{run}/enriched")
+        return [clean, *kpis.start_kpi_streams(source, f"{run}/out", f"{run}/_checkpoint", trigger=trigger, name_suffix=suffix)]
+    except Exception:
         clean.stop()
-    return kpi_long_table(spark, f"{run}/out")
+        raise
+
+
+def drain(chain: list[StreamingQuery]) -> None:
+    """Let each query, in order, finish what is available to it; then stop all."""
+    try:
+        for query in chain:
+            query.processAllAvailable()
+    finally:
+        for query in chain:
+            query.stop()
 
 
 def daily_users_stream(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -339,6 +340,32 @@ def player_lifetime_totals(spark: SparkSession, data_dir: str, output: str | Non
     return sink.latest(spark)
 
 
+def activity_summaries(spark: SparkSession, data_dir: str, output: str | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Distinct players and users per minute as stored sketches, kept current from the raw log.
+
+    Each micro-batch adds the sketches of its own messages, however late they are;
+    readers merge them. Pass the same ``output`` to add only new messages.
+    """
+    run = output or run_folder(spark, "activity_summaries")
+    query = (_raw_stream(spark, data_dir, max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, batch_id: write_batch_folder(
+                 players.minute_sketches(events.forwarded_events(batch)), f"{run}/sketches", batch_id))
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
+    kpis.await_all([query])
+    return read_batch_folders(spark, f"{run}/sketches")
+
+
+def rolling_active_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Distinct players of each day and of the 7 and 28 days up to it, from the stored sketches."""
+    return players.rolling_active_players(activity_summaries(spark, data_dir, output))
+
+
+def distinct_users_per_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Approximate distinct users per hour, merged from the stored minute sketches."""
+    return players.distinct_users_from_sketches(activity_summaries(spark, data_dir, output), 3600)
+
+
 def attribute_country_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                              max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Purchases and matches with a country as they arrive, from launches that arrived before.

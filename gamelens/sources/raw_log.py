@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.sources.tables import RAW_EVENTS_SCHEMA, table_path
+from gamelens.sources.workspace import committed_folders
 
 LOG_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value"]
 
@@ -160,6 +161,31 @@ def load_positions(spark: SparkSession, folder: str) -> dict[int, int]:
     return {int(r["log_partition"]): int(r["msg_offset"]) for r in rows}
 
 
+def scan_group(log: DataFrame, group: str, start: dict[int, int] | None = None) -> DataFrame:
+    """The messages that are new to a consumer group; the next scan goes on after them.
+
+    ``group`` is the folder that keeps the group's scans. A scan's messages and
+    the positions that they reach are one write, which counts only once it has
+    finished: a stop at any point repeats the scan and loses nothing. A log
+    partition without a saved position yields nothing at first and is read from
+    its present end on. ``start`` gives the positions of a group's first scan.
+    """
+    spark = log.sparkSession
+    stored = lambda scan: spark.read.schema(f"{RAW_EVENTS_SCHEMA}, is_position boolean").parquet(scan)
+    scans = committed_folders(spark, f"{group}/scan=*")
+    saved = dict(start or {})
+    if scans:
+        rows = stored(scans[-1]).where("is_position").select("log_partition", "msg_offset").collect()
+        saved = {row["log_partition"]: row["msg_offset"] for row in rows}
+    known = spark.createDataFrame(list(saved.items()), "log_partition int, msg_offset bigint")
+    reached = last_positions(log.select("log_partition", "msg_offset").unionByName(known))
+    folder = f"{group}/scan={new_version()}"
+    (after_positions(log, saved).select(*LOG_COLUMNS, F.lit(False).alias("is_position"))
+     .unionByName(reached.withColumn("is_position", F.lit(True)), allowMissingColumns=True)
+     .write.partitionBy("is_position").parquet(folder))
+    return stored(folder).where("NOT is_position").select(*LOG_COLUMNS)
+
+
 def encode_log(events: DataFrame, json_col: str = "event") -> DataFrame:
     """Cleaned events as unkeyed UTF-8 JSON messages, keeping log positions."""
     return events.select("msg_offset", "log_partition", "broker_ts",

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gamelens.operators import quarantine
 from gamelens.operators.decode import DOC, decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns, cleaned_event_json
-from gamelens.sources.raw_log import resume_from, write_kafka
+from gamelens.operators.events import all_events
+from gamelens.sources.raw_log import LOG_COLUMNS, resume_from, write_kafka
 
 ENRICHED_SCHEMA = (
     "msg_offset bigint, log_partition int, broker_ts timestamp, value binary, reject_reason string, "
@@ -82,6 +83,16 @@ def stream_enriched_events(spark: SparkSession, enriched_path: str) -> DataFrame
     return log.where(F.col("outcome") == CLEAN)
 
 
+def stream_cleaned_messages(spark: SparkSession, enriched_path: str) -> DataFrame:
+    """The cleaned JSON messages as a stream of decoded events.
+
+    Reads no more than a consumer of the enriched topic gets, so the KPI streams
+    run alike over either.
+    """
+    log = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
+    return all_events(log.where(F.col("outcome") == CLEAN).select(*LOG_COLUMNS))
+
+
 def start_cleaner_kafka(raw_stream: DataFrame, enriched: dict[str, str], quarantine_options: dict[str, str],
                         checkpoint: str, trigger: dict | None = None,
                         mapping: dict[str, str] | None = None) -> StreamingQuery:
