@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.operators import attribution, contracts, decode, events, metrics, players, quarantine
 from gamelens.sources import raw_log
-from gamelens.sources.tables import read_player_accounts, read_raw_events
+from gamelens.sources.tables import PLAYER_ACCOUNTS_SCHEMA, read_player_accounts, read_raw_events
 from gamelens.sources.workspace import run_folder
-from gamelens.streaming import cleaner, kpis
+from gamelens.streaming import cleaner, daily_bitmaps, kpis
 from gamelens.streaming.sinks import KeyedUpdateLog, read_batch_folders, write_batch_folder
 
 BOUNDED = {"availableNow": True}
@@ -88,6 +88,16 @@ def clean_events_backfill(spark: SparkSession, data_dir: str, output: str | None
         .where(clean).select("msg_offset", "event")
 
 
+def quarantine_bad_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the messages that cleaning cannot handle, as sent and with the reason, to a table of their own.
+
+    Returns ``msg_offset, reject_reason`` of the stored messages.
+    """
+    output = output or run_folder(spark, "quarantine_bad_events")
+    quarantine.quarantined_messages(read_raw_events(spark, data_dir)).write.parquet(output)
+    return spark.read.parquet(output).select("msg_offset", "reject_reason")
+
+
 def scan_topic_resumable(spark: SparkSession, data_dir: str, positions: dict[int, int] | None = None,
                          group: str | None = None) -> DataFrame:
     """The raw log after a consumer group's saved positions.
@@ -304,15 +314,53 @@ def drain(chain: list[StreamingQuery]) -> None:
 
 def daily_users_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """The daily distinct-launching-players report kept current from the raw log stream."""
+    """The daily distinct-launching-players report kept current from the raw log stream.
+
+    Players are numbered, and a group's players are kept as bitmaps of their
+    numbers: exact, with one bit a player instead of a row of streaming state.
+    """
     run = output or run_folder(spark, "daily_users_stream")
-    sink = KeyedUpdateLog(f"{run}/out", kpis.DAILY_USER_KEYS)
-    launches = decode.parse_init_events(_raw_stream(spark, data_dir, max_files_per_trigger))
-    query = (kpis.daily_users_frame(launches).writeStream.outputMode("update")
-             .foreachBatch(sink.write_batch).option("checkpointLocation", f"{run}/_checkpoint")
+    numbers = KeyedUpdateLog(f"{run}/numbers", ("user_id",))
+    bitmaps = KeyedUpdateLog(f"{run}/bitmaps", daily_bitmaps.KEYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        launches = attribution.stored(daily_bitmaps.daily_launchers(decode.parse_init_events(batch)))
+        known = numbers.before(spark, batch_id)
+        added = attribution.stored(daily_bitmaps.number_new_players(launches, known))
+        numbers.write_batch(added, batch_id)
+        bitmaps.write_batch(daily_bitmaps.add_launchers(
+            launches, added if known is None else known.unionByName(added), bitmaps.before(spark, batch_id)), batch_id)
+
+    query = (_raw_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**BOUNDED).start())
+    kpis.await_all([query])
+    return daily_bitmaps.count_launchers(bitmaps.latest(spark))
+
+
+def current_player_accounts(spark: SparkSession, data_dir: str, output: str | None = None,
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """One current profile per player, with each new account export merged into the stored players table.
+
+    A version that is exported late never replaces one that took effect later.
+    Pass the same ``output`` to merge only exports that are new.
+    """
+    run = output or run_folder(spark, "current_player_accounts")
+    current = KeyedUpdateLog(f"{run}/players", ("player_id",))
+
+    def merge(export: DataFrame, batch_id: int) -> None:
+        newest = attribution.current_player_accounts(export)
+        known = current.before(spark, batch_id)
+        if known is not None:
+            touched = known.join(export.select("player_id").distinct(), "player_id", "left_semi")
+            newest = attribution.current_player_accounts(newest.unionByName(touched))
+        current.write_batch(newest, batch_id)
+
+    exports = raw_log.stream_table(spark, data_dir, "player_accounts", max_files_per_trigger, PLAYER_ACCOUNTS_SCHEMA)
+    query = (exports.writeStream.foreachBatch(merge).option("checkpointLocation", f"{run}/_checkpoint")
              .trigger(**BOUNDED).start())
     kpis.await_all([query])
-    return kpis.count_daily_users(sink.latest(spark))
+    return current.latest(spark).select("player_id", "change_id", "valid_from", "updated_at", "country", "platform",
+                                        "device", "coin_balance", "player_level")
 
 
 def players_latest_launch_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -199,6 +199,13 @@ SELECT user_id, max(time) AS last_launch,
 FROM events WHERE event_type = 'init' AND time IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id""",
     "attribute_country": ATTRIBUTION.replace("{source}", "events") + """
 SELECT msg_offset, event_type, player_id, time, country FROM attributed""",
+    "attribute_country_stream": DECODED_EVENTS + """
+SELECT e.msg_offset, e.event_type, CASE WHEN e.event_type = 'match' THEN e.user_a ELSE e.user_id END AS player_id, e.time,
+       coalesce(any_value(e.country), arg_max(l.country, (l.time, l.country))) AS country
+FROM events e LEFT JOIN events l
+  ON e.country IS NULL AND l.event_type = 'init' AND l.country IS NOT NULL AND l.time <= e.time AND l.msg_offset < e.msg_offset
+ AND l.user_id = CASE WHEN e.event_type = 'match' THEN e.user_a ELSE e.user_id END
+WHERE e.event_type IN ('in-app-purchase', 'match') AND e.time IS NOT NULL GROUP BY ALL""",
     "unattributed_events": ATTRIBUTION.replace("{source}", "events") + """
 SELECT event_type, count(*) AS events, count(*) FILTER (WHERE NOT has_launch) AS events_without_init
 FROM attributed GROUP BY event_type""",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gamelens.sources.tables import RAW_EVENTS_SCHEMA, table_path
 from gamelens.sources.workspace import committed_folders
 
+POSITION_HEADER = "log-position"
 LOG_COLUMNS = ["msg_offset", "log_partition", "broker_ts", "value"]
 
 
@@ -52,29 +53,40 @@ def kafka_options(bootstrap_servers: str, topic: str, starting: str | dict[int,
     return options
 
 
-def _from_kafka(df: DataFrame) -> DataFrame:
-    return df.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("log_partition"),
-                     F.col("timestamp").alias("broker_ts"), "value")
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Kafka's columns as the log's.
+
+    A message that carries the log position it was made from (see
+    :func:`kafka_messages`) keeps it instead of its own, so that a message sent
+    twice can be told.
+    """
+    offset, partition = F.col("offset"), F.col("partition")
+    if "headers" in df.columns:
+        sent = F.filter(F.coalesce("headers", F.array()), lambda header: header["key"] == POSITION_HEADER)
+        position = F.split(F.get(sent, F.lit(0))["value"].cast("string"), ":")
+        partition = F.coalesce(F.get(position, F.lit(0)).try_cast("int"), partition)
+        offset = F.coalesce(F.get(position, F.lit(1)).try_cast("bigint"), offset)
+    return df.select(offset.alias("msg_offset"), partition.alias("log_partition"), F.col("timestamp").alias("broker_ts"), "value")
 
 
 def read_log_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """The whole retained range of a topic as a table."""
-    return _from_kafka(spark.read.format("kafka").options(**options).load())
+    return from_kafka(spark.read.format("kafka").options(**options).load())
 
 
 def stream_log_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A topic as a stream; a checkpointed query resumes from its own offsets."""
-    return _from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, schema: str = RAW_EVENTS_SCHEMA) -> DataFrame:
     """A folder of log Parquet files as a stream; new files are picked up as they land.
 
     ``glob`` restricts the files read (for example one table's file in a
     folder holding several tables).
     """
-    reader = spark.readStream.schema(RAW_EVENTS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -83,8 +95,8 @@ def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str = "raw_events",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a table of a data folder in the raw-log shape.
+                 max_files_per_trigger: int | None = None, schema: str = RAW_EVENTS_SCHEMA) -> DataFrame:
+    """Stream a table of a data folder, by default the raw log.
 
     A table stored as a folder of files is streamed as that folder; a table
     stored as one file is streamed from the data folder, restricted to that
@@ -93,9 +105,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str = "raw_events",
     path = table_path(data_dir, name)
     local = path.split(":", 1)[1] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
-        return stream_log_files(spark, data_dir, glob=os.path.basename(local),
-                                max_files_per_trigger=max_files_per_trigger)
-    return stream_log_files(spark, path, max_files_per_trigger=max_files_per_trigger)
+        return stream_log_files(spark, data_dir, os.path.basename(local), max_files_per_trigger, schema)
+    return stream_log_files(spark, path, None, max_files_per_trigger, schema)
 
 
 def after_positions(log: DataFrame, positions: dict[int, int]) -> DataFrame:
@@ -186,15 +197,14 @@ def scan_group(log: DataFrame, group: str, start: dict[int, int] | None = None)
     return stored(folder).where("NOT is_position").select(*LOG_COLUMNS)
 
 
-def encode_log(events: DataFrame, json_col: str = "event") -> DataFrame:
-    """Cleaned events as unkeyed UTF-8 JSON messages, keeping log positions."""
-    return events.select("msg_offset", "log_partition", "broker_ts",
-                         F.encode(F.col(json_col), "UTF-8").alias("value"))
+def kafka_messages(log: DataFrame) -> DataFrame:
+    """``value, headers`` for the Kafka sink: unkeyed messages with the log position of each.
 
-
-def kafka_messages(events: DataFrame, json_col: str = "event") -> DataFrame:
-    """The ``value`` column the Kafka sink writes: one unkeyed JSON message per event."""
-    return events.select(F.encode(F.col(json_col), "UTF-8").alias("value"))
+    The sink may send a message again after a failure; read with
+    ``includeHeaders``, both copies have the same position.
+    """
+    position = F.encode(F.concat_ws(":", "log_partition", "msg_offset"), "UTF-8")
+    return log.select("value", F.array(F.struct(F.lit(POSITION_HEADER).alias("key"), position.alias("value"))).alias("headers"))
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
@@ -205,5 +215,5 @@ def kafka_sink_options(bootstrap_servers: str, topic: str, extra: dict[str, str]
 
 
 def write_kafka(messages: DataFrame, options: dict[str, str]) -> None:
-    """Write a ``value`` column (batch frame) to Kafka, one message per row."""
+    """Write ``value`` and optional ``headers`` (batch frame) to Kafka, one message per row."""
     messages.write.format("kafka").options(**options).save()

@@ -20,7 +20,7 @@ from gamelens.operators import quarantine
 from gamelens.operators.decode import DOC, decode_event_rows
 from gamelens.operators.enrich import clean_typed_columns, cleaned_event_json
 from gamelens.operators.events import all_events
-from gamelens.sources.raw_log import LOG_COLUMNS, resume_from, write_kafka
+from gamelens.sources.raw_log import LOG_COLUMNS, kafka_messages, resume_from, write_kafka
 
 ENRICHED_SCHEMA = (
     "msg_offset bigint, log_partition int, broker_ts timestamp, value binary, reject_reason string, "
@@ -102,12 +102,14 @@ def start_cleaner_kafka(raw_stream: DataFrame, enriched: dict[str, str], quarant
 
     ``enriched`` and ``quarantine_options`` are sink options from
     :func:`gamelens.sources.raw_log.kafka_sink_options`. Kafka writes are
-    at-least-once: a retried micro-batch may send its messages again.
+    at-least-once: a retried micro-batch may send its messages again. Cleaned
+    messages carry their log position, so readers can drop the repeats
+    (``drop_repeats`` of :func:`gamelens.streaming.kpis.start_kpi`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         log = clean_log(batch, mapping).persist()
         try:
-            write_kafka(log.where(F.col("reject_reason").isNull()).select("value"), enriched)
+            write_kafka(kafka_messages(log.where(F.col("reject_reason").isNull())), enriched)
             envelope = F.to_json(F.struct("msg_offset", "log_partition", "reject_reason",
                                           F.base64("value").alias("payload_base64")))
             write_kafka(log.where(F.col("reject_reason").isNotNull()).select(

@@ -1,4 +1,4 @@
-"""The four per-minute KPI streams and the streaming daily report.
+"""The four per-minute KPI streams and the players table of latest launches.
 
 Each KPI is the batch metric of :mod:`gamelens.operators.metrics` over a
 stream of decoded, cleaned events with a watermark on event time:
@@ -41,11 +41,12 @@ KPI_KEYS = {
 }
 
 
-def _watermarked(events: DataFrame, kind: str | None, lateness: str) -> DataFrame:
+def _watermarked(events: DataFrame, kind: str | None, lateness: str, drop_repeats: bool) -> DataFrame:
     timed = events.where(F.col("time").isNotNull())
     if kind is not None:
         timed = timed.where(F.col("event_type") == kind)
-    return timed.withColumn("event_time", F.timestamp_seconds("time")).withWatermark("event_time", lateness)
+    timed = timed.withColumn("event_time", F.timestamp_seconds("time")).withWatermark("event_time", lateness)
+    return timed.dropDuplicatesWithinWatermark(["log_partition", "msg_offset"]) if drop_repeats else timed
 
 
 def window_users_frame(events: DataFrame, width_seconds: int = 60) -> DataFrame:
@@ -62,27 +63,31 @@ def window_users_frame(events: DataFrame, width_seconds: int = 60) -> DataFrame:
                       "user_id", "events")
 
 
-def kpi_frame(events: DataFrame, name: str, lateness: str = "1 minute", width_seconds: int = 60) -> DataFrame:
-    """The streaming (or batch) frame of one KPI over cleaned events."""
-    if name == "purchases_per_minute":
-        return metrics.purchases_per_window(_watermarked(events, metrics.PURCHASE, lateness), width_seconds)
-    if name == "distinct_users_per_minute":
-        return metrics.distinct_users_per_window(_watermarked(events, None, lateness), width_seconds)
-    if name == "distinct_users_per_minute_exact":
-        return window_users_frame(_watermarked(events, None, lateness), width_seconds)
-    if name == "revenue_by_country":
-        return metrics.revenue_by_country(_watermarked(events, metrics.PURCHASE, lateness), width_seconds)
-    if name == "matches_by_country":
-        return metrics.matches_by_country(_watermarked(events, metrics.MATCH, lateness), width_seconds)
-    raise ValueError(f"unknown KPI {name!r}")
+def kpi_frame(events: DataFrame, name: str, lateness: str = "1 minute", width_seconds: int = 60,
+              drop_repeats: bool = False) -> DataFrame:
+    """The streaming (or batch) frame of one KPI over cleaned events.
+
+    With ``drop_repeats`` each log position counts once, for logs whose writer may
+    send a message again. An event older than the watermark is then dropped even
+    if its window is still open.
+    """
+    kinds = {"purchases_per_minute": metrics.PURCHASE, "revenue_by_country": metrics.PURCHASE,
+             "matches_by_country": metrics.MATCH}
+    measures = {"purchases_per_minute": metrics.purchases_per_window,
+                "distinct_users_per_minute": metrics.distinct_users_per_window,
+                "distinct_users_per_minute_exact": window_users_frame,
+                "revenue_by_country": metrics.revenue_by_country, "matches_by_country": metrics.matches_by_country}
+    if name not in measures:
+        raise ValueError(f"unknown KPI {name!r}")
+    return measures[name](_watermarked(events, kinds.get(name), lateness, drop_repeats), width_seconds)
 
 
 def start_kpi(events: DataFrame, name: str, output_root: str, checkpoint_root: str,
-              trigger: dict | None = None, lateness: str = "1 minute", query_name: str | None = None
-              ) -> StreamingQuery:
+              trigger: dict | None = None, lateness: str = "1 minute", query_name: str | None = None,
+              drop_repeats: bool = False) -> StreamingQuery:
     """Start one KPI query in update mode, refreshed every minute by default."""
     sink = stored_updates(output_root, name)
-    return (kpi_frame(events, name, lateness).writeStream.outputMode("update")
+    return (kpi_frame(events, name, lateness, drop_repeats=drop_repeats).writeStream.outputMode("update")
             .foreachBatch(sink.write_batch)
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -92,9 +97,10 @@ def start_kpi(events: DataFrame, name: str, output_root: str, checkpoint_root: s
 
 def start_kpi_streams(events: DataFrame, output_root: str, checkpoint_root: str,
                       names: Iterable[str] = KPI_NAMES, trigger: dict | None = None,
-                      lateness: str = "1 minute", name_suffix: str = "") -> list[StreamingQuery]:
+                      lateness: str = "1 minute", name_suffix: str = "", drop_repeats: bool = False
+                      ) -> list[StreamingQuery]:
     """Start the KPI queries as independent concurrent queries."""
-    return [start_kpi(events, n, output_root, checkpoint_root, trigger, lateness, f"{n}{name_suffix}")
+    return [start_kpi(events, n, output_root, checkpoint_root, trigger, lateness, f"{n}{name_suffix}", drop_repeats)
             for n in names]
 
 
@@ -139,26 +145,6 @@ def kpi_result(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     return latest
 
 
-DAILY_USER_KEYS = ("event_date", "country", "platform", "user_id")
-
-
-def daily_users_frame(launches: DataFrame) -> DataFrame:
-    """Launches per day, country, platform and player; none is dropped for lateness.
-
-    Without a watermark the state keeps every day, which is what an exact,
-    never-late count requires. :func:`count_daily_users` turns the stored rows
-    into the report.
-    """
-    inits = launches.where(F.col("event_type") == metrics.INIT).withColumn(
-        "event_date", F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int")))
-    return inits.groupBy(*DAILY_USER_KEYS).agg(F.count(F.lit(1)).alias("launches"))
-
-
-def count_daily_users(stored: DataFrame) -> DataFrame:
-    """Distinct players per day, country and platform of the stored launch counts."""
-    return stored.groupBy(*DAILY_USER_KEYS[:3]).agg(F.count("user_id").alias("distinct_users"))
-
-
 def players_latest_launch_frame(events: DataFrame) -> DataFrame:
     """Streaming latest launch per player: a running ``max`` over (time, offset)."""
     launches = events.where((F.col("event_type") == metrics.INIT) & F.col("time").isNotNull()
