@@ -61,12 +61,40 @@ def test_main_text_without_the_parts_around_it(spark):
     assert found[0].n_chars == len(base)
 
 
-def test_nested_and_split_articles_are_whole():
+def texts_of(spark, sources, host="h.example"):
+    pages = spark.createDataFrame([(i, f"http://{host}/{i}", source) for i, source in enumerate(sources)],
+                                  "page_id long, url string, html string")
+    return [row.text for row in html_text.extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_nested_and_split_articles_are_whole(spark):
     long = "<p>" + "many words " * 50 + "</p>"
     text = ("many words " * 50).strip()
     nested = f"<body><p>top</p><article><h1>Title</h1><p>Intro</p><div class=content>{long}</div></article></body>"
     split = f"<body><nav>menu</nav><div class=post><div class=first>{long}</div><div class=second><p>The end</p></div></div></body>"
-    for source, whole in ((nested, f"Title\nIntro\n{text}"), (split, f"{text}\nThe end")):
-        page = html_text.parse_page(source)
-        scores = html_text.container_scores(page)
-        assert html_text.text_at(page, [max(scores, key=scores.get)]) == whole
+    assert texts_of(spark, [nested]) == [f"Title\nIntro\n{text}"]
+    assert texts_of(spark, [split]) == [f"{text}\nThe end"]
+
+
+def test_no_part_of_an_article_is_lost_for_its_class(spark):
+    pages = [f"""<body><header><h1>Site</h1></header><article><header><h1>Title {i}</h1></header>
+        <section id=discussion><p>Discussion {i}</p></section><div class="share-price notice">Price {i}</div>
+        <p>Text <span class=ad>buy <span>now</span> {i}</span>goes on {i}</p><div class=ad-slot>advert {i}</div>
+        <div class=notice>We use cookies</div><div id=comments><p>First! {i}</p></div></article></body>""" for i in range(5)]
+    assert texts_of(spark, pages) == [f"Title {i}\nDiscussion {i}\nPrice {i}\nText goes on {i}" for i in range(5)]
+
+
+def test_pages_of_a_host_vote_on_what_belongs_to_the_article(spark):
+    # No element names the article, the menu or the legal line: only other pages tell them apart.
+    page = """<body><div class=top><b>Our site</b></div><ul><li><a href=/>Home</a></li><li>News</li></ul>
+        <h1>Title {0}</h1><div class="text-{0}"><p>Page {0} has some more words than its menu and legal line</p><ul><li>Point {0}</li></ul></div>
+        <p class=small>All rights reserved</p></body>"""
+    article = "Title {0}\nPage {0} has some more words than its menu and legal line\nPoint {0}"
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [article.format(i) for i in range(4)]
+    assert texts_of(spark, [page.format(0)]) != [article.format(0)]
+
+
+def test_long_pages_and_an_empty_table(spark):
+    long = "<body><article>" + "".join(f"<p>Line {i}</p>" for i in range(30_000)) + "</article>"
+    assert texts_of(spark, [long]) == ["\n".join(f"Line {i}" for i in range(30_000))]
+    assert texts_of(spark, []) == []
