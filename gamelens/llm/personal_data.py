@@ -3,18 +3,21 @@
 E-mail addresses, IP addresses, payment cards and phone numbers follow strict
 patterns and checks. Other long numbers may be personal too, but no single rule
 tells. Items that stand side by side run together in these patterns; cards and
-phone numbers among them are found by their layout. Of what is left, four labelers look at each number: a regular expression for its shape, a
-checksum, a gazetteer of issuer prefixes, and cue words in the text before it.
-Expectation-maximisation over the counts of their vote patterns estimates how
-reliable each labeler is, without hand-made labels; its estimates train a
-logistic classifier, which decides on the span. All work on rows is done by SQL
-functions; the driver only sees the counts of at most 81 vote patterns.
+phone numbers among them are found by their layout. For what is left, four
+labelers look at each number: a regular expression for its shape, a checksum, a
+gazetteer of card issuers' number ranges, and cue words in the text before it.
+They also vote on the cards that the patterns found, and these patterns count as
+a fifth labeler, so that expectation-maximisation over the counts of vote patterns
+sees clear cases. It estimates how reliable each labeler is, without hand-made labels, and
+its estimates train a logistic classifier, which decides on the other numbers. All work on rows is done by SQL
+functions; the driver only sees the counts of at most 162 vote patterns.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +42,14 @@ LONGEST_CARD = 24
 PHONE_BEFORE_IP = r"\+[0-9][\x20().0-9-]*?[0-9](?=[\x20()-]+[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))"
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|35|36|6011|64|65)"
+# Ranges of first digits by issuer: Visa, Mastercard (two), American Express (two), Discover (three),
+# Diners Club (three), JCB, UnionPay and Maestro (three).
+ISSUER_RANGES = ((4, 4), (51, 55), (2221, 2720), (34, 34), (37, 37), (6011, 6011), (644, 649), (65, 65),
+                 (300, 305), (36, 36), (38, 39), (3528, 3589), (62, 62), (50, 50), (56, 58), (67, 67))
 CUES = r"\b(?:card|visa|account|konto|cuenta|compte|iban|phone|tel|mobile|call|fax|contact|passport|ssn|id)\b"
 OTHER_CUES = r"\b(?:version|isbn|issn|page|order|article|chapter|license|commit|build|serial)\b"
 CONTEXT_CHARS = 40
-VOTES = ("shape", "checksum", "issuer", "context")
+VOTES = ("shape", "checksum", "issuer", "context", "pattern")
 EMPTY_SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
@@ -61,6 +67,12 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def has_issuer(digits: Column) -> Column:
+    """Whether a number lies in the range of a card issuer."""
+    starts = (F.substring(digits, 1, len(str(low))).try_cast("int").between(low, high) for low, high in ISSUER_RANGES)
+    return F.coalesce(reduce(lambda a, b: a | b, starts), F.lit(False))
+
+
 def is_card(text: Column) -> Column:
     return let(digits_of(text), lambda digits: F.when(
         F.length(digits).between(13, 19), passes_luhn(digits)).otherwise(False))
@@ -122,7 +134,7 @@ def neighbour_spans(text: Column, base: Column) -> Column:
         sizes = []
         for layout in CARD_LAYOUTS:
             found = F.regexp_extract(written, f"^{layout}", 0)
-            sizes.append(F.when(digits_of(found).rlike(ISSUERS) & is_card(found), F.length(found)))
+            sizes.append(F.when(has_issuer(digits_of(found)) & is_card(found), F.length(found)))
         return F.struct(place["kind"].alias("kind"), (place["start"] - 1).alias("start"),
                         (place["start"] - 1 + F.coalesce(*sizes, F.lit(0))).alias("end"))
 
@@ -133,10 +145,12 @@ def neighbour_spans(text: Column, base: Column) -> Column:
 
 def other_numbers(text: Column, base: Column) -> Column:
     """Spans of 9 to 19 digits that touch no base span, with the labelers' votes."""
-    spans = spans_of(text, "number", NUMBER, lambda m: F.length(digits_of(m)).between(9, 19),
-                     "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]")
-    apart = apart_from(spans, base)
+    return with_votes(text, apart_from(spans_of(text, "number", NUMBER, lambda m: F.length(digits_of(m)).between(9, 19),
+                                                "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"), base), -1)
+
 
+def with_votes(text: Column, spans: Column, pattern: int) -> Column:
+    """Spans of numbers with what each labeler says: 1 for personal data, -1 against, 0 for no opinion."""
     def vote(span: Column) -> Column:
         written = F.substring(text, span["start"] + 1, span["end"] - span["start"])
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -146,10 +160,11 @@ def other_numbers(text: Column, base: Column) -> Column:
             span["start"].alias("start"), span["end"].alias("end"),
             choose(written.rlike(r"^(?:[0-9]{15,16}|[0-9]{3,4}(?:[ -][0-9]{3,4}){2,4})$"), F.length(digits) > 16).alias("shape"),
             choose(passes_luhn(digits), F.length(digits) >= 13).alias("checksum"),
-            choose(digits.rlike(ISSUERS), F.length(digits) >= 13).alias("issuer"),
-            choose(before.rlike(CUES), before.rlike(OTHER_CUES)).alias("context")))
+            choose(has_issuer(digits), F.length(digits) >= 13).alias("issuer"),
+            choose(before.rlike(CUES), before.rlike(OTHER_CUES)).alias("context"),
+            F.lit(pattern).alias("pattern")))
 
-    return F.transform(apart, vote)
+    return F.transform(spans, vote)
 
 
 @dataclass(frozen=True)
@@ -212,10 +227,11 @@ def train_classifier(counts: dict[tuple[int, ...], int], steps: int = 400, rate:
 
 
 def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
-    """Count the vote patterns of all other numbers in ``docs`` and train on them."""
+    """Count the vote patterns of all cards and other numbers in ``docs`` and train on them."""
     text = F.col(text_column)
     numbers = docs.where(text.rlike("[0-9](?:[ -]?[0-9]){8}")).select(
-        F.explode_outer(let(base_spans(text), lambda base: other_numbers(text, base))).alias("votes"))
+        F.explode_outer(let(base_spans(text), lambda base: F.concat(other_numbers(text, base), with_votes(
+            text, F.filter(base, lambda span: span["kind"] == KINDS.index("card")), 1)))).alias("votes"))
     rows = numbers.where("votes IS NOT NULL").groupBy(*(f"votes.{v}" for v in VOTES)).agg(F.count("*").alias("n")).collect()
     return train_classifier({tuple(r[v] for v in VOTES): r["n"] for r in rows})
 

@@ -176,3 +176,21 @@ def test_personal_data_side_by_side_is_masked(spark):
     model = personal_data.fit_span_model(docs.limit(0))
     masked = docs.select("text", personal_data.mask_personal_data(F.col("text"), model).alias("masked")).collect()
     assert {r.text: r.masked for r in masked} == texts
+
+
+def test_account_numbers_are_found_by_the_trained_classifier(spark):
+    # All numbers are made up for the test, but for public test numbers of card issuers.
+    draw = random.Random(11)
+    digits = lambda n: "".join(draw.choice("123456789") for _ in range(n))
+    account = lambda: f"{digits(3)}-{digits(4)}-{digits(4)}"
+    cards = ["4111 1111 1111 1111", "5555-5555-5555-4444", "378282246310005", "6011111111111117"]
+    texts = {f"my card {draw.choice(cards)} expires {i}": False for i in range(60)}
+    texts |= {f"from account {account()} to": True for _ in range(30)}
+    texts |= {f"{draw.choice(['order', 'isbn', 'serial'])} {digits(9 + i % 3)} is {i}": False for i in range(60)}
+    texts |= {f"we sold {digits(17)} of them": False for _ in range(30)}
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.fit_span_model(docs)).join(docs, "doc_id").collect()
+    number = personal_data.KINDS.index("number")
+    assert {r.text: any(s.kind == number for s in r.found) for r in found} == texts
+    without_votes = personal_data.train_classifier({})
+    assert not any(s.kind == number for r in personal_data.find_personal_data(docs, without_votes).collect() for s in r.found)
