@@ -25,7 +25,9 @@ from gamelens.sources.workspace import run_folder
 
 VERSION = b"WARC/1.1\r\n"
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 4000
+# Largest page in bytes and records per archive file: no file grows beyond some 256 MB, or one page.
+FILE_SHAPES = ((1 << 16, 4000), (1 << 22, 64), (1 << 40, 1))
+UNPACK_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -76,9 +78,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block, F.lit("\r\n"))
-    # Each row ends with one more line end: the blank line that closes a record.
-    (rows.select(record.alias("value")).write
-     .option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    smallest = 0
+    for largest, records in FILE_SHAPES:
+        alike = rows.where(F.octet_length("html").between(smallest, largest - 1))
+        # Each row ends with one more line end: the blank line that closes a record.
+        (alike.select(record.alias("value")).write
+         .option("lineSep", "\r\n").option("maxRecordsPerFile", records).text(f"{folder}/pages-below-{largest}"))
+        smallest = largest
 
 
 @dataclass(frozen=True)
@@ -129,27 +135,35 @@ def parse_record(data: bytes, at: int) -> Record:
 
 def parse_member(data: bytes, at: int) -> Record:
     """The record in the gzip member that starts at ``at``."""
-    unpack = zlib.decompressobj(wbits=31)
+    unpack, view, text = zlib.decompressobj(wbits=31), memoryview(data), bytearray()
     try:
-        record = parse_record(text := unpack.decompress(data[at:]), 0)
+        while not unpack.eof and at < len(data):
+            text += unpack.decompress(view[at:at + UNPACK_BYTES])
+            at = min(at + UNPACK_BYTES, len(data))
     except zlib.error as error:
         raise BadRecord("damaged gzip member") from error
+    record = parse_record(bytes(text), 0)
     if not unpack.eof or record.end != len(text):
         raise BadRecord("incomplete gzip member")
-    return Record(record.headers, record.payload, len(data) - len(unpack.unused_data))
+    return Record(record.headers, record.payload, at - len(unpack.unused_data))
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, Record | str, int]]:
     """``start, record or the reason of a gap, end`` over a whole archive."""
     at, gap, reason = 0, None, ""
+    # The next place of each mark, searched for again only once it has been passed.
+    ahead = {b"WARC/1.": -1, b"\x1f\x8b\x08": -1}
     while at < len(data):
         try:
             record = (parse_member if data[at:at + 2] == b"\x1f\x8b" else parse_record)(data, at)
         except BadRecord as error:
             if gap is None:
                 gap, reason = at, str(error)
-            starts = [data.find(mark, at + 1) for mark in (b"WARC/1.", b"\x1f\x8b\x08")]
-            at = min((s for s in starts if s >= 0), default=len(data))
+            for mark, place in ahead.items():
+                if place <= at:
+                    found = data.find(mark, at + 1)
+                    ahead[mark] = len(data) if found < 0 else found
+            at = min(ahead.values())
             continue
         if gap is not None:
             yield gap, reason, at
@@ -208,5 +222,5 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Write ``pages`` to new archives in the shared folder and read them back."""
     folder = run_folder(pages.sparkSession, "archives")
     write_archives(pages, folder)
-    files = (pages.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder))
+    files = (pages.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/*"))
     return read_archives(files)

@@ -1,7 +1,11 @@
 """Archives and page texts on small made-up pages."""
 
+import glob
 import gzip
 import hashlib
+import os
+import random
+import time
 
 from gamelens.llm import html_text, warc
 
@@ -45,6 +49,31 @@ def test_salvage_recovers_records_after_damage():
     assert [r if isinstance(r, str) else r.headers["warc-record-id"] for _, r, _ in found][::2] == ["1", "3"]
 
 
+def test_reading_time_grows_with_the_archive():
+    # Records of made-up bytes that do not compress, one gzip member each.
+    body = random.Random(2).randbytes(2_000)
+    member = gzip.compress(record(1, body))
+
+    def seconds(members):
+        archive = member * members
+        begin = time.process_time()
+        assert sum(not isinstance(found, str) for _, found, _ in warc.read_records(archive)) == members
+        return time.process_time() - begin
+
+    assert seconds(16_000) < 12 * seconds(4_000) + 0.5
+
+
+def test_large_pages_get_files_of_their_own(spark, monkeypatch, scratch):
+    monkeypatch.setattr(warc, "FILE_SHAPES", ((100, 2), (1000, 1), (1 << 40, 1)))
+    pages = spark.createDataFrame([(i, None, "x" * size) for i, size in enumerate([5, 5, 5, 200, 300, 5000])],
+                                  "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/archives")
+    sizes = [os.path.getsize(path) for path in glob.glob(f"{scratch}/archives/*/part-*")]
+    assert len([size for size in sizes if size]) == 5 and sum(size > 5000 for size in sizes) == 1
+    files = spark.read.format("binaryFile").load(f"{scratch}/archives/*")
+    assert sorted(row.payload_bytes for row in warc.read_archives(files).collect()) == [5, 5, 5, 200, 300, 5000]
+
+
 ARTICLE = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=/>menu</a></nav>
 <div class="cookie-notice">We use cookies</div><div id="main-7" class="post-12"><h1>Title &amp; more</h1>
 <p>First   paragraph<br>of <b>text</b><p>Second&nbsp;one</p>{0}</div>
