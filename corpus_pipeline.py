@@ -1,8 +1,9 @@
 """A text corpus made ready for training, stage by stage.
 
 Each stage takes the documents that the stage before it kept and returns them
-with the same columns; the last one returns the encoded texts. Documents are
-filtered by their ids: a row with a null id passes every filter.
+with the same columns; the last one returns the encoded texts. Stages decide on
+rows, not on ids: rows that repeat an id or have none are judged by their own
+texts.
 """
 
 from __future__ import annotations
@@ -17,28 +18,46 @@ from gamelens.llm.queries import tokenizer_file
 from gamelens.llm.tables import read_table, write_once
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` without those whose id is in the one column of ``ids``."""
-    gone = write_once(ids.toDF("gone_id").distinct(), name)
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+def with_row_keys(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a column ``row_key`` of its own, and the same rows with that key as ``doc_id``.
+
+    The numbered rows are written once, so that both have the same keys.
+    """
+    keyed = write_once(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), name)
+    return keyed, keyed.select(F.col("row_key").alias("doc_id"), F.col("row.text").alias("text"))
+
+
+def without(keyed: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The original rows but for those whose key is in the one column of ``keys``."""
+    gone = write_once(keys.toDF("gone_key").distinct(), name)
+    return keyed.join(gone, keyed["row_key"] == gone["gone_key"], "left_anti").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or whose language cannot be told."""
-    found = language.detect_language(docs, language.fit(docs))
-    return without(docs, found.where("NOT accepted").select("doc_id"), "unknown-language")
+    """Drop documents without letters or whose language cannot be told.
+
+    Without any labelled text no language can be learned, and all documents stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs
+    keyed, texts = with_row_keys(docs, "language-rows")
+    found = language.detect_language(texts, model)
+    return without(keyed, found.where("NOT accepted").select("doc_id"), "unknown-language")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return without(docs, classes.where("doc_id != class_id").select("doc_id"), "near-duplicates")
+    keyed, texts = with_row_keys(docs, "near-duplicate-rows")
+    classes = near_duplicates.near_duplicate_classes(texts)
+    return without(keyed, classes.where("doc_id != class_id").select("doc_id"), "near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return without(docs, leaks.select("doc_id"), "benchmark-leaks")
+    keyed, texts = with_row_keys(docs, "decontamination-rows")
+    leaks = decontamination.find_leaks(texts, read_table(spark, data_dir, "benchmark"))
+    return without(keyed, leaks.select("doc_id"), "benchmark-leaks")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Documents that contain benchmark items, found by rare shared shingles.
+"""Documents that contain benchmark items, found by SimHash fingerprints.
 
 A benchmark item of n words is compared with windows of n words. Only windows
 that share a five-word shingle with some item of that length can be similar
-enough, so only these are built. A window as similar as required holds most of
-an item's shingles, so it holds at least one of any choice of a few more than
-the rest. The item's rarest ones are chosen, and joining on them finds every
-such window. Candidates are verified by the exact weighted Jaccard similarity
-of their shingles. All steps are SQL functions.
+enough, so only these are built. Windows and items get 64-bit SimHashes of their
+shingles, cut into one block more than the search radius: two fingerprints
+within the radius differ in fewer bits than there are blocks, so at least one
+block is equal, and joining on blocks finds them all. Candidates are verified by
+the exact weighted Jaccard similarity of their shingles. All steps are SQL
+functions.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ from gamelens.llm.words import let, window_hashes, words_of
 SHINGLE_WORDS = 5
 ITEM_SHINGLES_PER_PASS = 500_000
 
+# Of fingerprints of texts at a similarity of 0.8, about 5 in a million differ in
+# more than 24 bits; at a radius of 15 it would be 1 in 50.
+RADIUS = 24
+BITS = 64
+
 
 def weighted_similarity(left: Column, right: Column) -> Column:
     """Weighted Jaccard of two shingle lists; a shingle weighs as often as it occurs."""
@@ -32,27 +38,47 @@ def weighted_similarity(left: Column, right: Column) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, n_words, shingles, item`` (a number for each row) of items with five words or more."""
+    """``item_id, n_words, shingles, item`` (a number for each row), ``fingerprint`` of items with five words or more."""
     return (benchmark.select("item_id", words_of(F.lower("text")).alias("words"))
             .where(F.size("words") >= SHINGLE_WORDS)
             .select("item_id", F.size("words").alias("n_words"), window_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles"))
-            .distinct().withColumn("item", F.monotonically_increasing_id()))
+            .distinct().withColumn("item", F.monotonically_increasing_id())
+            .withColumn("fingerprint", fingerprint(F.col("shingles"))))
 
 
-def rare_shingles(items: DataFrame, similarity: float) -> DataFrame:
-    """``item, n_words, shingle``: shingles of which every similar window has one.
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, similarity`` of documents that consist of an item under five words."""
+    short = lambda side, key: (side.select(key, words_of(F.lower("text")).alias("words"))
+                               .where(F.size("words").between(1, SHINGLE_WORDS - 1)).distinct())
+    items = write_once(short(benchmark, "item_id"), "short-items")
+    if items.isEmpty():
+        return items.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "item_id", F.lit(1.0).alias("similarity"))
+    return short(docs, "doc_id").join(items, "words").select("doc_id", "item_id", F.lit(1.0).alias("similarity"))
 
-    A window needs ``similarity`` times the item's number of shingles in common
-    with it, so it cannot miss one more than the remaining number.
-    """
-    places = items.select("item", "n_words", F.explode("shingles").alias("shingle"))
-    spread = places.groupBy("n_words", "shingle").agg(F.count("*").alias("times"))
-    ranked = (places.join(spread, ["n_words", "shingle"]).groupBy("item", "n_words")
-              .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ranked")))
-    # A hair below the limit, so that rounding never takes a shingle away.
-    enough = F.size("ranked") - F.ceil(F.size("ranked") * similarity - 1e-6).cast("int") + 1
-    return ranked.select("item", "n_words", F.explode(F.array_distinct(
-        F.transform(F.slice("ranked", 1, enough), lambda r: r["shingle"]))).alias("shingle"))
+
+def fingerprint(shingles: Column) -> Column:
+    """The SimHash: each bit as most shingles have it, repeats counted."""
+    shift = lambda name, value, by: F.call_function(name, value, by)
+    ones = lambda bit: F.aggregate(shingles, F.lit(0).cast("bigint"), lambda total, shingle: total + (
+        shift("shiftright", shingle, bit).bitwiseAND(F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("bigint"), lambda found, bit: F.when(
+        2 * ones(bit) > F.size(shingles), found.bitwiseOR(shift("shiftleft", F.lit(1).cast("bigint"), bit))).otherwise(found))
+
+
+def fingerprint_blocks(found: Column) -> Column:
+    """``RADIUS + 1`` blocks of bits, each with its number."""
+    edges = [block * BITS // (RADIUS + 1) for block in range(RADIUS + 2)]
+    return F.array(*(F.struct(F.lit(block).alias("block"), F.shiftrightunsigned(found, first).bitwiseAND(
+        F.lit((1 << (last - first)) - 1)).alias("bits")) for block, (first, last) in enumerate(zip(edges, edges[1:]))))
+
+
+def near_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """``window, item`` with the same number of words and fingerprints within the radius."""
+    blocks = lambda side, key: side.select(key, "n_words", F.col("fingerprint").alias(f"{key}_print"),
+                                           F.inline(fingerprint_blocks(F.col("fingerprint"))))
+    return (blocks(windows, "window").join(blocks(items, "item"), ["n_words", "block", "bits"])
+            .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+            .select("window", "item").distinct())
 
 
 def matching_places(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -86,8 +112,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     """``doc_id, item_id, similarity`` for each document that contains an item.
 
     Words are separated by white space and compared in lower case. Items under
-    five words are too short to tell a leak from chance and match nothing; null texts match nothing;
-    repeated documents or items give one row for each pair of ids. Other
+    five words turn up in clean texts by chance, so they only match a document
+    that has no other words. Null texts match nothing. Repeated documents or items
+    give one row for each pair of ids, and null ids are ids like others. Other
     columns are not read. Items are meant to be questions and passages: one of
     thousands of words costs its length at each place where it might begin.
     """
@@ -103,15 +130,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     places = [matching_places(texts, anchors.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == part))
               for part in range(passes)]
     windows = window_shingles(texts, reduce(DataFrame.union, places).distinct())
-    windows = write_once(windows.withColumn("window", F.monotonically_increasing_id()), "windows")
-    held = windows.select("window", "n_words", F.explode("shingles").alias("shingle"))
-    pairs = (held.join(write_once(rare_shingles(items, similarity), "rare-shingles"), ["n_words", "shingle"])
-             .select("window", "item").distinct())
-    near = (pairs.join(windows.select("window", "doc_id", "shingles"), "window")
+    windows = write_once(windows.withColumn("window", F.monotonically_increasing_id())
+                         .withColumn("fingerprint", fingerprint(F.col("shingles"))), "windows")
+    near = (near_pairs(windows, items).join(windows.select("window", "doc_id", "shingles"), "window")
             .join(items.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item"))
     return (near.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
-            .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+            .where(F.col("similarity") >= similarity).select("doc_id", "item_id", "similarity")
+            .unionByName(short_leaks(docs, benchmark)).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

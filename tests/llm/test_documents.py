@@ -66,7 +66,7 @@ def test_benchmark_items_are_found_in_whole_texts(spark, odd_docs):
     found = {r.doc_id: r.item_ids for r in decontamination.mark_contaminated(
         spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
         spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
-    assert found == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: [1, 2], 6: [], 7: [1]}
+    assert found == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: [1, 2], 6: [3], 7: [1]}
     benchmark = odd_docs.where("doc_id != 8 OR doc_id IS NULL").select(F.col("doc_id").alias("item_id"), "text")
     marked = decontamination.mark_contaminated(odd_docs, benchmark).collect()
     assert len(marked) == odd_docs.count() and {5, 6} <= {r.doc_id for r in marked if r.contaminated}
@@ -83,6 +83,24 @@ def test_every_copy_at_the_required_similarity_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(600)]
 
 
+def test_short_items_match_only_documents_without_other_words(spark):
+    docs = spark.createDataFrame([(1, "Yes it  is"), (2, "yes it is so"), (3, None), (None, "YES IT IS")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, "yes it is"), (8, ""), (9, None)], "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 7, 1.0), (None, 7, 1.0)}
+
+
+def test_fingerprints_equal_a_plain_count_of_bits(spark):
+    draw = random.Random(4)
+    lists = [[draw.getrandbits(64) - 2 ** 63 for _ in range(n)] for n in range(1, 12)]
+    rows = spark.createDataFrame([(hashes,) for hashes in lists], "s array<long>").coalesce(1)
+    found = [r[0] for r in rows.select(decontamination.fingerprint(F.col("s"))).collect()]
+    for hashes, got in zip(lists, found):
+        bits = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
+        assert got % 2 ** 64 == sum(1 << bit for bit, one in enumerate(bits) if one)
+    blocks = rows.select(decontamination.fingerprint_blocks(F.lit(-1).cast("long"))).first()[0]
+    assert len(blocks) == decontamination.RADIUS + 1 and sum(b.bits.bit_count() for b in blocks) == 64
+
+
 def test_quality_counts_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     found = quality_rules.judge_documents(odd_docs, labels).collect()
