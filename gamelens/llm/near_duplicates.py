@@ -37,6 +37,7 @@ SAMPLES = BANDS * BAND_SAMPLES
 PIVOTS = 4
 BLOCK_BYTES = 1 << 19
 PART_BYTES = 1 << 22
+MEMBERS_PER_TASK = 1000
 DOCUMENT_BUCKETS = 1 << 16
 
 # Shingles in under a fifth of all documents weigh the same; more common ones
@@ -185,22 +186,26 @@ def shared_bands(signed: DataFrame) -> DataFrame:
 
 
 def choose_pivots(shared: DataFrame) -> DataFrame:
-    """``band, pivots``: up to ``PIVOTS`` members that share bands with the most documents."""
+    """``band, size, pivots``: up to ``PIVOTS`` members that share bands with the most documents."""
     central = shared.groupBy("id").agg(F.sum("size").alias("partners"))
     rank = F.struct("partners", "id")
     slot = F.pmod(F.xxhash64("id", "band"), F.lit(PIVOTS))
-    return (shared.join(central, "id").groupBy("band")
+    return (shared.join(central, "id").groupBy("band", "size")
             .agg(*(F.max(F.when(slot == k, rank)).alias(f"p{k}") for k in range(PIVOTS)))
-            .select("band", F.array_compact(F.array(*(F.col(f"p{k}.id") for k in range(PIVOTS)))).alias("pivots")))
+            .select("band", "size", F.array_compact(F.array(*(F.col(f"p{k}.id") for k in range(PIVOTS)))).alias("pivots")))
 
 
 def candidate_links(signed: DataFrame, shared: DataFrame, pivots: DataFrame, least_agreement: int) -> DataFrame:
     """``a, b, agreement``: documents that share a band with one of its pivots.
 
     ``agreement`` is the number of equal samples; pairs below
-    ``least_agreement`` are left out.
+    ``least_agreement`` are left out. A large band is dealt out in parts, and its
+    few pivots are copied to each.
     """
-    pairs = (shared.join(pivots, "band").select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
+    parts = F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int")
+    dealt = shared.select("band", "id", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"))
+    copied = pivots.select("band", "pivots", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    pairs = (dealt.join(copied, ["band", "part"]).select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
              .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
     samples = signed.select("id", "samples")
     agreement = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
@@ -215,7 +220,7 @@ def unsettled_members(shared: DataFrame, pivots: DataFrame, classes: DataFrame)
     Pivots are left out, as they were compared with all others. ``outside``
     tells the members that are not in the band's largest class.
     """
-    members = (shared.where("size > 2").join(pivots, "band").where(~F.array_contains("pivots", F.col("id")))
+    members = (shared.where("size > 2").join(pivots.drop("size"), "band").where(~F.array_contains("pivots", F.col("id")))
                .join(classes, F.col("id") == F.col("node"), "left")
                .select("band", "place", "id", F.coalesce("component", "id").alias("class")))
     largest = (members.groupBy("band", "class").agg(F.count("*").alias("n"))
@@ -356,9 +361,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column:
     copies = signed.groupBy("copy_key").agg(F.min("id").alias("first_id"))
     heads = signed.join(copies, (signed["id"] == copies["first_id"]) & (signed["copy_key"] == copies["copy_key"]))
     heads = write_once(heads.select("id", "bands", "samples").dropDuplicates(["id"]), "distinct-texts")
-    # Chance keeps a pair at the limit above this agreement in 299 of 300 cases.
+    # Chance takes fewer than one in 100,000 pairs at the limit below this agreement.
     deviation = (SAMPLES * similarity * (1 - similarity)) ** 0.5
-    least_agreement = int(SAMPLES * similarity - 2.75 * deviation)
+    least_agreement = int(SAMPLES * similarity - 5 * deviation)
     shared = write_once(shared_bands(heads), "bands")
     pivots = write_once(choose_pivots(shared), "pivots")
     links = write_once(candidate_links(heads, shared, pivots, least_agreement), "candidates")
