@@ -26,8 +26,8 @@ from gamelens.llm.token_counts import text_blocks
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-INDEXED_CHARS = 400_000
-KEPT_CHUNKS = 600_000
+INDEXED_CHARS = 200_000
+KEPT_CHUNKS = 300_000
 LONGEST_INDEXED = 64
 
 
