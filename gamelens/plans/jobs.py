@@ -285,6 +285,27 @@ def end_to_end_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_long_table(spark, f"{run}/out")
 
 
+def sink_stream_console(spark: SparkSession, data_dir: str, name: str = "purchases_per_minute",
+                        trigger: dict | None = None) -> DataFrame:
+    """Print each micro-batch of a per-minute KPI stream, with whole cells, and store its result.
+
+    By default one run prints what the log holds; ``trigger`` sets another pace,
+    such as a refresh every minute.
+    """
+    run = run_folder(spark, "sink_stream_console")
+    sink = kpis.stored_updates(f"{run}/out", name)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        sink.write_batch(batch, batch_id)
+        print(f"Batch {batch_id} of {name}")
+        batch.sparkSession.read.parquet(sink.folders(batch.sparkSession)[-1]).drop("batch_id", "attempt").show(truncate=False)
+
+    query = (kpis.kpi_frame(_stream_events(spark, data_dir), name).writeStream.outputMode("update").foreachBatch(show)
+             .option("checkpointLocation", f"{run}/_checkpoint").trigger(**(trigger or BOUNDED)).start())
+    kpis.await_all([query])
+    return kpis.kpi_result(spark, f"{run}/out", name)
+
+
 def start_kpi_chain(raw_stream: DataFrame, run: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the cleaner and the KPI streams over what it writes; the log may still be empty.
 

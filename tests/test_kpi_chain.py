@@ -46,6 +46,15 @@ def test_kpi_streams_over_the_enriched_log(spark, scratch):
     assert values(jobs.end_to_end_kpis(spark, f"{scratch}/log")) == EXPECTED
 
 
+def test_console_prints_each_batch_with_whole_cells(spark, scratch, capsys):
+    country = "a country name longer than twenty characters"
+    raw_log(spark, ['{"event-type":"match","time":60,"user-a":"1","country":"%s"}' % country]).write.parquet(f"{scratch}/log/raw_events.parquet")
+    stored = jobs.sink_stream_console(spark, f"{scratch}/log", "matches_by_country")
+    printed = capsys.readouterr().out
+    assert "Batch 0 of matches_by_country" in printed and f"|{country}|1 " in printed
+    assert [(r.country, r.total_matches) for r in stored.collect()] == [(country, 1)]
+
+
 def test_chain_starts_on_an_empty_log_and_goes_on_after_a_stop(spark, scratch):
     os.mkdir(f"{scratch}/inbox")
     source = stream_log_files(spark, f"{scratch}/inbox")
