@@ -44,10 +44,18 @@ def _clean_top(mapping: dict[str, str] | None):
     return clean
 
 
-def cleaned_event_json(doc: Column, mapping: dict[str, str] | None = None) -> Column:
-    """The cleaned payload of an object document, as JSON text."""
-    entries = F.variant_get(doc, "$", "map<string,variant>")
-    return F.to_json(F.transform_values(entries, _clean_top(mapping)))
+def cleaned_event_json(doc: Column, mapping: dict[str, str] | None = None,
+                       replaced: dict[str, Column] | None = None) -> Column:
+    """The cleaned payload of an object document, as JSON text.
+
+    ``replaced`` gives new VARIANT values for top-level keys, where present.
+    """
+    def value(k: Column, x: Column) -> Column:
+        new = _clean_top(mapping)(k, x)
+        for key, replacement in (replaced or {}).items():
+            new = F.when(k == key, replacement).otherwise(new)
+        return new
+    return F.to_json(F.transform_values(F.variant_get(doc, "$", "map<string,variant>"), value))
 
 
 def enrich_events(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

@@ -46,6 +46,14 @@ def forwarded_matches(raw: DataFrame, zone: str = "UTC") -> DataFrame:
             .select("msg_offset", "time", "event_date", *match_columns()))
 
 
+def distinct_matches(raw: DataFrame) -> DataFrame:
+    """Matches that pass the quarantine; a payload that was sent again is one match."""
+    decoded = decode_event_rows(raw).where((F.col("event_type") == "match") & quarantine.reject_reason().isNull())
+    match = F.struct("user_a", "user_b", "winner", "time", "duration")
+    return (decoded.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(F.any_value(match).alias("match"))
+            .select("match.*"))
+
+
 def cleaned_events(raw: DataFrame, mapping: dict[str, str] | None = None, zone: str = "UTC") -> DataFrame:
     """Forwarded rows with upper-cased ``platform`` and mapped ``country``."""
     return clean_typed_columns(forwarded_events(raw, zone), mapping)

@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder that holds the tables, reads
 what it needs and returns the result as a DataFrame. Most run nothing until
-the caller acts; the as-of attributions and the churn model first checkpoint
-their shared input.
+the caller acts; the as-of attributions, the churn model and the payload profile
+first checkpoint their shared input.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.country import map_country
-from gamelens.operators import attribution, churn, contracts, decode, enrich, events, metrics, players, quarantine
+from gamelens.operators import (attribution, behaviour, churn, contracts, decode, enrich, events, metrics, payloads, players,
+                                quarantine)
 from gamelens.sources.tables import read_country_codes, read_player_accounts, read_raw_events
 
 
@@ -329,3 +330,23 @@ def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = raw.agg(F.floor(F.unix_micros(F.max("broker_ts")) / 86_400_000_000).alias("day")).first()["day"]
     cutoff = dt.date(1970, 1, 1) + dt.timedelta(days=(latest or 0) - churn.HORIZON_DAYS + 1)
     return churn.churn_risk(events.forwarded_events(raw), cutoff)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launching players who go on to a match and then to a purchase, per platform."""
+    return behaviour.purchase_funnel(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def overlapping_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who were in two matches at once."""
+    return behaviour.overlapping_matches(events.distinct_matches(_raw(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same players buy."""
+    return behaviour.products_bought_together(events.forwarded_events(_raw(spark, data_dir)))
+
+
+def client_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that clients send, with their JSON types."""
+    return payloads.client_payload_profile(_raw(spark, data_dir))

@@ -10,6 +10,7 @@ a run starts in a fresh folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
 import sys
 import uuid
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamelens.operators import attribution, contracts, decode, events, metrics, players, quarantine
+from gamelens.operators import attribution, contracts, decode, events, metrics, payloads, players, quarantine
 from gamelens.sources import raw_log
 from gamelens.sources.tables import PLAYER_ACCOUNTS_SCHEMA, read_player_accounts, read_raw_events
 from gamelens.sources.workspace import run_folder
@@ -98,6 +99,18 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(output).select("msg_offset", "reject_reason")
 
 
+def pseudonymised_events(spark: SparkSession, data_dir: str, secret: str | None = None,
+                         output: str | None = None) -> DataFrame:
+    """Write the cleaned log with pseudonyms for player ids to a table of its own.
+
+    The same ``secret`` gives the same pseudonyms in every run. Without one, a new
+    secret is drawn and forgotten, so that no later run can be linked to this one.
+    """
+    output = output or run_folder(spark, "pseudonymised_events")
+    payloads.pseudonymised_events(read_raw_events(spark, data_dir), secret or secrets.token_hex(32)).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def scan_topic_resumable(spark: SparkSession, data_dir: str, positions: dict[int, int] | None = None,
                          group: str | None = None) -> DataFrame:
     """The raw log after a consumer group's saved positions.

@@ -384,3 +384,48 @@ SELECT player_id, timezone('UTC', valid_from) AS valid_from,
        change_id, timezone('UTC', updated_at) AS updated_at, country, platform, device, coin_balance, player_level
 FROM versions""",
 })
+
+REFERENCE_SQL.update({
+    "purchase_funnel": MATCH_FIELDS + """
+, launches AS (
+    SELECT user_id AS player_id, min(time) AS launched, upper(arg_min_null(platform, (time, msg_offset))) AS platform
+    FROM forwarded WHERE event_type = 'init' AND time IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id
+), played AS (
+    SELECT player_id, min(time) AS played
+    FROM launches JOIN matches ON player_id IN (user_a, user_b) AND time >= launched GROUP BY player_id
+), bought AS (
+    SELECT player_id, min(time) AS bought FROM played JOIN forwarded ON player_id = user_id AND time >= played
+    WHERE event_type = 'in-app-purchase' GROUP BY player_id
+)
+SELECT platform, count(*) AS players, count(played) AS matched_players, count(bought) AS buying_players,
+       quantile_disc(bought - launched, 0.5) AS median_seconds_to_purchase
+FROM launches LEFT JOIN played USING (player_id) LEFT JOIN bought USING (player_id) GROUP BY platform""",
+    "overlapping_matches": MATCH_FIELDS + """
+, played AS (
+    SELECT min(msg_offset) AS id, any_value(user_a) AS user_a, any_value(user_b) AS user_b,
+           any_value(time - duration) AS begin, any_value(time) AS finish
+    FROM matches JOIN raw_events USING (msg_offset) WHERE duration > 0 GROUP BY value
+), runs AS (
+    SELECT user_a AS player_id, id, begin, finish FROM played WHERE user_a IS NOT NULL
+    UNION SELECT user_b, id, begin, finish FROM played WHERE user_b IS NOT NULL
+), compared AS (
+    SELECT r.player_id, r.id, count(*) FILTER (WHERE o.id <> r.id) AS others,
+           count(*) FILTER (WHERE o.begin <= r.begin) AS at_begin
+    FROM runs r JOIN runs o ON o.player_id = r.player_id AND o.begin < r.finish AND o.finish > r.begin GROUP BY ALL
+)
+SELECT player_id, count(*) AS matches, count(*) FILTER (WHERE others > 0) AS overlapping_matches, max(at_begin) AS most_at_once
+FROM compared GROUP BY player_id HAVING max(others) > 0""",
+    "products_bought_together": DECODED_EVENTS + """
+, bought AS (
+    SELECT DISTINCT user_id, product_id FROM forwarded
+    WHERE event_type = 'in-app-purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL
+), buyers AS (
+    SELECT product_id, count(*) AS n FROM bought GROUP BY product_id
+), pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS buyers_both
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, buyers_both, a.n AS buyers_a, b.n AS buyers_b,
+       buyers_both * (SELECT count(DISTINCT user_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product_id = product_a JOIN buyers b ON b.product_id = product_b""",
+})
