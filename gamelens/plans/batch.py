@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder that holds the tables, reads
 what it needs and returns the result as a DataFrame. Most run nothing until
-the caller acts; the as-of attributions, the churn model and the payload profile
-first checkpoint their shared input.
+the caller acts; the as-of attributions, the churn model, the payload profile and
+the player strengths first checkpoint their shared input.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions.country import map_country
 from gamelens.operators import (attribution, behaviour, churn, contracts, decode, enrich, events, metrics, payloads, players,
-                                quarantine)
+                                quarantine, strengths)
 from gamelens.sources.tables import read_country_codes, read_player_accounts, read_raw_events
 
 
@@ -350,3 +350,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that clients send, with their JSON types."""
     return payloads.client_payload_profile(_raw(spark, data_dir))
+
+
+def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's strength, from the results of all decided matches."""
+    return strengths.player_strengths(events.forwarded_events(_raw(spark, data_dir)))
