@@ -16,7 +16,9 @@ into buckets and the work is keyed by (key, bucket):
    bucket's latest fact; a running ``max`` over earlier buckets of the key gives
    the latest fact *before* the bucket - that window holds one row per active
    bucket of a key, so it stays small however hot the key is;
-3. the two are joined on (key, bucket) and the greater value wins.
+3. the two are joined on (key, bucket) and the greater value wins. The summary
+   grows with the log, so it is shuffled and never broadcast: Spark takes rows that
+   were cut out of wide parsed payloads for far smaller than they are.
 
 Both steps read the input. Pass stored tables (a checkpoint), so that it is
 not computed twice.
@@ -148,6 +150,6 @@ def _resolve(tagged: DataFrame, names: list[str], left_cols: list[str]) -> DataF
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (tagged.groupBy("_k", "_b").agg(*[F.max(f"_v_{n}").alias(f"_last_{n}") for n in names])
              .select("_k", "_b", *[F.max(f"_last_{n}").over(earlier).alias(f"_prior_{n}") for n in names]))
-    return (in_bucket.join(prior, ["_k", "_b"])
+    return (in_bucket.join(prior.hint("merge"), ["_k", "_b"])
             .select(*[F.col("_row")[c].alias(c) for c in left_cols],
                     *[F.greatest(F.col(f"_in_{n}"), F.col(f"_prior_{n}")).alias(n) for n in names]))

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelens.operators.asof import asof_latest
+from gamelens.sources.tables import read_raw_events
+from helpers import write_raw_log
 
 
 def brute(left, right):
@@ -53,3 +55,12 @@ def test_one_pass_asof_matches_brute_force(spark, bucket):
     assert len(got) == len(left)
     have = {r["id"]: (tuple(r["best"]) if r["best"] is not None else None) for r in got}
     assert have == brute(left, right)
+
+
+def test_the_summary_of_a_decoded_log_is_not_broadcast(spark, scratch):
+    from gamelens.operators import attribution, events
+    folder = write_raw_log(spark, scratch, ['{"event-type":"init","time":1,"user-id":"u","country":"US"}',
+                                            '{"event-type":"match","time":90,"user-a":"u","user-b":"v"}'])
+    found = attribution.attribute_country(events.all_events(read_raw_events(spark, folder)), with_launches=True)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["country"], r["has_launch"]) for r in found.collect()] == [("US", True)]
