@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gamelens.operators import events, strengths
 from gamelens.sources.tables import read_raw_events
@@ -54,3 +55,16 @@ def test_strengths_are_the_most_likely_ones(spark, data_root, source):
 
 def test_no_match_gives_no_player(spark):
     assert strengths.player_strengths(events.forwarded_events(raw_log(spark, ["{}"]))).collect() == []
+
+
+def test_no_step_broadcasts_its_players(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(self, path):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    found = strengths.player_strengths(events.forwarded_events(raw_log(spark, [match("a", "b", "a")])))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
