@@ -134,12 +134,15 @@ def _struct_type(keys) -> str:
     return "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
 
 
-def _object_parts(obj: Column, keys: list[str]) -> Column:
-    """An object's known values, their JSON type names, and all its keys."""
-    fields = F.try_variant_get(obj, "$", _struct_type(keys))
-    types = F.struct(*[jf.json_type(fields[k]).alias(k) for k in keys])
+def _object_values(obj: Column, keys: list[str]) -> Column:
+    """An object's known values and all its keys."""
     all_keys = F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
-    return F.struct(fields.alias("v"), types.alias("t"), all_keys.alias("keys"))
+    return F.struct(F.try_variant_get(obj, "$", _struct_type(keys)).alias("v"), all_keys.alias("keys"))
+
+
+def _value_types(values: Column, keys: list[str]) -> Column:
+    """The JSON type names of an object's known values."""
+    return F.struct(*[jf.json_type(values[k]).alias(k) for k in keys])
 
 
 def _additional(keys: Column, allowed: list[str], prefix: str) -> Column:
@@ -158,33 +161,38 @@ def with_contract_parts(raw: DataFrame) -> DataFrame:
                                   for r in rules))
     nested_keys = [r.key for r in POSTMATCH_RULES]
     usable = with_payload(raw).where(F.col(FIELDS).isNotNull())
-    top = _object_parts(F.col(DOC), top_keys)
-    parts = usable.select("*", F.explode(F.array(top)).alias("_c"))
-    nested = [F.when(F.col("_c.t")[k].startswith("OBJECT"), _object_parts(F.col("_c.v")[k], nested_keys))
+    once = lambda df, value, name: df.select("*", F.explode(F.array(value)).alias(name))
+    top = once(once(usable, _object_values(F.col(DOC), top_keys), "_c"), _value_types(F.col("_c.v"), top_keys), "_c_types")
+    nested = [F.when(F.col("_c_types")[k].startswith("OBJECT"), _object_values(F.col("_c.v")[k], nested_keys))
               .alias(k) for k in NESTED]
-    return parts.select("*", F.explode(F.array(F.struct(*nested))).alias("_n"))
+    types = [_value_types(F.col("_n")[k]["v"], nested_keys).alias(k) for k in NESTED]
+    return once(once(top, F.struct(*nested), "_n"), F.struct(*types), "_n_types")
 
 
-def _violations(rules: tuple[Rule, ...], tolerated: tuple[str, ...], parts: str, prefix: str) -> Column:
+def _violations(rules: tuple[Rule, ...], tolerated: tuple[str, ...], parts: str, types: str, prefix: str) -> Column:
     allowed = [r.key for r in rules] + list(tolerated)
     checks: list[Column] = []
     nested_lists: list[Column] = []
     for rule in rules:
         v = F.col(f"{parts}.v")[rule.key]
-        t = F.col(f"{parts}.t")[rule.key]
+        t = F.col(types)[rule.key]
         label = prefix + rule.key
         checks.extend(_value_checks(rule, v, t, label))
         if rule.kind == "object" and rule.nested:
-            inner = _violations(rule.nested, (), f"_n.`{rule.key}`", label + ".")
+            inner = _violations(rule.nested, (), f"_n.`{rule.key}`", f"_n_types.`{rule.key}`", label + ".")
             nested_lists.append(F.coalesce(inner, F.array().cast("array<string>")))
-    scalar = F.array_compact(F.array(*checks))
+    scalar = F.array_except(F.array(*checks), F.array(F.lit(None).cast("string")))
     keys = F.col(f"{parts}.keys")
     return F.when(keys.isNotNull(), F.concat(scalar, _additional(keys, allowed, prefix), *nested_lists))
 
 
 def violations_for(rules: tuple[Rule, ...], tolerated: tuple[str, ...] = ()) -> Column:
-    """Sorted, distinct violation codes over :func:`with_contract_parts` rows."""
-    return F.array_sort(F.array_distinct(_violations(rules, tolerated, "_c", "")))
+    """Sorted, distinct violation codes over :func:`with_contract_parts` rows.
+
+    Spark compiles no argument of a function that takes a lambda, ``array_sort`` and
+    ``array_compact`` included, so the checks stand in none.
+    """
+    return F.sort_array(F.array_distinct(_violations(rules, tolerated, "_c", "_c_types", "")))
 
 
 def validate_kind(raw: DataFrame, kind: str, rules: tuple[Rule, ...],
@@ -228,6 +236,10 @@ def validate_raw_events(raw: DataFrame, tolerated: tuple[str, ...] = (), tier_mi
 
 
 def contract_violation_summary(validated: DataFrame) -> DataFrame:
-    """Messages per (event type, violation code); valid messages add nothing."""
-    return (validated.select("event_type", F.explode("violations").alias("violation"))
-            .groupBy("event_type", "violation").agg(F.count(F.lit(1)).alias("messages")))
+    """Messages per (event type, violation code); valid messages add nothing.
+
+    A plain ``explode`` would first filter for messages with violations, and so
+    check each message twice.
+    """
+    return (validated.select("event_type", F.explode_outer("violations").alias("violation"))
+            .where(F.col("violation").isNotNull()).groupBy("event_type", "violation").agg(F.count(F.lit(1)).alias("messages")))

@@ -74,3 +74,11 @@ def test_summary_counts_messages_per_rule(spark):
                for r in contracts.contract_violation_summary(contracts.validate_raw_events(raw)).collect()}
     assert summary[("init", "required:time")] == 2
     assert summary[("INIT", "enum:event-type")] == 1
+
+
+def test_summary_checks_each_message_once(spark):
+    raw = raw_log(spark, ['{"event-type":"init"}'])
+    summary = contracts.contract_violation_summary(contracts.validate_raw_events(raw))
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("enum:event-type" in line for line in plan.splitlines()) == 1
+    assert "array_sort" not in plan and "arraysort" not in plan.lower()
