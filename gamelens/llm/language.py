@@ -24,7 +24,7 @@ from gamelens.llm.text_arrays import mix, row_blocks, utf8_bytes
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 LETTER_BYTES = np.array([b if chr(b).isalpha() or b >= 128 else 32 for b in range(256)], np.uint8)
 

@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 14, 4
 SAMPLES = BANDS * BAND_SAMPLES
 PIVOTS = 4
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 PART_BYTES = 1 << 22
 MEMBERS_PER_TASK = 1000
 DOCUMENT_BUCKETS = 1 << 16

@@ -26,6 +26,7 @@ from gamelens.llm.token_counts import text_blocks
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
+BLOCK_CHARS = 500_000
 INDEXED_CHARS = 200_000
 KEPT_CHUNKS = 300_000
 LONGEST_INDEXED = 64
@@ -259,6 +260,27 @@ def decode(model: PieceModel, ids: np.ndarray) -> str:
     return b"".join(map(model.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    """``id, piece_ids, n_pieces, decoded`` for batches of ids and texts.
+
+    About ``BLOCK_CHARS`` characters are split into chunks at a time, as the
+    chunks take many times the memory of their text.
+    """
+    encoder = PieceEncoder(model)
+    for batch in batches:
+        first = 0
+        for block in text_blocks((text.as_py() for text in batch.column(1)), BLOCK_CHARS):
+            pieces = encoder.encode(block)
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(block)), pa.ListArray.from_arrays(ends, np.concatenate(pieces)),
+                 pa.array(sizes),
+                 pa.array([decode(model, p) for p in pieces], pa.string())],
+                names=["id", "piece_ids", "n_pieces", "decoded"])
+            first += len(block)
+
+
 def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
@@ -271,22 +293,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id"
     """
     model = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
-        for batch in batches:
-            first = 0
-            for block in text_blocks(batch.column(1).to_pylist()):
-                pieces = encoder.encode(block)
-                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-                ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(block)), pa.ListArray.from_arrays(ends, np.concatenate(pieces)),
-                     pa.array(sizes),
-                     pa.array([decode(model.value, p) for p in pieces], pa.string())],
-                    names=["id", "piece_ids", "n_pieces", "decoded"])
-                first += len(block)
-
     kind = source.schema["id"].dataType.simpleString()
-    return (source.mapInArrow(encode, f"id {kind}, piece_ids array<int>, n_pieces bigint, decoded string")
+    return (source.mapInArrow(lambda batches: encode_batches(batches, model.value),
+                              f"id {kind}, piece_ids array<int>, n_pieces bigint, decoded string")
             .withColumnRenamed("id", id_column))

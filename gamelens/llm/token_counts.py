@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,14 +140,14 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, words)) + special for words, special in split]
 
 
-def text_blocks(texts: list[str | None]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``BLOCK_CHARS`` characters (nulls: empty)."""
+def text_blocks(texts: Iterable[str | None], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+    """Consecutive texts of about ``chars`` characters (nulls: empty)."""
     block: list[str] = []
     size = 0
     for text in texts:
         block.append(text or "")
         size += len(block[-1])
-        if size >= BLOCK_CHARS:
+        if size >= chars:
             yield block
             block, size = [], 0
     if block:

@@ -2,6 +2,9 @@
 
 import os
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from gamelens.llm import pieces, token_counts
 
@@ -34,6 +37,22 @@ def test_pieces_and_decoding_equal_the_library(tokenizers_dir):
     assert [pieces.decode(model, e) for e in encoded] == [t.replace("▁", " ") for t in texts]
 
 
+def test_encoding_memory_does_not_follow_the_batch(tokenizers_dir):
+    model = pieces.load_pieces(os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    text = "some plain words of a text " * 400
+
+    def peak(rows):
+        batch = pa.record_batch({"id": range(rows), "text": [text] * rows})
+        tracemalloc.start()
+        try:
+            assert sum(len(found) for found in pieces.encode_batches(iter([batch]), model)) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(360) < 1.2 * peak(60)
+
+
 def test_every_row_is_counted_and_encoded(spark, odd_docs, tokenizers_dir):
     counted = token_counts.count_tokens(odd_docs, os.path.join(tokenizers_dir, "word_bpe_49k.json")).collect()
     encoded = pieces.encode_documents(odd_docs, os.path.join(tokenizers_dir, "piece_bpe_32k.model")).collect()
